@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musiclake.functions.scalars import parse_release_date
 from musiclake.lake import MusicLake
-from musiclake.plans import search, summary
+from musiclake.plans import audit, insights, search, summary
+from musiclake.sources.landing import LANDING_TABLES
 
 DEFAULT_SEARCH_TITLE = "a"
 
@@ -147,13 +147,127 @@ def model_input(spark: SparkSession, source_dir: str) -> DataFrame:
     return MusicLake(spark, source_dir).model_input
 
 
-# Audits of landed data.
+# Audits.
+def _landing(lake: MusicLake) -> dict[str, DataFrame]:
+    return {t: lake.table(t) for t in LANDING_TABLES}
+
+
+def _gold(lake: MusicLake) -> dict[str, DataFrame]:
+    return {
+        "dim_genres": lake.dim_genres,
+        "dim_artist": lake.dim_artist,
+        "dim_artist_genres": lake.dim_artist_genres,
+        "dim_album": lake.dim_album,
+        "dim_track_feature": lake.dim_track_feature,
+        "fact_track": lake.fact_track,
+    }
+
+
 def release_date_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each distinct landed release-date text parses, with its row count."""
-    albums = MusicLake(spark, source_dir).landing_album
-    return (
-        albums.where(F.col("release_date").isNotNull())
-        .groupBy(F.col("release_date").alias("raw"))
-        .agg(F.count(F.lit(1)).alias("albums"))
-        .select("raw", parse_release_date("raw").alias("release_date"), "albums")
+    return audit.release_date_parse(MusicLake(spark, source_dir).landing_album)
+
+
+def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the warehouse's declared primary and foreign keys in gold."""
+    return audit.key_audit(_gold(MusicLake(spark, source_dir)))
+
+
+def duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key repeats in each landing collection."""
+    return audit.duplicate_report(_landing(MusicLake(spark, source_dir)))
+
+
+def late_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed documents that arrived after their run date ended."""
+    return audit.late_landing_report(_landing(MusicLake(spark, source_dir)))
+
+
+# Catalogue statistics.
+def most_followed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artist names with the most followers in the track summary."""
+    return insights.most_followed(MusicLake(spark, source_dir).track_summary)
+
+
+def artist_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 10 artist names by summary rows."""
+    return insights.artist_row_counts(MusicLake(spark, source_dir).track_summary)
+
+
+def artist_mean_followers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 10 artist names by mean followers."""
+    return insights.artist_mean_followers(MusicLake(spark, source_dir).track_summary)
+
+
+def genre_mean_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 10 genres by track-weighted mean artist popularity."""
+    return insights.genre_mean_popularity(MusicLake(spark, source_dir).track_summary)
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null count of every track-summary column."""
+    return insights.null_profile(MusicLake(spark, source_dir).track_summary)
+
+
+def table_shape(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and column counts of the track summary and the model input."""
+    lake = MusicLake(spark, source_dir)
+    return insights.table_shape(
+        {"track_summary": lake.track_summary, "model_input": lake.model_input},
+        {"track_summary": insights.TRACK_SUMMARY_WIDTH, "model_input": insights.MODEL_INPUT_WIDTH},
+    )
+
+
+def distinct_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct genre values of the model input, null counted once."""
+    return insights.distinct_genres(MusicLake(spark, source_dir).model_input)
+
+
+def top_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five genres with the most tracks."""
+    return insights.top_genres(MusicLake(spark, source_dir).track_summary)
+
+
+def albums_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Albums released per year, before 2000 and from 2000 on."""
+    return insights.albums_by_year(MusicLake(spark, source_dir).silver_album)
+
+
+def artist_longevity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten artists with the longest careers by album release years."""
+    lake = MusicLake(spark, source_dir)
+    return insights.artist_longevity(lake.silver_album, lake.dim_artist)
+
+
+def top_artists_popularity(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
+    """The n (default 100) most popular artists."""
+    return insights.top_artists(MusicLake(spark, source_dir).dim_artist, "popularity", n)
+
+
+def top_artists_followers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The n (default 10) most followed artists."""
+    return insights.top_artists(MusicLake(spark, source_dir).dim_artist, "followers", n)
+
+
+def sample_rows(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """A repeatable 1% sample of model-input rows."""
+    return insights.sample_rows(MusicLake(spark, source_dir).model_input, seed)
+
+
+def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct counts of the landing id columns."""
+    lake = MusicLake(spark, source_dir)
+    return insights.approx_distinct_counts(
+        {
+            "landing_artist.artist_id": (lake.landing_artist, "artist_id"),
+            "landing_album.album_id": (lake.landing_album, "album_id"),
+            "landing_track.track_id": (lake.landing_track, "track_id"),
+            "landing_track.album_id": (lake.landing_track, "album_id"),
+            "landing_track_feature.track_id": (lake.landing_track_feature, "track_id"),
+        }
     )
+
+
+def approx_followers_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of artist followers."""
+    return insights.approx_followers_quantiles(MusicLake(spark, source_dir).dim_artist)
