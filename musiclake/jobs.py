@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musiclake.lake import MusicLake
-from musiclake.plans import audit, insights, search, summary
+from musiclake.plans import audit, features, insights, search, similar, summary
 from musiclake.sources.landing import LANDING_TABLES
 
 DEFAULT_SEARCH_TITLE = "a"
@@ -271,3 +271,89 @@ def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_followers_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of artist followers."""
     return insights.approx_followers_quantiles(MusicLake(spark, source_dir).dim_artist)
+
+
+# Recommender features and similar tracks.
+def genre_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lower-cased, white-space-split genre tokens of each recommender row."""
+    return MusicLake(spark, source_dir).genre_tokens
+
+
+def genre_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The genre-token vocabulary with totals and vector positions."""
+    return MusicLake(spark, source_dir).vocabulary
+
+
+def min_max_scale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten audio features of recommender rows scaled to 0..1."""
+    return features.min_max_scale(MusicLake(spark, source_dir).model_input)
+
+
+def z_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten audio features standardized by mean and sample deviation."""
+    return features.z_score(MusicLake(spark, source_dir).model_input)
+
+
+def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense vectors: genre-token counts, then the ten scaled features."""
+    lake = MusicLake(spark, source_dir)
+    return features.assemble_features(lake.feature_table, lake.vocabulary)
+
+
+def _feature_seed(lake: MusicLake, track_id: str | None) -> tuple[str, str | None]:
+    if track_id is not None:
+        return track_id, None
+    seed = similar.default_seed(lake.feature_table)
+    if seed is None:
+        raise ValueError("the feature table is empty")
+    return seed
+
+
+def cosine_scores(spark: SparkSession, source_dir: str, track_id: str | None = None) -> DataFrame:
+    """Cosine of every feature row with a seed (default: the top artist's first track with a genre)."""
+    lake = MusicLake(spark, source_dir)
+    seed, _ = _feature_seed(lake, track_id)
+    return similar.cosine_scores(lake.feature_table, seed)
+
+
+def genre_candidates(spark: SparkSession, source_dir: str, track_id: str | None = None) -> DataFrame:
+    """Tracks sharing a whole non-empty genre with the seed."""
+    lake = MusicLake(spark, source_dir)
+    seed, _ = _feature_seed(lake, track_id)
+    return similar.genre_candidates(lake.feature_table, seed)
+
+
+def similar_tracks(
+    spark: SparkSession, source_dir: str, track_id: str | None = None, album_id: str | None = None
+) -> DataFrame:
+    """Up to ten similar tracks for a seed, or its album's tracks when it has no features."""
+    lake = MusicLake(spark, source_dir)
+    seed, seed_album = _feature_seed(lake, track_id)
+    album = album_id if album_id is not None else seed_album
+    if album is None:
+        row = lake.fact_track.where(F.col("track_id") == seed).select("album_id").first()
+        album = row["album_id"] if row else ""
+    return similar.similar_tracks(lake.feature_table, lake.artist_tracks, seed, album)
+
+
+def similar_tracks_with_seed(spark: SparkSession, source_dir: str, track_id: str | None = None, n: int = 5) -> DataFrame:
+    """Top n by cosine with the seed included and no title dedup."""
+    lake = MusicLake(spark, source_dir)
+    seed, _ = _feature_seed(lake, track_id)
+    return similar.similar_tracks_with_seed(lake.feature_table, seed, n)
+
+
+def search_contains(
+    spark: SparkSession, source_dir: str, title: str | None = DEFAULT_SEARCH_TITLE, artist: str | None = None
+) -> DataFrame:
+    """Five distinct feature rows whose title (else artist) contains the text."""
+    return similar.search_contains(MusicLake(spark, source_dir).feature_table, title, artist)
+
+
+def search_then_similar(spark: SparkSession, source_dir: str, title: str = DEFAULT_SEARCH_TITLE) -> DataFrame:
+    """Search a title prefix, take the first hit, recommend tracks similar to it."""
+    lake = MusicLake(spark, source_dir)
+    hit = search.search_prefix(lake.artist_tracks, title, None).where(F.col("rank") == 1).first()
+    if hit is None:
+        return spark.createDataFrame([], similar_tracks(spark, source_dir).schema)
+    return similar.similar_tracks(lake.feature_table, lake.artist_tracks, hit["track_id"], hit["album_id"])

@@ -120,3 +120,21 @@ class MusicLake:
         from musiclake.plans.summary import model_input
 
         return model_input(self.track_summary)
+
+    @cached_property
+    def feature_table(self) -> DataFrame:
+        from musiclake.plans.features import feature_table
+
+        return feature_table(self.model_input)
+
+    @cached_property
+    def genre_tokens(self) -> DataFrame:
+        from musiclake.plans.features import genre_tokens
+
+        return genre_tokens(self.model_input)
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        from musiclake.plans.features import genre_counts
+
+        return genre_counts(self.genre_tokens)
