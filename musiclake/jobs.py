@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musiclake.lake import MusicLake
-from musiclake.plans import audit, features, insights, search, similar, summary
+from musiclake import storage
+from musiclake.plans import audit, features, insights, mood, search, similar, summary
 from musiclake.sources.landing import LANDING_TABLES
 
 DEFAULT_SEARCH_TITLE = "a"
@@ -357,3 +358,69 @@ def search_then_similar(spark: SparkSession, source_dir: str, title: str = DEFAU
     if hit is None:
         return spark.createDataFrame([], similar_tracks(spark, source_dir).schema)
     return similar.similar_tracks(lake.feature_table, lake.artist_tracks, hit["track_id"], hit["album_id"])
+
+
+# Moods.
+def _fit_moods(lake: MusicLake, save: bool = False):
+    z = features.z_score(lake.model_input)
+    model = mood.fit_mood_kmeans(z)
+    if save:
+        model.write().overwrite().save(storage.table_path(storage.lake_root(lake.spark, lake.source_dir), "models", "mood_kmeans"))
+    centre_list = mood.centres(model)
+    return z, centre_list, mood.name_moods(centre_list)
+
+
+def mood_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the three mood clusters, save the model, report centres and sizes."""
+    lake = MusicLake(spark, source_dir)
+    z, centre_list, _ = _fit_moods(lake, save=True)
+    return mood.kmeans_summary(spark, z, centre_list)
+
+
+def mood_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster centres named Happy, Sad and Neutral."""
+    _, centre_list, names = _fit_moods(MusicLake(spark, source_dir))
+    return mood.mood_centroids(spark, centre_list, names)
+
+
+def mood_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every recommender row's nearest cluster and its mood name."""
+    z, centre_list, names = _fit_moods(MusicLake(spark, source_dir))
+    return mood.mood_labels(z, centre_list, names)
+
+
+def mood_pca(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two principal components of the standardized mood features."""
+    z = features.z_score(MusicLake(spark, source_dir).model_input)
+    return mood.mood_pca(z, mood.pca_components(z))
+
+
+def _mood_table(lake: MusicLake) -> DataFrame:
+    _, centre_list, names = _fit_moods(lake)
+    return mood.mood_table(lake.model_input, centre_list, names)
+
+
+def mood_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit, name, label and publish the mood table; returns the published table."""
+    lake = MusicLake(spark, source_dir)
+    path = storage.table_path(storage.lake_root(spark, source_dir), "gold", "mood_table")
+    storage.overwrite(_mood_table(lake), path)
+    return storage.read(spark, path)
+
+
+def top_two_per_artist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each artist's two most popular mood-table rows."""
+    moods = _mood_table(MusicLake(spark, source_dir))
+    return mood.top_two_per_artist(moods).select("artist_name", "song_num", "track_id", "genres", "popularity", "mood")
+
+
+def mood_picks(spark: SparkSession, source_dir: str, mood_name: str = "Happy", genre: str = "pop") -> DataFrame:
+    """App mood search: up to ten tracks of a mood whose genre starts with the text."""
+    return mood.mood_picks(_mood_table(MusicLake(spark, source_dir)), mood_name, genre)
+
+
+def mood_picks_fallback(
+    spark: SparkSession, source_dir: str, mood_name: str = "Sad", genre: str = "rock", n: int = 5
+) -> DataFrame:
+    """Notebook mood search with mood/genre fallbacks."""
+    return mood.mood_picks_fallback(_mood_table(MusicLake(spark, source_dir)), mood_name, genre, n)
