@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from musiclake.lake import MusicLake
 from musiclake import storage
-from musiclake.plans import audit, features, insights, mood, search, similar, summary
+from musiclake.plans import audit, features, ingest, insights, mood, search, similar, summary
 from musiclake.sources.landing import LANDING_TABLES
 
 DEFAULT_SEARCH_TITLE = "a"
@@ -424,3 +424,102 @@ def mood_picks_fallback(
 ) -> DataFrame:
     """Notebook mood search with mood/genre fallbacks."""
     return mood.mood_picks_fallback(_mood_table(MusicLake(spark, source_dir)), mood_name, genre, n)
+
+
+# Ingest: chart pages and API responses into landing records.
+def _latest(df: DataFrame, column: str) -> str:
+    row = df.agg(F.max(column).alias("_m")).first()
+    if row is None or row["_m"] is None:
+        raise ValueError(f"no {column} to default to")
+    return row["_m"]
+
+
+def _land(spark: SparkSession, source_dir: str, collection: str, records: DataFrame, run_date: str) -> DataFrame:
+    """Replace this job's landed records of `run_date` in a landing collection; return them."""
+    path = storage.table_path(storage.lake_root(spark, source_dir), "landing", collection)
+    tagged = records.drop("execution_date").withColumns(
+        {"execution_date": F.lit(run_date), "origin": F.lit("crawl")}
+    )
+    storage.replace_partitions(tagged, path, ["execution_date", "origin"])
+    landed = storage.read(spark, path, schema=tagged.schema)
+    return landed.where((F.col("execution_date") == F.lit(run_date)) & (F.col("origin") == "crawl")).select(
+        *records.columns
+    )
+
+
+def ranking_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart positions and artist names from the first table of every ranking page."""
+    pages = MusicLake(spark, source_dir).table("ranking_pages")
+    return ingest.ranking_extract(pages).drop("row")
+
+
+def crawl_new_artist_names(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Land the day's (default: latest chart day) first 3,000 never-seen chart names."""
+    lake = MusicLake(spark, source_dir)
+    pages = lake.table("ranking_pages")
+    run_date = run_date or _latest(pages, "run_date")
+    names = ingest.new_artist_names(pages, lake.landing_artist, run_date)
+    return _land(spark, source_dir, "artist_name", names, run_date)
+
+
+def crawl_artists(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Land the day's (default: latest) artist search hits as landing artist records."""
+    responses = MusicLake(spark, source_dir).table("artist_search_responses")
+    run_date = run_date or _latest(responses, "run_date")
+    return _land(spark, source_dir, "artist", ingest.artist_records(responses, run_date), run_date)
+
+
+def artist_album_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Album ids listed under each artist, one per listed item."""
+    return ingest.artist_album_ids(MusicLake(spark, source_dir).table("album_listing_responses"))
+
+
+def id_batches(spark: SparkSession, source_dir: str, run_date: str | None = None, size: int = 100) -> DataFrame:
+    """The day's (default: latest) distinct track ids in request batches of at most `size`."""
+    lake = MusicLake(spark, source_dir)
+    tracks = lake.landing_track
+    run_date = run_date or _latest(tracks.where(F.col("execution_date").rlike(r"^\d{4}-\d{2}-\d{2}$")), "execution_date")
+    day = tracks.where(F.col("execution_date") == F.lit(run_date))
+    n = day.where(F.col("track_id").isNotNull()).select("track_id").distinct().count()
+    buckets = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n // size))
+    return ingest.id_batches(day, size, buckets)
+
+
+def album_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing album records from every album batch response."""
+    return ingest.album_records(MusicLake(spark, source_dir).table("album_batch_responses"))
+
+
+def track_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing track records from the tracks nested in album batch responses."""
+    return ingest.track_records(MusicLake(spark, source_dir).table("album_batch_responses"))
+
+
+def feature_align(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feature answers paired with their requested track ids by position."""
+    return ingest.feature_records(MusicLake(spark, source_dir).table("feature_batch_responses"))
+
+
+def crawl_albums_tracks(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Land the day's (default: latest) album and track records; report counts."""
+    batches = MusicLake(spark, source_dir).table("album_batch_responses")
+    run_date = run_date or _latest(batches, "run_date")
+    albums = _land(spark, source_dir, "album", ingest.album_records(batches, run_date), run_date)
+    tracks = _land(spark, source_dir, "track", ingest.track_records(batches, run_date), run_date)
+    return _counts(spark, {"album": albums, "track": tracks})
+
+
+def crawl_track_features(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Land the day's (default: latest) aligned feature records; report the count."""
+    batches = MusicLake(spark, source_dir).table("feature_batch_responses")
+    run_date = run_date or _latest(batches, "run_date")
+    landed = _land(spark, source_dir, "track_feature", ingest.feature_records(batches, run_date), run_date)
+    return _counts(spark, {"track_feature": landed})
+
+
+def _counts(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name, df in frames.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -47,7 +47,7 @@ def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None
     writer.save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
     """Replace only the partitions present in `df`; other dates stay untouched.
 
     Dynamic partition overwrite makes a rerun of a day idempotent: the day's
@@ -56,7 +56,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
+        .partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
         .format("parquet")
         .save(path)
     )
