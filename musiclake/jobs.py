@@ -9,12 +9,14 @@ derived from the data, documented per job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musiclake.lake import MusicLake
 from musiclake import storage
-from musiclake.plans import audit, features, ingest, insights, mood, search, similar, summary
+from musiclake.plans import audit, bronze, features, ingest, insights, merge, mood, refresh, search, similar, summary
 from musiclake.sources.landing import LANDING_TABLES
 
 DEFAULT_SEARCH_TITLE = "a"
@@ -523,3 +525,152 @@ def _counts(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Publishing: bronze per day, silver and gold in full, the warehouse.
+def _lakehouse(spark: SparkSession, source_dir: str) -> refresh.Lakehouse:
+    return refresh.Lakehouse(spark, storage.lake_root(spark, source_dir))
+
+
+def _bronze_day(spark: SparkSession, source_dir: str, table: str, run_date: str | None) -> DataFrame:
+    lake = MusicLake(spark, source_dir)
+    landing = _landing(lake)
+    run_date = run_date or refresh.latest_run_date(landing)
+    house = _lakehouse(spark, source_dir)
+    landing_name, build = bronze.BRONZE_BUILDERS[table]
+    frame = build(landing[landing_name], run_date)
+    storage.replace_partitions(frame, house.path("bronze", table), "execution_date")
+    return house.read("bronze", table, frame.schema).where(F.col("execution_date") == F.lit(run_date).cast("date"))
+
+
+def bronze_artist(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Type one run date's (default: latest) artist documents into bronze, replacing that date."""
+    return _bronze_day(spark, source_dir, "bronze_artist", run_date)
+
+
+def bronze_album(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Type one run date's (default: latest) album documents into bronze, replacing that date."""
+    return _bronze_day(spark, source_dir, "bronze_album", run_date)
+
+
+def bronze_track(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Load one run date's (default: latest) track documents into bronze, replacing that date."""
+    return _bronze_day(spark, source_dir, "bronze_track", run_date)
+
+
+def bronze_track_feature(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Load one run date's (default: latest) audio-feature documents into bronze, replacing that date."""
+    return _bronze_day(spark, source_dir, "bronze_track_feature", run_date)
+
+
+def bronze_load(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """The daily bronze job for one run date (default: latest): four tables, rows written each."""
+    landing = _landing(MusicLake(spark, source_dir))
+    run_date = run_date or refresh.latest_run_date(landing)
+    return _lakehouse(spark, source_dir).load_bronze(landing, run_date)
+
+
+def _publish_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = MusicLake(spark, source_dir)
+    landing = _landing(lake)
+    house = _lakehouse(spark, source_dir)
+    house.backfill_bronze(landing)
+    bronze_frames = {
+        table: house.bronze_history(table, landing[landing_name])
+        for landing_name, table in refresh.BRONZE_OF_LANDING.items()
+    }
+    return house.publish("silver", house.silver_frames(bronze_frames))
+
+
+def silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the four silver tables from the full bronze history (bronze is brought up to date first)."""
+    return _publish_silver(spark, source_dir)
+
+
+def gold_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild silver, then build and overwrite the six gold tables."""
+    _publish_silver(spark, source_dir).collect()
+    return _lakehouse(spark, source_dir).publish_gold()
+
+
+def warehouse_load(spark: SparkSession, source_dir: str, database: str = "musiclake") -> DataFrame:
+    """Create the warehouse tables if absent and overwrite each from freshly built gold."""
+    gold_load(spark, source_dir).collect()
+    house = _lakehouse(spark, source_dir)
+    return house.load_warehouse(database, house.path("warehouse", database))
+
+
+def silver_upsert(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Merge one run date's (default: latest) bronze rows into silver built from the earlier dates."""
+    lake = MusicLake(spark, source_dir)
+    landing = _landing(lake)
+    run_date = run_date or refresh.latest_run_date(landing)
+    house = _lakehouse(spark, source_dir)
+    house.backfill_bronze(landing)
+    history = {
+        table: house.bronze_history(table, landing[landing_name])
+        for landing_name, table in refresh.BRONZE_OF_LANDING.items()
+    }
+    day = F.lit(run_date).cast("date")
+    earlier = {t: df.where(F.col("execution_date") < day) for t, df in history.items()}
+    todays = {t: df.where(F.col("execution_date") == day) for t, df in history.items()}
+    house.publish("silver", house.silver_frames(earlier)).collect()
+    return merge.merge_silver(house, house.silver_frames(todays))
+
+
+def refresh_catch_up(
+    spark: SparkSession, source_dir: str, last_completed: str | None = None, until: str | None = None
+) -> DataFrame:
+    """Load every missed bronze day after `last_completed` up to `until` in order, then silver and gold once.
+
+    Defaults: `until` is the latest landed run date and `last_completed` three
+    days before it. A recorded progress marker lets a stopped run resume.
+    """
+    lake = MusicLake(spark, source_dir)
+    landing = _landing(lake)
+    until = until or refresh.latest_run_date(landing)
+    last_completed = last_completed or (dt.date.fromisoformat(until) - dt.timedelta(days=3)).isoformat()
+    house = _lakehouse(spark, source_dir)
+    days = refresh.date_range(last_completed, until)
+    done = house.last_completed()
+    for day in days:
+        if done is not None and last_completed < done and day <= done:
+            continue
+        house.load_bronze(landing, day).collect()
+        house.record_progress(day)
+    bronze_frames = {
+        table: house.bronze_history(table, landing[landing_name])
+        for landing_name, table in refresh.BRONZE_OF_LANDING.items()
+    }
+    house.publish("silver", house.silver_frames(bronze_frames)).collect()
+    house.publish_gold().collect()
+    reports = [
+        house.bronze_rows(table, house.bronze_history(table, landing[landing_name]).schema, days)
+        for landing_name, table in refresh.BRONZE_OF_LANDING.items()
+    ]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def initial_seed_load(spark: SparkSession, source_dir: str, run_date: str = "2024-10-01") -> DataFrame:
+    """Seed the landing store with the first run date's documents, only when no seed exists yet."""
+    house = _lakehouse(spark, source_dir)
+    seeds = refresh.seed_frames(_landing(MusicLake(spark, source_dir)), run_date)
+    marker = house.path("landing", "_seeded")
+    if not storage.exists(spark, marker):
+        for collection, df in seeds.items():
+            storage.replace_partitions(
+                df.withColumn("origin", F.lit("seed")), house.path("landing", collection), ["execution_date", "origin"]
+            )
+        storage.overwrite(spark.createDataFrame([(run_date,)], "run_date string"), marker)
+    parts = []
+    for collection, df in seeds.items():
+        schema = df.withColumn("origin", F.lit("seed")).schema
+        held = house.read("landing", collection, schema).where(F.col("origin") == "seed")
+        parts.append(held.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(collection).alias("table"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
