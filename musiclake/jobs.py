@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from musiclake.lake import MusicLake
 from musiclake import storage
 from musiclake.plans import audit, bronze, features, ingest, insights, merge, mood, refresh, search, similar, summary
-from musiclake.sources.landing import LANDING_TABLES
+from musiclake.functions.scalars import iso_date
+from musiclake.sources.landing import COLLECTION_NAMES, LANDING_TABLES
 
 DEFAULT_SEARCH_TITLE = "a"
 
@@ -437,16 +438,18 @@ def _latest(df: DataFrame, column: str) -> str:
 
 
 def _land(spark: SparkSession, source_dir: str, collection: str, records: DataFrame, run_date: str) -> DataFrame:
-    """Replace this job's landed records of `run_date` in a landing collection; return them."""
+    """Replace this job's landed records of `run_date` in a landing collection; return them.
+
+    Landed documents are stored as text, like the seed files, so seeded and
+    crawled partitions of a collection share one schema.
+    """
     path = storage.table_path(storage.lake_root(spark, source_dir), "landing", collection)
-    tagged = records.drop("execution_date").withColumns(
-        {"execution_date": F.lit(run_date), "origin": F.lit("crawl")}
-    )
+    text = records.select(*[F.col(c).cast("string").alias(c) for c in records.columns if c != "execution_date"])
+    tagged = text.withColumns({"execution_date": F.lit(run_date), "origin": F.lit("crawl")})
     storage.replace_partitions(tagged, path, ["execution_date", "origin"])
     landed = storage.read(spark, path, schema=tagged.schema)
-    return landed.where((F.col("execution_date") == F.lit(run_date)) & (F.col("origin") == "crawl")).select(
-        *records.columns
-    )
+    mine = landed.where((F.col("execution_date") == F.lit(run_date)) & (F.col("origin") == "crawl"))
+    return mine.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in records.schema.fields])
 
 
 def ranking_extract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -674,3 +677,73 @@ def initial_seed_load(spark: SparkSession, source_dir: str, run_date: str = "202
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _landing_store(spark: SparkSession, house: refresh.Lakehouse, landing: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The landing store's collections, read as text, keyed like the source landing tables."""
+    out = {}
+    for name in LANDING_TABLES:
+        collection = COLLECTION_NAMES[name]
+        cols = [c for c in landing[name].columns if c != "landed_at"]
+        schema = ", ".join(f"`{c}` string" for c in cols) + ", origin string"
+        if house.has("landing", collection):
+            out[name] = house.read("landing", collection, schema).drop("origin")
+        else:
+            out[name] = spark.createDataFrame([], schema).drop("origin")
+    return out
+
+
+def daily_refresh(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """The scheduled daily run for one run date (default: the latest fetched responses).
+
+    First run: seed the landing store with the earliest landed run date.
+    Later runs: land the day's new chart names, artists, albums, tracks and
+    features from the fetched responses. Then type the day into bronze from
+    the landing store, rebuild silver and gold from all of bronze, and load
+    the warehouse. Returns one row per stage and table with the rows it holds.
+    """
+    lake = MusicLake(spark, source_dir)
+    landing = _landing(lake)
+    house = _lakehouse(spark, source_dir)
+    responses = lake.table("album_batch_responses")
+    run_date = run_date or _latest(responses, "run_date")
+    reports = []
+    seeded_now = not storage.exists(spark, house.path("landing", "_seeded"))
+    if seeded_now:
+        first = landing["landing_artist"].select(iso_date("execution_date").alias("d")).agg(F.min("d")).first()[0]
+        seeded = initial_seed_load(spark, source_dir, first.isoformat())
+        reports.append(seeded.select(F.lit("seed").alias("stage"), "table", "rows"))
+    if run_date != _seed_date(spark, house):
+        pages = lake.table("ranking_pages")
+        if pages.where(F.col("run_date") == run_date).limit(1).count():
+            names = crawl_new_artist_names(spark, source_dir, run_date)
+            reports.append(names.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit("crawl").alias("stage"), F.lit("artist_name").alias("table"), "rows"))
+        artists = crawl_artists(spark, source_dir, run_date)
+        reports.append(artists.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("crawl").alias("stage"), F.lit("artist").alias("table"), "rows"))
+        for df in (crawl_albums_tracks(spark, source_dir, run_date), crawl_track_features(spark, source_dir, run_date)):
+            reports.append(df.select(F.lit("crawl").alias("stage"), "table", "rows"))
+    store = _landing_store(spark, house, landing)
+    if seeded_now:
+        seed_day = house.load_bronze(store, _seed_date(spark, house))
+        reports.append(seed_day.select(F.lit("bronze").alias("stage"), "table", "rows"))
+    day = house.load_bronze(store, run_date)
+    reports.append(day.select(F.lit("bronze").alias("stage"), "table", "rows"))
+    bronze_frames = {
+        table: house.bronze_history(table, store[landing_name])
+        for landing_name, table in refresh.BRONZE_OF_LANDING.items()
+    }
+    reports.append(house.publish("silver", house.silver_frames(bronze_frames)).select(F.lit("silver").alias("stage"), "table", "rows"))
+    reports.append(house.publish_gold().select(F.lit("gold").alias("stage"), "table", "rows"))
+    warehouse = house.load_warehouse("musiclake", house.path("warehouse", "musiclake"))
+    reports.append(warehouse.select(F.lit("warehouse").alias("stage"), "table", "rows"))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def _seed_date(spark: SparkSession, house: refresh.Lakehouse) -> str | None:
+    row = house.read("landing", "_seeded").first()
+    return None if row is None else row["run_date"]

@@ -101,8 +101,10 @@ def bronze_album_frame(landing: DataFrame, run_date: str | None = None) -> DataF
 def bronze_track_frame(landing: DataFrame, run_date: str | None = None) -> DataFrame:
     df, day = _run_date(landing, run_date)
     return df.select(
-        *[F.col(c).cast("int") if c in ("track_number", "disc_number", "duration_ms") else F.col(c).cast("string")
-          for c in TRACK_COLUMNS],
+        *[
+            (F.col(c).try_cast("int") if c in ("track_number", "disc_number", "duration_ms") else F.col(c).cast("string")).alias(c)
+            for c in TRACK_COLUMNS
+        ],
         day.alias("execution_date"),
     )
 
@@ -112,7 +114,7 @@ def bronze_track_feature_frame(landing: DataFrame, run_date: str | None = None)
     ints = {"key", "mode", "time_signature"}
     return df.select(
         "track_id",
-        *[F.col(c).cast("int" if c in ints else "float").alias(c) for c in FEATURE_COLUMNS],
+        *[F.col(c).try_cast("int" if c in ints else "float").alias(c) for c in FEATURE_COLUMNS],
         "track_href",
         "type_feature",
         "analysis_url",

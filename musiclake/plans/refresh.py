@@ -175,7 +175,9 @@ class Lakehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
         reports = []
         for name, ddl in WAREHOUSE_DDL.items():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet")
+            # With a location the table's files outlive the session catalog and are found again.
+            table_where = f" LOCATION '{location}/{name}'" if location else ""
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet{table_where}")
             columns = [c.strip().split()[0] for c in ddl.split(",")]
             self.read("gold", name).select(*columns).write.insertInto(f"{database}.{name}", overwrite=True)
             reports.append(

@@ -81,3 +81,12 @@ def test_catch_up_resumes_after_a_stop(spark, sf001, lake_dir):
     house.record_progress("2024-12-22")
     resumed = sorted(map(tuple, jobs.refresh_catch_up(spark, sf001, "2024-12-20", "2024-12-24").collect()))
     assert resumed == clean
+
+
+def test_daily_refresh_seeds_then_repeats_stably(spark, sf001, lake_dir):
+    first = {(r["stage"], r["table"]): r["rows"] for r in jobs.daily_refresh(spark, sf001).collect()}
+    assert first[("seed", "artist")] > 0 and first[("gold", "fact_track")] > 0
+    second = {(r["stage"], r["table"]): r["rows"] for r in jobs.daily_refresh(spark, sf001).collect()}
+    assert not any(stage == "seed" for stage, _ in second)
+    for key in ("silver", "gold", "warehouse"):
+        assert {k: v for k, v in first.items() if k[0] == key} == {k: v for k, v in second.items() if k[0] == key}
