@@ -19,6 +19,7 @@ from musiclake import storage
 from musiclake.plans import audit, bronze, features, ingest, insights, merge, mood, refresh, search, similar, summary
 from musiclake.functions.scalars import iso_date
 from musiclake.sources.landing import COLLECTION_NAMES, LANDING_TABLES
+from musiclake.streaming import landing as landing_stream
 
 DEFAULT_SEARCH_TITLE = "a"
 
@@ -747,3 +748,20 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date: str | None = N
 def _seed_date(spark: SparkSession, house: refresh.Lakehouse) -> str | None:
     row = house.read("landing", "_seeded").first()
     return None if row is None else row["run_date"]
+
+
+# Streaming.
+def landing_stream_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream newly landed documents of the source folder into bronze; rows held per table and date."""
+    schemas = {name: MusicLake(spark, source_dir).table(name).schema for name in LANDING_TABLES}
+    root = storage.lake_root(spark, source_dir)
+    return landing_stream.stream_landing_to_bronze(spark, source_dir, root, schemas)
+
+
+def ranking_stream_new_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream chart pages as they arrive; every day's new artist names so far."""
+    lake = MusicLake(spark, source_dir)
+    root = storage.lake_root(spark, source_dir)
+    return landing_stream.stream_new_artist_names(
+        spark, source_dir, lake.landing_artist, root, lake.table("ranking_pages").schema
+    )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from musiclake.functions.scalars import html_text, iso_date
-from musiclake.operators.ranking import top_k
 
 _TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
@@ -58,25 +57,33 @@ def ranking_extract(pages: DataFrame) -> DataFrame:
 
 
 def new_artist_names(
-    pages: DataFrame, landing_artist: DataFrame, run_date: str, limit: int = 3000
+    pages: DataFrame, landing_artist: DataFrame, run_date: str | None = None, limit: int = 3000
 ) -> DataFrame:
-    """Names on the run date's pages never seen before; the first `limit` in page and chart order.
-
-    History is every name on pages of earlier run dates and every landed
-    artist name with an earlier ISO run date, compared exactly. Repeats within
-    the day stay. The limit is the crawler's daily budget.
+    """Chart names never seen before their page's run date; the first `limit` per day.
+
+    History for a day is every name on pages of earlier run dates and every
+    landed artist name with an earlier ISO run date, compared exactly. Instead
+    of an anti join per day, each name's first-seen date is one aggregate over
+    all history; a row is new when that date is not before its own day. This
+    serves one day (`run_date`) or every day at once, as one job. Repeats
+    within a day stay. The per-day limit is the crawler's daily budget and is
+    applied by a grouped top-k that Spark pre-limits before its shuffle.
     """
-    extracted = ranking_extract(pages)
-    today = extracted.where(F.col("execution_date") == F.lit(run_date))
-    seen_pages = extracted.where(F.col("execution_date") < F.lit(run_date)).select("artist")
-    day = iso_date("execution_date")
-    seen_landed = landing_artist.where(day.isNotNull() & (day < F.lit(run_date).cast("date"))).select(
-        F.col("artist_name").alias("artist")
+    extracted = ranking_extract(pages).withColumn("_day", iso_date("execution_date"))
+    landed = landing_artist.select(F.col("artist_name").alias("artist"), iso_date("execution_date").alias("_day"))
+    history = extracted.select("artist", "_day").unionByName(landed).where(
+        F.col("artist").isNotNull() & F.col("_day").isNotNull()
+    )
+    first_seen = history.groupBy("artist").agg(F.min("_day").alias("_first"))
+    candidates = extracted.where(F.col("_day").isNotNull())
+    if run_date is not None:
+        candidates = candidates.where(F.col("execution_date") == F.lit(run_date))
+    fresh = candidates.join(first_seen, "artist", "left").where(
+        F.col("_first").isNull() | (F.col("_first") >= F.col("_day"))
     )
-    seen = seen_pages.unionByName(seen_landed).where(F.col("artist").isNotNull()).distinct()
-    fresh = today.join(seen, "artist", "left_anti")
     order = [F.col("page_id").asc(), F.col("pos").try_cast("int").asc_nulls_last(), F.col("row").asc()]
-    return top_k(fresh, order, limit).select(*RANKING_COLUMNS)
+    ranked = fresh.withColumn("_n", F.row_number().over(Window.partitionBy("execution_date").orderBy(*order)))
+    return ranked.where(F.col("_n") <= limit).select(*RANKING_COLUMNS)
 
 
 # API response schemas: only the fields the landing records use.

@@ -78,7 +78,7 @@ def test_new_artist_names_order_history_and_cap(spark):
         "page_id long, run_date string, html string",
     )
     landed = spark.createDataFrame([("Landed", "2024-01-01"), ("Later", "2024-01-03")], "artist_name string, execution_date string")
-    got = ingest.new_artist_names(pages, landed, "2024-01-02").collect()
+    got = sorted(ingest.new_artist_names(pages, landed, "2024-01-02").collect(), key=lambda r: (r["page_id"], int(r["pos"])))
     assert len(got) == 3000
     assert [r["artist"] for r in got[:3]] == ["B", "B", "n0"]
     assert got[-1]["artist"] == "n2997"
