@@ -16,7 +16,20 @@ from pyspark.sql import functions as F
 
 from musiclake.lake import MusicLake
 from musiclake import storage
-from musiclake.plans import audit, bronze, features, ingest, insights, merge, mood, refresh, search, similar, summary
+from musiclake.plans import (
+    audit,
+    bronze,
+    features,
+    ingest,
+    insights,
+    merge,
+    mood,
+    neighbours,
+    refresh,
+    search,
+    similar,
+    summary,
+)
 from musiclake.functions.scalars import iso_date
 from musiclake.sources.landing import COLLECTION_NAMES, LANDING_TABLES
 from musiclake.streaming import landing as landing_stream
@@ -765,3 +778,14 @@ def ranking_stream_new_artists(spark: SparkSession, source_dir: str) -> DataFram
     return landing_stream.stream_new_artist_names(
         spark, source_dir, lake.landing_artist, root, lake.table("ranking_pages").schema
     )
+
+
+# Similar tracks for the whole catalogue.
+def similar_tracks_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most similar tracks of every track with a genre, exact."""
+    return neighbours.similar_tracks_all(MusicLake(spark, source_dir).feature_table)
+
+
+def similar_tracks_all_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximately the ten most similar tracks of every track, in near-linear work per genre."""
+    return neighbours.similar_tracks_all_approx(MusicLake(spark, source_dir).feature_table)
