@@ -318,10 +318,15 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.assemble_features(lake.feature_table, lake.vocabulary)
 
 
-def _feature_seed(lake: MusicLake, track_id: str | None) -> tuple[str, str | None]:
+def _features_once(lake: MusicLake) -> DataFrame:
+    """The feature table computed once for a job that runs several actions on it."""
+    return lake.feature_table.checkpoint(eager=True)
+
+
+def _feature_seed(lake: MusicLake, track_id: str | None, table: DataFrame | None = None) -> tuple[str, str | None]:
     if track_id is not None:
         return track_id, None
-    seed = similar.default_seed(lake.feature_table)
+    seed = similar.default_seed(table if table is not None else lake.feature_table)
     if seed is None:
         raise ValueError("the feature table is empty")
     return seed
@@ -330,15 +335,17 @@ def _feature_seed(lake: MusicLake, track_id: str | None) -> tuple[str, str | Non
 def cosine_scores(spark: SparkSession, source_dir: str, track_id: str | None = None) -> DataFrame:
     """Cosine of every feature row with a seed (default: the top artist's first track with a genre)."""
     lake = MusicLake(spark, source_dir)
-    seed, _ = _feature_seed(lake, track_id)
-    return similar.cosine_scores(lake.feature_table, seed)
+    table = _features_once(lake)
+    seed, _ = _feature_seed(lake, track_id, table)
+    return similar.cosine_scores(table, seed)
 
 
 def genre_candidates(spark: SparkSession, source_dir: str, track_id: str | None = None) -> DataFrame:
     """Tracks sharing a whole non-empty genre with the seed."""
     lake = MusicLake(spark, source_dir)
-    seed, _ = _feature_seed(lake, track_id)
-    return similar.genre_candidates(lake.feature_table, seed)
+    table = _features_once(lake)
+    seed, _ = _feature_seed(lake, track_id, table)
+    return similar.genre_candidates(table, seed)
 
 
 def similar_tracks(
@@ -346,19 +353,21 @@ def similar_tracks(
 ) -> DataFrame:
     """Up to ten similar tracks for a seed, or its album's tracks when it has no features."""
     lake = MusicLake(spark, source_dir)
-    seed, seed_album = _feature_seed(lake, track_id)
+    table = _features_once(lake)
+    seed, seed_album = _feature_seed(lake, track_id, table)
     album = album_id if album_id is not None else seed_album
     if album is None:
         row = lake.fact_track.where(F.col("track_id") == seed).select("album_id").first()
         album = row["album_id"] if row else ""
-    return similar.similar_tracks(lake.feature_table, lake.artist_tracks, seed, album)
+    return similar.similar_tracks(table, lake.artist_tracks, seed, album)
 
 
 def similar_tracks_with_seed(spark: SparkSession, source_dir: str, track_id: str | None = None, n: int = 5) -> DataFrame:
     """Top n by cosine with the seed included and no title dedup."""
     lake = MusicLake(spark, source_dir)
-    seed, _ = _feature_seed(lake, track_id)
-    return similar.similar_tracks_with_seed(lake.feature_table, seed, n)
+    table = _features_once(lake)
+    seed, _ = _feature_seed(lake, track_id, table)
+    return similar.similar_tracks_with_seed(table, seed, n)
 
 
 def search_contains(
@@ -374,47 +383,54 @@ def search_then_similar(spark: SparkSession, source_dir: str, title: str = DEFAU
     hit = search.search_prefix(lake.artist_tracks, title, None).where(F.col("rank") == 1).first()
     if hit is None:
         return spark.createDataFrame([], similar_tracks(spark, source_dir).schema)
-    return similar.similar_tracks(lake.feature_table, lake.artist_tracks, hit["track_id"], hit["album_id"])
+    return similar.similar_tracks(_features_once(lake), lake.artist_tracks, hit["track_id"], hit["album_id"])
 
 
 # Moods.
+def _mood_inputs(lake: MusicLake) -> tuple[DataFrame, DataFrame]:
+    """Model-input rows with z-scores, computed once (checkpointed) for the fit and the labels."""
+    scored = features.z_scored(lake.model_input).checkpoint(eager=True)
+    z = scored.select("track_id", "genres", *[F.col(f"_z_{c}").alias(c) for c in summary.MODEL_FEATURES])
+    return scored, z
+
+
 def _fit_moods(lake: MusicLake, save: bool = False):
-    z = features.z_score(lake.model_input)
+    scored, z = _mood_inputs(lake)
     model = mood.fit_mood_kmeans(z)
     if save:
         model.write().overwrite().save(storage.table_path(storage.lake_root(lake.spark, lake.source_dir), "models", "mood_kmeans"))
     centre_list = mood.centres(model)
-    return z, centre_list, mood.name_moods(centre_list)
+    return scored, z, centre_list, mood.name_moods(centre_list)
 
 
 def mood_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the three mood clusters, save the model, report centres and sizes."""
     lake = MusicLake(spark, source_dir)
-    z, centre_list, _ = _fit_moods(lake, save=True)
+    _, z, centre_list, _ = _fit_moods(lake, save=True)
     return mood.kmeans_summary(spark, z, centre_list)
 
 
 def mood_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cluster centres named Happy, Sad and Neutral."""
-    _, centre_list, names = _fit_moods(MusicLake(spark, source_dir))
+    _, _, centre_list, names = _fit_moods(MusicLake(spark, source_dir))
     return mood.mood_centroids(spark, centre_list, names)
 
 
 def mood_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every recommender row's nearest cluster and its mood name."""
-    z, centre_list, names = _fit_moods(MusicLake(spark, source_dir))
+    _, z, centre_list, names = _fit_moods(MusicLake(spark, source_dir))
     return mood.mood_labels(z, centre_list, names)
 
 
 def mood_pca(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two principal components of the standardized mood features."""
-    z = features.z_score(MusicLake(spark, source_dir).model_input)
+    _, z = _mood_inputs(MusicLake(spark, source_dir))
     return mood.mood_pca(z, mood.pca_components(z))
 
 
 def _mood_table(lake: MusicLake) -> DataFrame:
-    _, centre_list, names = _fit_moods(lake)
-    return mood.mood_table(lake.model_input, centre_list, names)
+    scored, _, centre_list, names = _fit_moods(lake)
+    return mood.mood_table(lake.model_input, centre_list, names, scored=scored)
 
 
 def mood_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
