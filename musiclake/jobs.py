@@ -805,3 +805,17 @@ def similar_tracks_all(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_tracks_all_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximately the ten most similar tracks of every track, in near-linear work per genre."""
     return neighbours.similar_tracks_all_approx(MusicLake(spark, source_dir).feature_table)
+
+
+def recommender_feature_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and save the similar-track feature table with its genre vocabulary; return the saved table.
+
+    Both are overwritten on every run, so the table and the vocabulary that
+    indexes its tokens always come from the same model input.
+    """
+    lake = MusicLake(spark, source_dir)
+    house = _lakehouse(spark, source_dir)
+    table = lake.feature_table.checkpoint(eager=True)
+    storage.overwrite(table, house.path("gold", "feature_table"))
+    storage.overwrite(features.genre_counts(table.select("track_id", "genres", "tokens")), house.path("gold", "genre_vocabulary"))
+    return house.read("gold", "feature_table")

@@ -19,6 +19,7 @@ CASES = [
     ("similar_tracks", similar.SIMILAR_TRACKS_SQL),
     ("similar_tracks_with_seed", similar.SIMILAR_TRACKS_WITH_SEED_SQL),
     ("search_contains", similar.SEARCH_CONTAINS_SQL),
+    ("recommender_feature_build", features.RECOMMENDER_FEATURE_BUILD_SQL),
 ]
 
 
