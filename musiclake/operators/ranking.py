@@ -48,7 +48,10 @@ def with_global_rank(
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
     )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # Counting a struct of every column keeps this branch's plan identical to the row
+    # branch below the range exchange, so Spark reuses that exchange instead of
+    # computing the input twice.
+    counts = ranged.groupBy("_part").agg(F.count(F.struct(*df.columns)).alias("_n"))
     offsets = counts.select(
         "_part",
         F.coalesce(
