@@ -29,6 +29,7 @@ from musiclake.plans import (
     search,
     similar,
     summary,
+    trends,
 )
 from musiclake.functions.scalars import iso_date
 from musiclake.sources.landing import COLLECTION_NAMES, LANDING_TABLES
@@ -819,3 +820,15 @@ def recommender_feature_build(spark: SparkSession, source_dir: str) -> DataFrame
     storage.overwrite(table, house.path("gold", "feature_table"))
     storage.overwrite(features.genre_counts(table.select("track_id", "genres", "tokens")), house.path("gold", "genre_vocabulary"))
     return house.read("gold", "feature_table")
+
+
+# Trends.
+def artist_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Followers and popularity per artist and crawl day, with the change since the previous crawl."""
+    return trends.artist_growth(MusicLake(spark, source_dir).bronze_artist)
+
+
+def label_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Albums, tracks and explicit-track share per record label."""
+    lake = MusicLake(spark, source_dir)
+    return trends.label_share(lake.silver_album, lake.silver_track)

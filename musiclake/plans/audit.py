@@ -91,9 +91,12 @@ def duplicate_report(landing: dict[str, DataFrame]) -> DataFrame:
                 F.count_if(F.col("_days") >= 2).alias("multi_day_keys"),
             )
         )
+        # Three one-row aggregates side by side, matched on a constant key.
+        one = F.lit(1).alias("_one")
         parts.append(
-            whole.crossJoin(copies)
-            .crossJoin(per_key)
+            whole.select("*", one)
+            .join(copies.select("*", one), "_one")
+            .join(per_key.select("*", one), "_one")
             .select(
                 F.lit(COLLECTION_NAMES[table]).alias("table"),
                 "rows",

@@ -7,11 +7,12 @@ equal token pairs, and the rest is a ten-term sum. Both are SQL higher-order
 functions, evaluated in the JVM with no Python worker involved.
 
 Column statistics (min, max, mean, deviation) come from one aggregate that
-yields exactly one row; joining that row to every row is a bounded broadcast.
+yields exactly one row; its numbers enter the row-wise projection as literals.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -64,31 +65,44 @@ def genre_counts(tokens: DataFrame) -> DataFrame:
     return ranked.select("token", "total", (F.col("_pos") - 1).alias("index"))
 
 
-def _stats(df: DataFrame, columns: Sequence[str], aggs: dict[str, callable]) -> DataFrame:
-    return df.agg(*[fn(F.col(c).cast("double")).alias(f"_{name}_{c}") for c in columns for name, fn in aggs.items()])
+def _stat_values(df: DataFrame, columns: Sequence[str], aggs: dict[str, callable]) -> dict[str, float | None]:
+    """One aggregate pass; its single row comes back as plain numbers."""
+    row = df.agg(*[fn(F.col(c).cast("double")).alias(f"{name}_{c}") for c in columns for name, fn in aggs.items()]).first()
+    return row.asDict() if row is not None else {}
 
 
 def min_max_scaled(df: DataFrame, columns: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Add `_mm_<c>`: (x - min) / (max - min) over all rows, 0 when max equals min."""
-    stats = _stats(df, columns, {"min": F.min, "max": F.max})
-    joined = df.crossJoin(F.broadcast(stats))
+    """Add `_mm_<c>`: (x - min) / (max - min) over all rows, 0 when max equals min.
+
+    The minima and maxima come from one aggregate and enter the projection as
+    literals, so scaling is a narrow, code-generated step with no join.
+    """
+    stats = _stat_values(df, columns, {"min": F.min, "max": F.max})
+    out = df
     for c in columns:
-        lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
+        lo, hi = stats.get(f"min_{c}"), stats.get(f"max_{c}")
         x = F.col(c).cast("double")
-        joined = joined.withColumn(f"_mm_{c}", F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo)))
-    return joined.drop(*stats.columns)
+        if lo is None or hi is None or hi == lo:
+            scaled = F.when(x.isNotNull(), F.lit(0.0))
+        else:
+            scaled = (x - F.lit(lo)) / (F.lit(hi) - F.lit(lo))
+        out = out.withColumn(f"_mm_{c}", scaled)
+    return out
 
 
 def z_scored(df: DataFrame, columns: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Add `_z_<c>`: (x - mean) / sample deviation, 0 when the deviation is 0 or undefined."""
-    stats = _stats(df, columns, {"mean": F.avg, "sd": F.stddev_samp})
-    joined = df.crossJoin(F.broadcast(stats))
+    stats = _stat_values(df, columns, {"mean": F.avg, "sd": F.stddev_samp})
+    out = df
     for c in columns:
-        mean, sd = F.col(f"_mean_{c}"), F.col(f"_sd_{c}")
+        mean, sd = stats.get(f"mean_{c}"), stats.get(f"sd_{c}")
         x = F.col(c).cast("double")
-        z = F.when(sd.isNull() | (sd == 0) | F.isnan(sd), F.lit(0.0)).otherwise((x - mean) / sd)
-        joined = joined.withColumn(f"_z_{c}", z)
-    return joined.drop(*stats.columns)
+        if mean is None or sd is None or sd == 0 or math.isnan(sd):
+            z = F.when(x.isNotNull(), F.lit(0.0))
+        else:
+            z = (x - F.lit(mean)) / F.lit(sd)
+        out = out.withColumn(f"_z_{c}", z)
+    return out
 
 
 def min_max_scale(model_input: DataFrame) -> DataFrame:
@@ -124,20 +138,26 @@ def feature_table(model_input: DataFrame) -> DataFrame:
 def assemble_features(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Dense vectors: per-token counts at their vocabulary index, then the ten scaled values.
 
-    The vocabulary travels as one map row (its size is the number of distinct
-    genre tokens, not the number of tracks), like a fitted vectorizer model.
+    Each row's tokens are looked up in the vocabulary with an equi-join (the
+    vocabulary is small, so AQE broadcasts it from its runtime size) and
+    regrouped per row; rows are numbered on a checkpoint so the numbering is
+    stable across both uses. The vector width is the vocabulary size.
     """
-    vocab = vocabulary.agg(
-        F.map_from_arrays(F.collect_list("token"), F.collect_list("index")).alias("_vocab"),
-        F.count(F.lit(1)).cast("int").alias("_size"),
-    )
-    with_vocab = features.crossJoin(F.broadcast(vocab))
-    indices = F.transform("tokens", lambda t: F.element_at(F.col("_vocab"), t))
-    positions = F.when(F.col("_size") > 0, F.sequence(F.lit(0), F.col("_size") - 1)).otherwise(
-        F.array().cast("array<int>")
+    width = vocabulary.count()
+    numbered = features.select("track_id", "genres", "tokens", "scaled").withColumn(
+        "_row", F.monotonically_increasing_id()
+    ).checkpoint(eager=True)
+    indices = (
+        numbered.select("_row", F.explode("tokens").alias("token"))
+        .join(vocabulary.select("token", "index"), "token")
+        .groupBy("_row")
+        .agg(F.collect_list("index").alias("_idx"))
     )
-    counts = F.transform(positions, lambda i: F.size(F.filter(indices, lambda x: x == i)).cast("double"))
-    return with_vocab.select("track_id", "genres", F.concat(counts, F.col("scaled")).alias("features"))
+    joined = numbered.join(indices, "_row", "left")
+    positions = F.sequence(F.lit(0), F.lit(width - 1)) if width > 0 else F.array().cast("array<int>")
+    idx = F.coalesce(F.col("_idx"), F.array().cast("array<int>"))
+    counts = F.transform(positions, lambda i: F.size(F.filter(idx, lambda x: x == i)).cast("double"))
+    return joined.select("track_id", "genres", F.concat(counts, F.col("scaled")).alias("features"))
 
 
 # Cosine over (tokens, scaled) pairs.

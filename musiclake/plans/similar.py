@@ -1,63 +1,86 @@
 """Similar-track recommendation over the feature table.
 
-A seed track is reduced to one row (its smallest-genre tokens and scaled
-values, its squared length and its set of non-empty genres) before it meets
-the catalogue, so the join against it is a broadcast of exactly one row.
-Candidates must share a whole genre with the seed; that filter is a semi join
-on the seed's genres, after which each candidate keeps its smallest shared
-genre row through an aggregate, not a window.
+A seed track is reduced to one bounded row (its smallest-genre tokens and
+scaled values, its squared length and its non-empty genres) and fetched once;
+scoring the catalogue is then a filter on the seed's genres and a projection
+with the seed as literals. Each candidate keeps its smallest shared genre row
+through an aggregate, not a window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musiclake.functions.scalars import md5_order_key
 from musiclake.operators.dedup import first_per_key
 from musiclake.operators.ranking import drop_repeats_small, rank_small, top_k
-from musiclake.plans.features import FEATURE_TABLE_CTE, cosine, squared_norm
+from musiclake.plans.features import FEATURE_TABLE_CTE, cosine
 from musiclake.plans.layers_sql import layered
 
 RESULT_COLUMNS = ("rank", "track_id", "artist_name", "followers", "name", "link_image", "url", "preview", "score")
 
 
-def seed_row(features: DataFrame, track_id: str) -> DataFrame:
-    """0 or 1 row: the seed's smallest-genre vector, its squared length, its non-empty genres."""
+class Seed:
+    """A seed track reduced to one bounded row: its smallest-genre vector and its genres.
+
+    Fetched once to the driver (a handful of tokens and ten numbers), it then
+    enters every scoring expression as literals, so scoring the catalogue is a
+    filter and a projection with no join against the seed.
+    """
+
+    def __init__(self, track_id: str, genre: str, tokens: list[str], scaled: list[float], album_id: str, genres: list[str]):
+        self.track_id = track_id
+        self.genre = genre
+        self.tokens = list(tokens)
+        self.scaled = [float(x) for x in scaled]
+        self.album_id = album_id
+        self.genres = list(genres)
+
+    @property
+    def norm2(self) -> float:
+        counts = {t: self.tokens.count(t) for t in self.tokens}
+        token_part = sum(counts[t] for t in self.tokens)
+        scaled_part = 0.0
+        for x in self.scaled:
+            scaled_part = scaled_part + x * x
+        return float(token_part) + scaled_part
+
+    def score(self) -> Column:
+        tokens = F.array(*[F.lit(t) for t in self.tokens]).cast("array<string>")
+        scaled = F.array(*[F.lit(x) for x in self.scaled])
+        return F.round(cosine(tokens, scaled, F.lit(self.norm2), F.col("tokens"), F.col("scaled")), 6)
+
+
+def find_seed(features: DataFrame, track_id: str) -> Seed | None:
+    """The seed's smallest-genre row and its non-empty genres; None when the track has no row."""
     rows = features.where(F.col("track_id") == F.lit(track_id))
-    seed = rows.groupBy("track_id").agg(
+    row = rows.groupBy("track_id").agg(
         F.min(F.struct("genres", "tokens", "scaled", "album_id")).alias("_s"),
-        F.array_sort(F.collect_set(F.when(F.col("genres") != "", F.col("genres")))).alias("seed_genres"),
-    )
-    return seed.select(
-        F.col("_s.genres").alias("seed_genre"),
-        F.col("_s.tokens").alias("seed_tokens"),
-        F.col("_s.scaled").alias("seed_scaled"),
-        F.col("_s.album_id").alias("seed_album"),
-        squared_norm(F.col("_s.tokens"), F.col("_s.scaled")).alias("seed_norm2"),
-        "seed_genres",
-    )
+        F.array_sort(F.collect_set(F.when(F.col("genres") != "", F.col("genres")))).alias("_g"),
+    ).first()
+    if row is None:
+        return None
+    s = row["_s"]
+    return Seed(track_id, s["genres"], s["tokens"], s["scaled"], s["album_id"], row["_g"])
 
 
-def _score(df: DataFrame) -> DataFrame:
-    return df.withColumn(
-        "score",
-        F.round(cosine(F.col("seed_tokens"), F.col("seed_scaled"), F.col("seed_norm2"), F.col("tokens"), F.col("scaled")), 6),
-    )
+def _empty(features: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    scored = features.where(F.lit(False)).withColumn("score", F.lit(None).cast("double"))
+    return scored.withColumn("rank", F.lit(None).cast("int")).select(*columns)
 
 
 def cosine_scores(features: DataFrame, track_id: str) -> DataFrame:
     """Every feature row scored against the seed; no rows for an unknown seed."""
-    seed = seed_row(features, track_id)
-    scored = _score(features.crossJoin(F.broadcast(seed)))
-    return scored.select("track_id", "genres", "score")
+    seed = find_seed(features, track_id)
+    if seed is None:
+        return _empty(features, ("track_id", "genres", "score"))
+    return features.select("track_id", "genres", seed.score().alias("score"))
 
 
-def _shared_genre_rows(features: DataFrame, seed: DataFrame) -> DataFrame:
+def _shared_genre_rows(features: DataFrame, seed: Seed) -> DataFrame:
     """Per candidate track, its row with the smallest genre shared with the seed."""
-    genres = seed.select(F.explode("seed_genres").alias("genres"))
-    # The seed's genre list is tiny; AQE turns this into a broadcast from its runtime size.
-    shared = features.join(genres, "genres", "left_semi")
+    shared = features.where(F.col("genres").isin(seed.genres))
     return first_per_key(
         shared,
         keys=["track_id"],
@@ -70,7 +93,10 @@ def _shared_genre_rows(features: DataFrame, seed: DataFrame) -> DataFrame:
 
 def genre_candidates(features: DataFrame, track_id: str) -> DataFrame:
     """Tracks sharing a whole non-empty genre with the seed, each with its smallest shared genre."""
-    return _shared_genre_rows(features, seed_row(features, track_id)).select("track_id", "genres")
+    seed = find_seed(features, track_id)
+    if seed is None or not seed.genres:
+        return _empty(features, ("track_id", "genres"))
+    return _shared_genre_rows(features, seed).select("track_id", "genres")
 
 
 def _ranked_result(scored: DataFrame, k: int, dedup: bool) -> DataFrame:
@@ -81,13 +107,10 @@ def _ranked_result(scored: DataFrame, k: int, dedup: bool) -> DataFrame:
     return rank_small(best, order).select(*RESULT_COLUMNS)
 
 
-def has_features(features: DataFrame, track_id: str) -> bool:
-    return features.where(F.col("track_id") == F.lit(track_id)).limit(1).count() > 0
-
-
 def similar_tracks(features: DataFrame, artist_tracks: DataFrame, track_id: str, album_id: str, k: int = 10) -> DataFrame:
     """Up to k similar tracks, title-deduped; the album's other tracks when the seed has no features."""
-    if not has_features(features, track_id):
+    seed = find_seed(features, track_id)
+    if seed is None:
         from musiclake.plans.search import album_picks
 
         picks = album_picks(artist_tracks, track_id, album_id, k)
@@ -95,29 +118,28 @@ def similar_tracks(features: DataFrame, artist_tracks: DataFrame, track_id: str,
             "rank", "track_id", "artist_name", "followers", F.col("track_name").alias("name"), "link_image", "url",
             "preview", F.lit(None).cast("double").alias("score"),
         )
-    seed = seed_row(features, track_id)
+    if not seed.genres:
+        return _empty(features, RESULT_COLUMNS)
     candidates = _shared_genre_rows(features, seed).where(F.col("track_id") != F.lit(track_id))
-    scored = _score(candidates.crossJoin(F.broadcast(seed)))
-    return _ranked_result(scored, k, dedup=True)
+    return _ranked_result(candidates.withColumn("score", seed.score()), k, dedup=True)
 
 
 def similar_tracks_with_seed(features: DataFrame, track_id: str, n: int = 5) -> DataFrame:
     """Top n by cosine, the seed included; five random album rows when the seed has no genre."""
-    seed = seed_row(features, track_id)
-    no_genre = seed.where(F.col("seed_genre") == "")
-    album_rows = (
-        features.join(F.broadcast(no_genre.select(F.col("seed_album").alias("album_id"))), "album_id")
-        .withColumn("_o", md5_order_key(F.lit(track_id), F.col("track_id"), F.col("genres")))
-    )
-    fallback = rank_small(
-        top_k(album_rows, [F.col("_o").asc(), F.col("track_id").asc()], 5), [F.col("_o").asc(), F.col("track_id").asc()]
-    ).select(
-        "rank", "track_id", "artist_name", "followers", "name", "link_image", "url", "preview",
-        F.lit(None).cast("double").alias("score"),
-    )
-    with_genre = seed.where(F.col("seed_genre") != "")
-    scored = _score(_shared_genre_rows(features, with_genre).crossJoin(F.broadcast(with_genre)))
-    return _ranked_result(scored, n, dedup=False).unionByName(fallback)
+    seed = find_seed(features, track_id)
+    if seed is None:
+        return _empty(features, RESULT_COLUMNS)
+    if seed.genre == "":
+        album_rows = features.where(F.col("album_id") == F.lit(seed.album_id)).withColumn(
+            "_o", md5_order_key(F.lit(track_id), F.col("track_id"), F.col("genres"))
+        )
+        order = [F.col("_o").asc(), F.col("track_id").asc()]
+        return rank_small(top_k(album_rows, order, 5), order).select(
+            "rank", "track_id", "artist_name", "followers", "name", "link_image", "url", "preview",
+            F.lit(None).cast("double").alias("score"),
+        )
+    scored = _shared_genre_rows(features, seed).withColumn("score", seed.score())
+    return _ranked_result(scored, n, dedup=False)
 
 
 def default_seed(features: DataFrame) -> tuple[str, str] | None:
