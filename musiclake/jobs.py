@@ -1,6 +1,6 @@
 """Named jobs: each takes a SparkSession and a source directory of landing tables.
 
-These are the entry points a scheduler or a notebook calls. Each builds its
+These are the entry points a scheduler or an interactive session calls. Each builds its
 layers lazily through `MusicLake` and returns a DataFrame; jobs that publish
 tables write them under the lake root (see `musiclake.storage`) and return a
 small report of what they wrote. Optional parameters default to values
@@ -456,7 +456,7 @@ def mood_picks(spark: SparkSession, source_dir: str, mood_name: str = "Happy", g
 def mood_picks_fallback(
     spark: SparkSession, source_dir: str, mood_name: str = "Sad", genre: str = "rock", n: int = 5
 ) -> DataFrame:
-    """Notebook mood search with mood/genre fallbacks."""
+    """Mood search with tiers: mood and genre, else mood only, else genre only."""
     return mood.mood_picks_fallback(_mood_table(MusicLake(spark, source_dir)), mood_name, genre, n)
 
 

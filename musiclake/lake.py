@@ -17,9 +17,24 @@ from musiclake.sources.landing import read_table
 
 
 class MusicLake:
-    def __init__(self, spark: SparkSession, source_dir: str):
+    """Layers of one catalogue.
+
+    By default every layer is derived from the landing tables in
+    `source_dir` (read-through). Passing `published`, a lake root written by
+    the publishing jobs, makes silver and gold come from those tables
+    instead, so queries skip the per-id dedup shuffles and the filters of a
+    query reach the published Parquet files.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, published: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.published = published
+
+    def _published(self, layer: str, name: str) -> DataFrame | None:
+        if self.published is None:
+            return None
+        return self.spark.read.parquet(f"{self.published.rstrip('/')}/{layer}/{name}")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
@@ -61,43 +76,73 @@ class MusicLake:
     # Silver.
     @cached_property
     def silver_artist(self) -> DataFrame:
+        published = self._published("silver", "silver_artist")
+        if published is not None:
+            return published
         return silver.silver_artist(self.bronze_artist)
 
     @cached_property
     def silver_album(self) -> DataFrame:
+        published = self._published("silver", "silver_album")
+        if published is not None:
+            return published
         return silver.silver_album(self.bronze_album)
 
     @cached_property
     def silver_track(self) -> DataFrame:
+        published = self._published("silver", "silver_track")
+        if published is not None:
+            return published
         return silver.silver_track(self.bronze_track)
 
     @cached_property
     def silver_track_feature(self) -> DataFrame:
+        published = self._published("silver", "silver_track_feature")
+        if published is not None:
+            return published
         return silver.silver_track_feature(self.bronze_track_feature)
 
     # Gold.
     @cached_property
     def dim_genres(self) -> DataFrame:
+        published = self._published("gold", "dim_genres")
+        if published is not None:
+            return published
         return gold.dim_genres(self.silver_artist)
 
     @cached_property
     def dim_artist(self) -> DataFrame:
+        published = self._published("gold", "dim_artist")
+        if published is not None:
+            return published
         return gold.dim_artist(self.silver_artist)
 
     @cached_property
     def dim_artist_genres(self) -> DataFrame:
+        published = self._published("gold", "dim_artist_genres")
+        if published is not None:
+            return published
         return gold.dim_artist_genres(self.silver_artist, self.dim_genres)
 
     @cached_property
     def dim_album(self) -> DataFrame:
+        published = self._published("gold", "dim_album")
+        if published is not None:
+            return published
         return gold.dim_album(self.silver_album)
 
     @cached_property
     def dim_track_feature(self) -> DataFrame:
+        published = self._published("gold", "dim_track_feature")
+        if published is not None:
+            return published
         return gold.dim_track_feature(self.silver_track_feature)
 
     @cached_property
     def fact_track(self) -> DataFrame:
+        published = self._published("gold", "fact_track")
+        if published is not None:
+            return published
         return gold.fact_track(self.silver_track, self.silver_album)
 
     # Query bases.

@@ -365,3 +365,30 @@ def id_batches(track_ids: DataFrame, size: int = 100, buckets: int = 1) -> DataF
         F.sort_array(F.collect_list("track_id")).alias("ids")
     )
     return grouped.select((F.col("_bucket") * F.lit(1 << 32) + F.col("_cut")).cast("long").alias("batch"), "ids")
+
+
+# Two flatteners stated in SQL over the response tables (DuckDB dialect).
+ARTIST_ALBUM_IDS_SQL = """
+SELECT request_id, artist_id, json_extract_string(item, '$.id') AS album_id, run_date
+FROM album_listing_responses, unnest(json_extract(body, '$.items[*]')) AS t(item)
+"""
+
+_FEATURE_SQL_TYPES = {"float": "FLOAT", "integer": "INTEGER"}
+
+FEATURE_ALIGN_SQL = (
+    "SELECT track_id, "
+    + ", ".join(
+        f"CAST(json_extract(a, '$.{name}') AS {_FEATURE_SQL_TYPES[kind.typeName()]}) AS {name}"
+        for name, kind in FEATURE_FIELDS
+    )
+    + """,
+       json_extract_string(a, '$.track_href') AS track_href, json_extract_string(a, '$.type') AS type_feature,
+       json_extract_string(a, '$.analysis_url') AS analysis_url, run_date AS execution_date
+FROM (
+  SELECT r.run_date, r.track_ids[g.i] AS track_id, json_extract(r.body, '$.audio_features[' || (g.i - 1) || ']') AS a
+  FROM feature_batch_responses r,
+       range(1, CAST(least(coalesce(len(r.track_ids), 0),
+                           coalesce(json_array_length(r.body, '$.audio_features'), 0)) AS BIGINT) + 1) AS g(i)
+)
+"""
+)

@@ -11,7 +11,7 @@ import pytest
 
 from musiclake import jobs
 from musiclake.plans import ingest
-from tests.oracle import duck, norm
+from tests.oracle import assert_same, duck, norm
 
 
 def _sorted(rows):
@@ -191,3 +191,9 @@ def test_id_batches_partition_ids(spark, size, buckets):
     assert len(flat) == len(set(flat))
     assert all(1 <= len(r["ids"]) <= size and r["ids"] == sorted(r["ids"]) for r in got)
     assert len({r["batch"] for r in got}) == len(got)
+
+
+@pytest.mark.parametrize("name,sql", [("feature_align", ingest.FEATURE_ALIGN_SQL),
+                                      ("artist_album_ids", ingest.ARTIST_ALBUM_IDS_SQL)])
+def test_flatteners_match_sql(spark, folder, name, sql):
+    assert_same(getattr(jobs, name)(spark, folder), sql, duck(folder))

@@ -90,3 +90,16 @@ def test_daily_refresh_seeds_then_repeats_stably(spark, sf001, lake_dir):
     assert not any(stage == "seed" for stage, _ in second)
     for key in ("silver", "gold", "warehouse"):
         assert {k: v for k, v in first.items() if k[0] == key} == {k: v for k, v in second.items() if k[0] == key}
+
+
+def test_queries_read_published_layers(spark, sf001, lake_dir):
+    from musiclake.lake import MusicLake
+    from musiclake.plans import search
+
+    jobs.gold_load(spark, sf001).collect()
+    published = MusicLake(spark, sf001, published=lake_dir)
+    fresh = MusicLake(spark, sf001)
+    assert sorted(map(tuple, search.top_tracks(published.artist_tracks).collect())) == sorted(
+        map(tuple, search.top_tracks(fresh.artist_tracks).collect())
+    )
+    assert published.silver_track.count() == fresh.silver_track.count()
