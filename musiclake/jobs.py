@@ -832,3 +832,9 @@ def label_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Albums, tracks and explicit-track share per record label."""
     lake = MusicLake(spark, source_dir)
     return trends.label_share(lake.silver_album, lake.silver_track)
+
+
+def genre_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Albums and tracks per artist genre and release year."""
+    lake = MusicLake(spark, source_dir)
+    return trends.genre_trend(lake.silver_artist, lake.silver_album, lake.silver_track)

@@ -52,6 +52,33 @@ def label_share(silver_album: DataFrame, silver_track: DataFrame) -> DataFrame:
     )
 
 
+def genre_trend(silver_artist: DataFrame, silver_album: DataFrame, silver_track: DataFrame) -> DataFrame:
+    """Per artist genre and release year: albums released and tracks on them.
+
+    An album counts once for each non-null, non-empty genre of its artist.
+    Tracks are counted per album first, so an album with a tenth of all
+    tracks joins as one row.
+    """
+    per_album = silver_track.groupBy("album_id").agg(F.count(F.lit(1)).alias("_tracks"))
+    albums = silver_album.where(F.col("release_date").isNotNull() & F.col("artist_id").isNotNull()).select(
+        F.col("id").alias("album_id"), "artist_id", F.year("release_date").alias("year")
+    )
+    genres = (
+        silver_artist.where(F.col("genres").isNotNull() & (F.col("genres") != ""))
+        .select(F.col("id").alias("artist_id"), "genres")
+        .distinct()
+    )
+    return (
+        albums.join(per_album, "album_id", "left")
+        .join(genres, "artist_id")
+        .groupBy("genres", "year")
+        .agg(
+            F.count(F.lit(1)).alias("albums"),
+            F.coalesce(F.sum("_tracks"), F.lit(0)).cast("long").alias("tracks"),
+        )
+    )
+
+
 # The same analyses stated in SQL over the landing tables (DuckDB dialect).
 ARTIST_GROWTH_SQL = layered(
     """
@@ -79,3 +106,15 @@ FROM silver_album a LEFT JOIN per_album p ON p.album_id = a.id
 GROUP BY a.label
 """
 )
+
+GENRE_TREND_SQL = layered(
+    """
+, per_album AS (SELECT album_id, count(*) AS tracks FROM silver_track GROUP BY album_id)
+, artist_genres AS (SELECT DISTINCT id AS artist_id, genres FROM silver_artist WHERE genres IS NOT NULL AND genres <> '')
+SELECT g.genres, CAST(year(a.release_date) AS INTEGER) AS year, count(*) AS albums,
+       CAST(coalesce(sum(p.tracks), 0) AS BIGINT) AS tracks
+FROM silver_album a LEFT JOIN per_album p ON p.album_id = a.id JOIN artist_genres g ON g.artist_id = a.artist_id
+WHERE a.release_date IS NOT NULL AND a.artist_id IS NOT NULL
+GROUP BY g.genres, year(a.release_date)
+"""
+)

@@ -8,7 +8,11 @@ from musiclake import jobs
 from musiclake.plans import trends
 from tests.oracle import assert_same, duck
 
-CASES = [("artist_growth", trends.ARTIST_GROWTH_SQL), ("label_share", trends.LABEL_SHARE_SQL)]
+CASES = [
+    ("artist_growth", trends.ARTIST_GROWTH_SQL),
+    ("label_share", trends.LABEL_SHARE_SQL),
+    ("genre_trend", trends.GENRE_TREND_SQL),
+]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
