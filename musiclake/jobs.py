@@ -305,23 +305,35 @@ def genre_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def min_max_scale(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten audio features of recommender rows scaled to 0..1."""
-    return features.min_max_scale(MusicLake(spark, source_dir).model_input)
+    return features.min_max_scale(_model_input_once(MusicLake(spark, source_dir)).model_input)
 
 
 def z_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten audio features standardized by mean and sample deviation."""
-    return features.z_score(MusicLake(spark, source_dir).model_input)
+    return features.z_score(_model_input_once(MusicLake(spark, source_dir)).model_input)
 
 
 def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense vectors: genre-token counts, then the ten scaled features."""
-    lake = MusicLake(spark, source_dir)
+    lake = _model_input_once(MusicLake(spark, source_dir))
     return features.assemble_features(lake.feature_table, lake.vocabulary)
 
 
+def _model_input_once(lake: MusicLake) -> MusicLake:
+    """Materialize the model input once for a job that scans it more than once.
+
+    Column statistics and the rows they scale are two passes over the model
+    input; a reliable checkpoint in the cluster's checkpoint folder makes the
+    second pass a read instead of a rebuild of the summary joins and dedups.
+    """
+    if "model_input" not in lake.__dict__:
+        lake.__dict__["model_input"] = lake.model_input.checkpoint(eager=True)
+    return lake
+
+
 def _features_once(lake: MusicLake) -> DataFrame:
     """The feature table computed once for a job that runs several actions on it."""
-    return lake.feature_table.checkpoint(eager=True)
+    return _model_input_once(lake).feature_table.checkpoint(eager=True)
 
 
 def _feature_seed(lake: MusicLake, track_id: str | None, table: DataFrame | None = None) -> tuple[str, str | None]:
@@ -375,7 +387,7 @@ def search_contains(
     spark: SparkSession, source_dir: str, title: str | None = DEFAULT_SEARCH_TITLE, artist: str | None = None
 ) -> DataFrame:
     """Five distinct feature rows whose title (else artist) contains the text."""
-    return similar.search_contains(MusicLake(spark, source_dir).feature_table, title, artist)
+    return similar.search_contains(_model_input_once(MusicLake(spark, source_dir)).feature_table, title, artist)
 
 
 def search_then_similar(spark: SparkSession, source_dir: str, title: str = DEFAULT_SEARCH_TITLE) -> DataFrame:
@@ -390,7 +402,7 @@ def search_then_similar(spark: SparkSession, source_dir: str, title: str = DEFAU
 # Moods.
 def _mood_inputs(lake: MusicLake) -> tuple[DataFrame, DataFrame]:
     """Model-input rows with z-scores, computed once (checkpointed) for the fit and the labels."""
-    scored = features.z_scored(lake.model_input).checkpoint(eager=True)
+    scored = features.z_scored(_model_input_once(lake).model_input).checkpoint(eager=True)
     z = scored.select("track_id", "genres", *[F.col(f"_z_{c}").alias(c) for c in summary.MODEL_FEATURES])
     return scored, z
 
@@ -431,7 +443,7 @@ def mood_pca(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _mood_table(lake: MusicLake) -> DataFrame:
     scored, _, centre_list, names = _fit_moods(lake)
-    return mood.mood_table(lake.model_input, centre_list, names, scored=scored)
+    return mood.mood_table(_model_input_once(lake).model_input, centre_list, names, scored=scored)
 
 
 def mood_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -800,12 +812,12 @@ def ranking_stream_new_artists(spark: SparkSession, source_dir: str) -> DataFram
 # Similar tracks for the whole catalogue.
 def similar_tracks_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most similar tracks of every track with a genre, exact."""
-    return neighbours.similar_tracks_all(MusicLake(spark, source_dir).feature_table)
+    return neighbours.similar_tracks_all(_model_input_once(MusicLake(spark, source_dir)).feature_table)
 
 
 def similar_tracks_all_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximately the ten most similar tracks of every track, in near-linear work per genre."""
-    return neighbours.similar_tracks_all_approx(MusicLake(spark, source_dir).feature_table)
+    return neighbours.similar_tracks_all_approx(_model_input_once(MusicLake(spark, source_dir)).feature_table)
 
 
 def recommender_feature_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -814,7 +826,7 @@ def recommender_feature_build(spark: SparkSession, source_dir: str) -> DataFrame
     Both are overwritten on every run, so the table and the vocabulary that
     indexes its tokens always come from the same model input.
     """
-    lake = MusicLake(spark, source_dir)
+    lake = _model_input_once(MusicLake(spark, source_dir))
     house = _lakehouse(spark, source_dir)
     table = lake.feature_table.checkpoint(eager=True)
     storage.overwrite(table, house.path("gold", "feature_table"))
