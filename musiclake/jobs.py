@@ -850,3 +850,8 @@ def genre_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Albums and tracks per artist genre and release year."""
     lake = MusicLake(spark, source_dir)
     return trends.genre_trend(lake.silver_artist, lake.silver_album, lake.silver_track)
+
+
+def mood_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of Happy, Sad and Neutral tracks within each genre."""
+    return mood.mood_mix(_mood_table(MusicLake(spark, source_dir)))

@@ -149,3 +149,16 @@ def test_mood_table_build_publishes(spark, sf001):
     out = jobs.mood_table_build(spark, sf001)
     assert out.count() == MusicLake(spark, sf001).model_input.count()
     assert set(r["mood"] for r in out.select("mood").distinct().collect()) <= {"Happy", "Sad", "Neutral"}
+
+
+def test_mood_mix_brute_force(frozen_moods):
+    df, pdf = frozen_moods
+    got = {(r["genres"], r["mood"]): (r["tracks"], r["share"]) for r in mood.mood_mix(df).collect()}
+    rows = pdf[pdf["genres"].notna() & pdf["mood"].notna()][["genres", "mood", "track_id"]].drop_duplicates()
+    totals = rows[["genres", "track_id"]].drop_duplicates().groupby("genres").size()
+    expected = {
+        (g, m): (n, n / totals[g]) for (g, m), n in rows.groupby(["genres", "mood"]).size().items()
+    }
+    assert set(got) == set(expected)
+    for key, (n, share) in expected.items():
+        assert got[key][0] == n and abs(got[key][1] - share) < 1e-12
