@@ -367,7 +367,7 @@ def id_batches(track_ids: DataFrame, size: int = 100, buckets: int = 1) -> DataF
     return grouped.select((F.col("_bucket") * F.lit(1 << 32) + F.col("_cut")).cast("long").alias("batch"), "ids")
 
 
-# Two flatteners stated in SQL over the response tables (DuckDB dialect).
+# The flatteners stated in SQL over the response tables (DuckDB dialect).
 ARTIST_ALBUM_IDS_SQL = """
 SELECT request_id, artist_id, json_extract_string(item, '$.id') AS album_id, run_date
 FROM album_listing_responses, unnest(json_extract(body, '$.items[*]')) AS t(item)
@@ -392,3 +392,52 @@ FROM (
 )
 """
 )
+
+ALBUM_FLATTEN_SQL = """
+SELECT json_extract_string(al, '$.artists[0].name') AS artist,
+       json_extract_string(al, '$.artists[0].id') AS artist_id,
+       json_extract_string(al, '$.id') AS album_id,
+       json_extract_string(al, '$.name') AS name,
+       json_extract_string(al, '$.album_type') AS type,
+       CASE WHEN json_type(al, '$.genres') = 'ARRAY' THEN array_to_string(json_extract_string(al, '$.genres[*]'), ',') END AS genres,
+       coalesce(json_extract_string(al, '$.label'), 'Unknown') AS label,
+       json_extract_string(al, '$.popularity') AS popularity,
+       CASE WHEN json_type(al, '$.available_markets') = 'ARRAY' THEN array_to_string(json_extract_string(al, '$.available_markets[*]'), ',') END AS available_markets,
+       coalesce(json_extract_string(al, '$.release_date'), 'Unknow') AS release_date,
+       coalesce(json_extract_string(al, '$.release_date_precision'), 'Unknow') AS release_date_precision,
+       json_extract_string(al, '$.total_tracks') AS total_tracks,
+       CASE WHEN coalesce(json_array_length(al, '$.copyrights'), 0) = 0 THEN 'No copyrights information'
+            ELSE array_to_string(json_extract_string(al, '$.copyrights[*].text'), ', ') END AS copyrights,
+       json_extract_string(al, '$.restrictions.reason') AS restrictions,
+       json_extract_string(al, '$.external_urls.spotify') AS external_url,
+       json_extract_string(al, '$.href') AS href,
+       json_extract_string(al, '$.images[0].url') AS image,
+       json_extract_string(al, '$.uri') AS uri,
+       run_date AS execution_date
+FROM album_batch_responses, unnest(json_extract(body, '$.albums[*]')) AS t(al)
+WHERE json_type(al) <> 'NULL'
+"""
+
+TRACK_FLATTEN_SQL = """
+SELECT CASE WHEN json_type(tr, '$.artists') = 'ARRAY' THEN array_to_string(json_extract_string(tr, '$.artists[*].name'), ', ') END AS artists,
+       json_extract_string(al, '$.id') AS album_id,
+       json_extract_string(al, '$.name') AS album_name,
+       json_extract_string(tr, '$.id') AS track_id,
+       json_extract_string(tr, '$.name') AS name,
+       CAST(json_extract(tr, '$.track_number') AS INTEGER) AS track_number,
+       json_extract_string(tr, '$.type') AS type,
+       CASE WHEN json_type(tr, '$.available_markets') = 'ARRAY' THEN array_to_string(json_extract_string(tr, '$.available_markets[*]'), ',') END AS available_markets,
+       CAST(json_extract(tr, '$.disc_number') AS INTEGER) AS disc_number,
+       CAST(json_extract(tr, '$.duration_ms') AS INTEGER) AS duration_ms,
+       CASE json_extract_string(tr, '$.explicit') WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' END AS explicit,
+       json_extract_string(tr, '$.external_urls.spotify') AS external_urls,
+       json_extract_string(tr, '$.href') AS href,
+       json_extract_string(tr, '$.restrictions.reason') AS restrictions,
+       json_extract_string(tr, '$.preview_url') AS preview_url,
+       json_extract_string(tr, '$.uri') AS uri,
+       CASE json_extract_string(tr, '$.is_local') WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' END AS is_local,
+       run_date AS execution_date
+FROM (SELECT run_date, al FROM album_batch_responses, unnest(json_extract(body, '$.albums[*]')) AS t(al)
+      WHERE json_type(al) <> 'NULL'),
+     unnest(json_extract(al, '$.tracks.items[*]')) AS u(tr)
+"""
