@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from musiclake.functions.scalars import html_text, iso_date
+from musiclake.functions.scalars import HTML_ENTITIES, html_text, iso_date
 
 _TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
@@ -441,3 +441,37 @@ FROM (SELECT run_date, al FROM album_batch_responses, unnest(json_extract(body,
       WHERE json_type(al) <> 'NULL'),
      unnest(json_extract(al, '$.tracks.items[*]')) AS u(tr)
 """
+
+
+def _html_text_sql(c: str) -> str:
+    """SQL form of `html_text`: tags removed, the same entities decoded, edges trimmed."""
+    text = f"regexp_replace({c}, '<[^>]*>', '', 'g')"
+    for entity, char in HTML_ENTITIES:
+        text = f"replace({text}, '{entity}', '{char.replace(chr(39), chr(39) * 2)}')"
+    return f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+
+
+_CELL_SQL = "'(?is)<t[hd]\\b[^>]*>(.*?)</t[hd]>'"
+_HEADER_SQL = f"list_transform(regexp_extract_all(rows[1], {_CELL_SQL}, 1), lambda h: {_html_text_sql('h')})"
+
+RANKING_EXTRACT_SQL = f"""
+WITH pages AS (
+  SELECT page_id, run_date,
+         regexp_extract_all(regexp_extract(html, '(?is)<table\\b[^>]*>(.*?)</table>', 1),
+                            '(?is)<tr\\b[^>]*>(.*?)</tr>', 1) AS rows
+  FROM ranking_pages
+), located AS (
+  SELECT page_id, run_date, rows,
+         list_position({_HEADER_SQL}, 'Pos') AS pos_at,
+         list_position({_HEADER_SQL}, 'Artist') AS artist_at
+  FROM pages
+), body AS (
+  SELECT page_id, run_date, pos_at, artist_at, regexp_extract_all(rows[g.i], {_CELL_SQL}, 1) AS cells
+  FROM located, range(2, CAST(len(rows) + 1 AS BIGINT)) AS g(i)
+)
+SELECT page_id,
+       CASE WHEN coalesce(pos_at, 0) > 0 THEN {_html_text_sql('cells[pos_at]')} END AS pos,
+       CASE WHEN coalesce(artist_at, 0) > 0 THEN {_html_text_sql('cells[artist_at]')} END AS artist,
+       run_date AS execution_date
+FROM body
+"""

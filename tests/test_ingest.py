@@ -196,6 +196,7 @@ def test_id_batches_partition_ids(spark, size, buckets):
 @pytest.mark.parametrize("name,sql", [("feature_align", ingest.FEATURE_ALIGN_SQL),
                                       ("artist_album_ids", ingest.ARTIST_ALBUM_IDS_SQL),
                                       ("album_flatten", ingest.ALBUM_FLATTEN_SQL),
-                                      ("track_flatten", ingest.TRACK_FLATTEN_SQL)])
+                                      ("track_flatten", ingest.TRACK_FLATTEN_SQL),
+                                      ("ranking_extract", ingest.RANKING_EXTRACT_SQL)])
 def test_flatteners_match_sql(spark, folder, name, sql):
     assert_same(getattr(jobs, name)(spark, folder), sql, duck(folder))
