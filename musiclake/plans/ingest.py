@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from musiclake.functions.scalars import HTML_ENTITIES, html_text, iso_date
+from musiclake.plans.layers_sql import iso_date_sql
 
 _TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
@@ -475,3 +476,47 @@ SELECT page_id,
        run_date AS execution_date
 FROM body
 """
+
+# New chart names: the extraction with each row's position, then the first-seen rule.
+_NEW_NAMES_CTE = f"""
+WITH chart_pages AS (
+  SELECT page_id, run_date,
+         regexp_extract_all(regexp_extract(html, '(?is)<table\\b[^>]*>(.*?)</table>', 1),
+                            '(?is)<tr\\b[^>]*>(.*?)</tr>', 1) AS rows
+  FROM ranking_pages
+), located AS (
+  SELECT page_id, run_date, rows,
+         list_position({_HEADER_SQL}, 'Pos') AS pos_at,
+         list_position({_HEADER_SQL}, 'Artist') AS artist_at
+  FROM chart_pages
+), body AS (
+  SELECT page_id, run_date, pos_at, artist_at, g.i AS row_at, regexp_extract_all(rows[g.i], {_CELL_SQL}, 1) AS cells
+  FROM located, range(2, CAST(len(rows) + 1 AS BIGINT)) AS g(i)
+), extracted AS (
+  SELECT page_id,
+         CASE WHEN coalesce(pos_at, 0) > 0 THEN {_html_text_sql('cells[pos_at]')} END AS pos,
+         CASE WHEN coalesce(artist_at, 0) > 0 THEN {_html_text_sql('cells[artist_at]')} END AS artist,
+         run_date AS execution_date, row_at
+  FROM body
+), history AS (
+  SELECT artist, {iso_date_sql('execution_date')} AS d FROM extracted
+  UNION ALL
+  SELECT artist_name, {iso_date_sql('execution_date')} FROM landing_artist
+), first_seen AS (
+  SELECT artist, min(d) AS first_d FROM history WHERE artist IS NOT NULL AND d IS NOT NULL GROUP BY artist
+), fresh AS (
+  SELECT e.*, row_number() OVER (PARTITION BY e.execution_date
+                                 ORDER BY e.page_id, TRY_CAST(e.pos AS INTEGER) NULLS LAST, e.row_at) AS n
+  FROM extracted e LEFT JOIN first_seen f ON f.artist = e.artist
+  WHERE {iso_date_sql('e.execution_date')} IS NOT NULL
+    AND (f.first_d IS NULL OR f.first_d >= {iso_date_sql('e.execution_date')})
+)
+"""
+
+RANKING_STREAM_NEW_ARTISTS_SQL = _NEW_NAMES_CTE + "SELECT page_id, pos, artist, execution_date FROM fresh WHERE n <= 3000\n"
+
+CRAWL_NEW_ARTIST_NAMES_SQL = (
+    _NEW_NAMES_CTE
+    + "SELECT page_id, pos, artist, execution_date FROM fresh\n"
+    + "WHERE n <= 3000 AND execution_date = (SELECT max(run_date) FROM ranking_pages)\n"
+)

@@ -200,3 +200,17 @@ def test_id_batches_partition_ids(spark, size, buckets):
                                       ("ranking_extract", ingest.RANKING_EXTRACT_SQL)])
 def test_flatteners_match_sql(spark, folder, name, sql):
     assert_same(getattr(jobs, name)(spark, folder), sql, duck(folder))
+
+
+@pytest.mark.parametrize("name,sql", [("crawl_new_artist_names", ingest.CRAWL_NEW_ARTIST_NAMES_SQL),
+                                      ("ranking_stream_new_artists", ingest.RANKING_STREAM_NEW_ARTISTS_SQL)])
+def test_new_names_match_sql(spark, folder, name, sql):
+    import tempfile
+
+    from musiclake import storage
+
+    spark.conf.set(storage.LAKE_DIR_SETTING, tempfile.mkdtemp(prefix="musiclake-lake-", dir="/tmp"))
+    try:
+        assert_same(getattr(jobs, name)(spark, folder), sql, duck(folder))
+    finally:
+        spark.conf.unset(storage.LAKE_DIR_SETTING)
