@@ -520,3 +520,31 @@ CRAWL_NEW_ARTIST_NAMES_SQL = (
     + "SELECT page_id, pos, artist, execution_date FROM fresh\n"
     + "WHERE n <= 3000 AND execution_date = (SELECT max(run_date) FROM ranking_pages)\n"
 )
+
+CRAWL_ARTISTS_SQL = """
+SELECT json_extract_string(a, '$.id') AS artist_id, json_extract_string(a, '$.name') AS artist_name,
+       CASE WHEN json_type(a, '$.genres') = 'ARRAY' THEN array_to_string(json_extract_string(a, '$.genres[*]'), ', ')
+            ELSE '' END AS genres,
+       json_extract_string(a, '$.followers.total') AS followers, json_extract_string(a, '$.popularity') AS popularity,
+       json_extract_string(a, '$.images[0].url') AS artist_image, json_extract_string(a, '$.type') AS artist_type,
+       CAST(json_extract(a, '$.external_urls') AS VARCHAR) AS external_url, json_extract_string(a, '$.href') AS href,
+       json_extract_string(a, '$.uri') AS artist_uri, run_date AS execution_date
+FROM (SELECT run_date, json_extract(body, '$.artists.items[0]') AS a FROM artist_search_responses
+      WHERE body IS NOT NULL AND coalesce(json_array_length(body, '$.artists.items'), 0) > 0
+        AND run_date = (SELECT max(run_date) FROM artist_search_responses))
+"""
+
+CRAWL_ALBUMS_TRACKS_SQL = (
+    "SELECT 'album' AS \"table\", count(*) AS rows FROM ("
+    + ALBUM_FLATTEN_SQL
+    + ") WHERE execution_date = (SELECT max(run_date) FROM album_batch_responses)\nUNION ALL\n"
+    + "SELECT 'track', count(*) FROM ("
+    + TRACK_FLATTEN_SQL
+    + ") WHERE execution_date = (SELECT max(run_date) FROM album_batch_responses)"
+)
+
+CRAWL_TRACK_FEATURES_SQL = (
+    "SELECT 'track_feature' AS \"table\", count(*) AS rows FROM ("
+    + FEATURE_ALIGN_SQL
+    + ") WHERE execution_date = (SELECT max(run_date) FROM feature_batch_responses)"
+)

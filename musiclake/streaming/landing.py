@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from musiclake import storage
 from musiclake.plans import bronze
 from musiclake.plans.ingest import new_artist_names
+from musiclake.plans.layers_sql import iso_date_sql
 from musiclake.plans.refresh import BRONZE_OF_LANDING
 
 
@@ -96,3 +97,11 @@ def stream_new_artist_names(
     if not storage.exists(spark, names_path):
         return spark.createDataFrame([], "page_id bigint, pos string, artist string, execution_date string")
     return storage.read(spark, names_path)
+
+
+# What the bronze stream holds after the whole input, stated in SQL (DuckDB dialect).
+LANDING_STREAM_BRONZE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS \"table\", CAST(execution_date AS DATE) AS execution_date, count(*) AS rows "
+    f"FROM {landing} WHERE {iso_date_sql('execution_date')} IS NOT NULL GROUP BY execution_date"
+    for landing, table in BRONZE_OF_LANDING.items()
+)

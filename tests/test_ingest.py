@@ -11,6 +11,7 @@ import pytest
 
 from musiclake import jobs
 from musiclake.plans import ingest
+from musiclake.streaming import landing as landing_stream
 from tests.oracle import assert_same, duck, norm
 
 
@@ -203,7 +204,11 @@ def test_flatteners_match_sql(spark, folder, name, sql):
 
 
 @pytest.mark.parametrize("name,sql", [("crawl_new_artist_names", ingest.CRAWL_NEW_ARTIST_NAMES_SQL),
-                                      ("ranking_stream_new_artists", ingest.RANKING_STREAM_NEW_ARTISTS_SQL)])
+                                      ("ranking_stream_new_artists", ingest.RANKING_STREAM_NEW_ARTISTS_SQL),
+                                      ("crawl_artists", ingest.CRAWL_ARTISTS_SQL),
+                                      ("crawl_albums_tracks", ingest.CRAWL_ALBUMS_TRACKS_SQL),
+                                      ("crawl_track_features", ingest.CRAWL_TRACK_FEATURES_SQL),
+                                      ("landing_stream_bronze", landing_stream.LANDING_STREAM_BRONZE_SQL)])
 def test_new_names_match_sql(spark, folder, name, sql):
     import tempfile
 
