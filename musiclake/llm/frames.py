@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +35,10 @@ def sized(frame: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 def keep_rows(docs: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
     """Rows of docs whose key is in ids (`left_semi`) or isn't (`left_anti`), with docs' own columns."""
     return docs.join(sized(ids.select(F.col(key).alias("_listed"))), docs[key] == F.col("_listed"), how)
+
+
+def summed_vectors(parts: DataFrame) -> dict[str, np.ndarray]:
+    """Sum of the vectors of each key over parts (key, vector), added up on the executors."""
+    cells = parts.select("key", F.posexplode("vector").alias("place", "value"))
+    sums = cells.groupBy("key", "place").agg(F.sum("value").alias("value")).toPandas().sort_values("place")
+    return {key: rows["value"].to_numpy() for key, rows in sums.groupby("key")}

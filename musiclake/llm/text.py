@@ -103,3 +103,14 @@ def shingle_rows(first: np.ndarray, words: np.ndarray, length: int) -> Iterator[
             yield mix(np.sum(words[start:end] * factors[: end - start], keepdims=True, dtype=np.uint64))
         else:
             yield runs[:0]
+
+
+def hash_endings(texts: pa.Array, size: int = 3, separators: np.ndarray = WHITE_SPACE) -> np.ndarray:
+    """Hash of the last `size` bytes of each word, in the order of hash_words; A-Z count as a-z."""
+    offsets, data = flat(texts)
+    _, starts, ends = word_bounds(offsets, data, separators)
+    codes = np.zeros(len(ends), np.uint64)
+    for back in range(1, size + 1):
+        place = np.maximum(starts, ends - back)
+        codes = codes * np.uint64(257) + LOWER[data[place]]
+    return mix(codes)
