@@ -34,8 +34,10 @@ TABLE_WORDS = 1 << 18
 #: Hash that stands for the end of a text.
 END = np.uint64(0x0E2D)
 
-_NOISE = 64
-_STEP_WORDS = 1024
+_NOISE = 32
+_STEP_WORDS = 2048
+#: Bytes of text at a time: what is made of them should fit in the processor's cache.
+_SLICE = 1 << 19
 _FLUSH_WORDS = 8_000_000
 
 
@@ -69,7 +71,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             words, place, times = np.unique(np.concatenate([x for x, _ in held]), return_index=True, return_counts=True)
             return pa.record_batch({"word": words.view(np.int64), "ending": np.concatenate([x for _, x in held])[place], "times": times})
 
-        for batch in slices(batches):
+        for batch in slices(batches, limit=_SLICE):
             begin, words, endings = tokens(batch.column("text"))
             real = np.ones(len(words), bool)
             real[begin[:-1]] = False
@@ -90,13 +92,14 @@ class Network:
     def __init__(self, shares: np.ndarray) -> None:
         chance = np.random.default_rng(3)
         self.shares = shares
-        self.weights = {
+        weights = {
             "before": chance.normal(0, 0.3, (UNITS, DIMENSIONS)),
             "after": chance.normal(0, 0.3, (UNITS, DIMENSIONS)),
             "bias": np.log(shares),
             "places": np.ones((3, DIMENSIONS)) / 3,
         }
-        self.seen = {name: np.full(value.shape, 1e-3) for name, value in self.weights.items()}
+        self.weights = {name: value.astype(np.float32) for name, value in weights.items()}
+        self.seen = {name: np.full(value.shape, 1e-3, np.float32) for name, value in weights.items()}
 
     def contexts(self, units: np.ndarray, begin: np.ndarray) -> tuple:
         """Targets, and for each the places and vectors that its prediction starts from."""
@@ -104,8 +107,9 @@ class Network:
         targets = np.flatnonzero(np.arange(len(units)) > start)
         low, two = np.maximum(targets - REACH, start[targets]), np.maximum(targets - 2, start[targets])
         rows = self.weights["before"][units]
-        sums = np.concatenate([np.zeros((1, DIMENSIONS)), np.cumsum(rows, axis=0)])
-        mean = (sums[targets] - sums[low]) / (targets - low)[:, None]
+        sums = np.zeros((len(rows) + 1, DIMENSIONS), np.float32)
+        np.cumsum(rows, axis=0, out=sums[1:])
+        mean = (sums[targets] - sums[low]) / (targets - low).astype(np.float32)[:, None]
         return targets, low, two, (rows[targets - 1], rows[two], mean)
 
     def step(self, units: np.ndarray, begin: np.ndarray, chance: np.random.Generator, rate: float = 0.1) -> None:
@@ -114,37 +118,46 @@ class Network:
         targets, low, two, parts = self.contexts(units, begin)
         hidden = sum(part * weight for part, weight in zip(parts, places, strict=True))
         wanted, noise = units[targets], chance.choice(UNITS, _NOISE, p=self.shares)
-        chance_of = np.log(_NOISE * self.shares)
-        sure = lambda logits: 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+        chance_of = np.log(_NOISE * self.shares).astype(np.float32)
+        sure = lambda logits: 1 / (1 + np.exp(np.minimum(-logits, 80)))
         real = sure((hidden * after[wanted]).sum(axis=1) + bias[wanted] - chance_of[wanted]) - 1
         fake = sure(hidden @ after[noise].T + bias[noise] - chance_of[noise])
         pull = real[:, None] * after[wanted] + fake @ after[noise]
-        gather = lambda place, rows, size: np.stack([np.bincount(place, column, minlength=size) for column in rows.T], axis=1)
-        slopes = {
-            "after": gather(wanted, real[:, None] * hidden, UNITS) + gather(noise, fake.T @ hidden, UNITS),
-            "bias": np.bincount(wanted, real, minlength=UNITS) + np.bincount(noise, fake.sum(axis=0), minlength=UNITS),
-            "places": np.stack([(pull * part).sum(axis=0) for part in parts]),
-        }
-        shared = pull * places[2] / (targets - low)[:, None]
-        spread = np.cumsum(gather(low, shared, len(units) + 1) - gather(targets, shared, len(units) + 1), axis=0)[:-1]
-        spread += gather(targets - 1, pull * places[0], len(units)) + gather(two, pull * places[1], len(units))
-        slopes["before"] = gather(units, spread, UNITS)
+
+        def add(rows: np.ndarray, place: np.ndarray, values: np.ndarray, reach: int) -> None:
+            """Add values at places, which repeat only where the beginning of a text cuts the reach."""
+            cut = targets - place < reach
+            rows[place[~cut]] += values[~cut]
+            np.add.at(rows, place[cut], values[cut])
+
+        shared = pull * places[2] / (targets - low).astype(np.float32)[:, None]
+        spread = np.zeros((len(units) + 1, DIMENSIONS), np.float32)
+        add(spread, low, shared, REACH)
+        spread[targets] -= shared
+        spread = np.cumsum(spread, axis=0)
+        spread[targets - 1] += pull * places[0]
+        add(spread, two, pull * places[1], 2)
+        kinds = np.zeros((len(units), UNITS), np.float32)
+        kinds[np.arange(len(units)), units] = 1
+        slopes = {"before": kinds.T @ spread[:-1], "after": kinds[targets].T @ (real[:, None] * hidden), "bias": np.bincount(wanted, real, minlength=UNITS)}
+        np.add.at(slopes["after"], noise, fake.T @ hidden)
+        np.add.at(slopes["bias"], noise, fake.sum(axis=0))
+        slopes["places"] = np.stack([(pull * part).sum(axis=0) for part in parts])
         for name, slope in slopes.items():
             slope = slope / len(targets)
             self.seen[name] += slope**2
-            self.weights[name] -= rate * slope / np.sqrt(self.seen[name])
+            self.weights[name] -= (rate * slope / np.sqrt(self.seen[name])).astype(np.float32)
 
-    def log_shares(self, units: np.ndarray, begin: np.ndarray, block: int = 2048) -> np.ndarray:
+    def log_shares(self, units: np.ndarray, begin: np.ndarray, block: int = 512) -> np.ndarray:
         """Normalised log10 probability of every unit but the first of each text."""
         targets, _, _, parts = self.contexts(units, begin)
-        hidden = sum(part * weight for part, weight in zip(parts, self.weights["places"], strict=True)).astype(np.float32)
-        after, bias = self.weights["after"].T.astype(np.float32), self.weights["bias"].astype(np.float32)
+        hidden = sum(part * weight for part, weight in zip(parts, self.weights["places"], strict=True))
+        after, bias, ones = self.weights["after"].T, self.weights["bias"], np.ones(UNITS, np.float32)
         found = np.empty(len(targets))
         for start in range(0, len(targets), block):
             logits = hidden[start : start + block] @ after + bias
-            own = logits[np.arange(len(logits)), units[targets[start : start + block]]].astype(np.float64)
-            np.exp(logits, out=logits)
-            found[start : start + block] = own - np.log(logits.sum(axis=1, dtype=np.float64))
+            own = logits[np.arange(len(logits)), units[targets[start : start + block]]]
+            found[start : start + block] = own - np.log(np.exp(logits, out=logits) @ ones)
         return found / np.log(10)
 
 
@@ -153,7 +166,7 @@ def train(docs: DataFrame, singles: np.ndarray, unit_of: np.ndarray, shares: np.
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, chance, seen = Network(shares), np.random.default_rng(5), 0
-        for batch in slices(batches):
+        for batch in slices(batches, limit=_SLICE):
             begin, words, endings = tokens(batch.column("text"))
             place, single = lookup(singles, words)
             units = np.where(single, unit_of[place], SINGLE_WORDS + endings)
@@ -166,12 +179,12 @@ def train(docs: DataFrame, singles: np.ndarray, unit_of: np.ndarray, shares: np.
             seen += len(units)
         if seen:
             rows = {name: value.ravel() * seen for name, value in network.weights.items()} | {"seen": np.array([float(seen)])}
-            yield pa.record_batch([pa.array(list(rows)), pa.array([row.tolist() for row in rows.values()], pa.list_(pa.float64()))], ["key", "vector"])
+            yield pa.record_batch([pa.array(list(rows)), pa.array([row.astype(np.float64).tolist() for row in rows.values()], pa.list_(pa.float64()))], ["key", "vector"])
 
     sums = summed_vectors(docs.select("text").mapInArrow(learn, "key string, vector array<double>"))
     network = Network(shares)
     if "seen" in sums:
-        network.weights = {name: (sums[name] / sums["seen"]).reshape(value.shape) for name, value in network.weights.items()}
+        network.weights = {name: (sums[name] / sums["seen"]).reshape(value.shape).astype(np.float32) for name, value in network.weights.items()}
     return network
 
 
@@ -208,7 +221,7 @@ def likelihoods(docs: DataFrame, known: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, times, singles, order, network = table.value
         times = times if len(times) else np.zeros(1, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=_SLICE):
             begin, words, endings = tokens(batch.column("text"))
             place, single = lookup(singles, words)
             units = np.where(single, (order if len(order) else np.zeros(1, np.int64))[place], SINGLE_WORDS + endings)
