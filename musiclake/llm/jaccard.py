@@ -3,7 +3,9 @@
 Two texts can only be similar enough if their shortest common run of ordered
 shingles starts early: sorted by one global order, a text of n shingles meets
 every partner within its first n - ceil(t * n) + 1. Texts that share such an
-early shingle go to the tile of the smallest document among them. A tile
+early shingle go to the tile of the smallest document among them. Half as many
+shingles more make sure that partners share not one early shingle but a third,
+which spares texts that only quote the same passage. A tile
 compares texts of compatible size by hashed bitmaps first: each bit that one
 bitmap has and the other lacks is a shingle not shared, so bit counts bound
 the overlap from above. Only pairs that pass are intersected exactly.
@@ -69,7 +71,8 @@ def signatures(docs: DataFrame, length: int, percent: int) -> DataFrame:
             for row, start, end in zip(rows, ends - sizes, ends, strict=True):
                 size, hidden = len(row), late[start:end]
                 ordered = np.concatenate([row[~hidden], row[hidden]]) if hidden.any() else row
-                early.append(ordered[: size + (-percent * size // 100) + 1 if size else 0])
+                lacking = size * (100 - percent) // 100
+                early.append(ordered[: lacking + lacking // 2 + 1])
             offsets = np.concatenate([[0], np.cumsum([len(row) for row in early])]).astype(np.int32)
             names = [np.array([row.sum(dtype=np.uint64) for row in part], np.uint64).view(np.int64) for part in (rows, map(mix, rows))]
             yield pa.record_batch({
@@ -125,16 +128,26 @@ def _tiles(early: DataFrame, percent: int) -> DataFrame:
     """(tile, id): texts to compare with each other; every linked pair shares a tile."""
     postings = early.select("id", "n", F.explode("early").alias("shingle"))
     leaders = postings.groupBy("shingle").agg(F.min("id").alias("leader"), F.count("*").alias("texts")).filter("texts > 1")
-    members = saved(postings.join(leaders, "shingle").select("leader", "id", "n").distinct())
+    # Sizes of linked texts differ by one band at most; the small surplus keeps rounding from making it two.
+    band = F.floor(F.log("n") / (1e-9 - F.log(F.lit(percent / 100)))).cast("int")
+    met = saved(postings.join(leaders, "shingle").groupBy("leader", "id", "n", band.alias("size")).agg(F.count("*").alias("shared")))
+    # The smallest partner has percent / 100 of n shingles, and its own early ones decide how many are surely shared.
+    smallest = F.ceil(F.col("n") * percent / 100)
+    surely = F.floor(F.floor(smallest * (100 - percent) / 100) / 2) + 1
+    linked = met.groupBy("id", "n").agg(F.sum("shared").alias("shared")).filter(F.col("shared") >= surely).select("id")
+    members = saved(met.join(linked, "id").select("leader", "id", "size"))
+    sizes = members.groupBy("leader", "size").count()
+    near = sizes.select("leader", F.explode(F.array(*[F.col("size") + step for step in (-1, 0, 1)])).alias("size"), "count")
+    near = near.groupBy("leader", "size").agg(F.sum("count").alias("texts")).filter("texts > 1").select("leader", "size")
+    members = saved(members.join(near, ["leader", "size"]))
     crowds = members.groupBy("leader").count().select("leader", F.ceil(F.col("count") / TILE_ROWS).cast("int").alias("parts"))
     members = members.join(crowds, "leader")
-    band = F.floor(F.log("n") / -F.log(F.lit(percent / 100))).cast("int")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     small = members.filter("parts = 1").select(F.struct("leader", F.lit(0).alias("band"), F.lit(0).alias("low"), F.lit(0).alias("high")).alias("tile"), "id")
     # A large group is cut by size, each band meeting the next, and each band into parts that meet in pairs.
     large = (
         members.filter("parts > 1")
-        .select("leader", "id", "parts", part.alias("own"), F.explode(F.array(band, band - 1)).alias("band"))
+        .select("leader", "id", "parts", part.alias("own"), F.explode(F.array(F.col("size"), F.col("size") - 1)).alias("band"))
         .select("leader", "id", "own", "band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
         .select(F.struct("leader", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("tile"), "id")
     )
