@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musiclake.llm.frames import keep_rows, read_table, saved, sized
@@ -130,12 +130,15 @@ def _tiles(early: DataFrame, percent: int) -> DataFrame:
     leaders = postings.groupBy("shingle").agg(F.min("id").alias("leader"), F.count("*").alias("texts")).filter("texts > 1")
     # Sizes of linked texts differ by one band at most; the small surplus keeps rounding from making it two.
     band = F.floor(F.log("n") / (1e-9 - F.log(F.lit(percent / 100)))).cast("int")
-    met = saved(postings.join(leaders, "shingle").groupBy("leader", "id", "n", band.alias("size")).agg(F.count("*").alias("shared")))
+    members = saved(postings.join(leaders, "shingle").groupBy("leader", "id", "n", band.alias("size")).agg(F.count("*").alias("shared")))
     # The smallest partner has percent / 100 of n shingles, and its own early ones decide how many are surely shared.
     smallest = F.ceil(F.col("n") * percent / 100)
     surely = F.floor(F.floor(smallest * (100 - percent) / 100) / 2) + 1
-    linked = met.groupBy("id", "n").agg(F.sum("shared").alias("shared")).filter(F.col("shared") >= surely).select("id")
-    members = saved(met.join(linked, "id").select("leader", "id", "size"))
+    linked = members.groupBy("id", "n").agg(F.sum("shared").alias("all")).filter(F.col("all") >= surely).select("id", "n")
+    # A text may leave the tiles where it shares least, up to half of what partners surely share: they still meet in another.
+    lightest = Window.partitionBy("id", "n").orderBy("shared", "leader").rowsBetween(Window.unboundedPreceding, 0)
+    members = members.join(linked, ["id", "n"]).withColumn("all", F.sum("shared").over(lightest)).filter(2 * F.col("all") >= surely)
+    members = saved(members.select("leader", "id", "size"))
     sizes = members.groupBy("leader", "size").count()
     near = sizes.select("leader", F.explode(F.array(*[F.col("size") + step for step in (-1, 0, 1)])).alias("size"), "count")
     near = near.groupBy("leader", "size").agg(F.sum("count").alias("texts")).filter("texts > 1").select("leader", "size")
