@@ -120,9 +120,10 @@ def toxicity_scores(docs: DataFrame, known: DataFrame) -> DataFrame:
     known = known.dropna()
     classes = [known.filter(F.col("toxic") == label) for label in (0, 1)]
     samples = [part.orderBy(F.xxhash64("text"), "text").limit(FIT_ROWS).toPandas()["text"].tolist() for part in classes]
-    values, constant = np.zeros(BUCKETS), -np.inf
-    if all(samples):
-        values, constant = train(sum(samples, []), np.repeat([0, 1], [len(part) for part in samples]))
+    docs = docs.select(F.col("id").cast("long").alias("id"), "text")
+    if not all(samples):
+        return docs.select("id", F.lit(0.0).alias("score"))
+    values, constant = train(sum(samples, []), np.repeat([0, 1], [len(part) for part in samples]))
     model = docs.sparkSession.sparkContext.broadcast(values.astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +132,7 @@ def toxicity_scores(docs: DataFrame, known: DataFrame) -> DataFrame:
             logits = _logits(model.value, constant, owner, passage, buckets)
             yield pa.record_batch({"id": batch.column("id"), "score": 1 / (1 + np.exp(-np.clip(logits[_worst(owner, logits)], -700, 700)))})
 
-    return docs.select(F.col("id").cast("long").alias("id"), "text").mapInArrow(score, "id long, score double")
+    return docs.mapInArrow(score, "id long, score double")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
