@@ -1,21 +1,25 @@
 """Column expressions used by the layer builds.
 
-Every function here returns a JVM-side Spark expression, so it stays inside
-whole-stage code generation and is safe with ANSI mode on: malformed input
+Every function here but `cell_text` returns a JVM-side Spark expression, so it
+stays inside whole-stage code generation and is safe with ANSI mode on: malformed input
 gives null instead of raising.
 """
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A decimal number, optionally signed, with an optional exponent.
 _NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _EDGE_SPACE = r"^\s+|\s+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_YMD = r"^([0-9]{4})(-([0-9]{2})(-([0-9]{2}))?)?$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_YMD = r"^([0-9]{4})(-([0-9]{2})(-([0-9]{2}))?)?\z"
 
 # Smallest and largest doubles that still truncate into a 32-bit integer.
 _INT_LOW = -2147483649.0
@@ -117,3 +121,14 @@ def html_text(c: Column | str) -> Column:
     for entity, char in HTML_ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))
     return F.regexp_replace(text, _EDGE_SPACE, "")
+
+
+@F.pandas_udf(StringType())
+def _decoded(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: html.unescape(text).replace("\xa0", " "), na_action="ignore")
+
+
+def cell_text(c: Column | str) -> Column:
+    """Visible text of an HTML table cell, with every named or numbered entity decoded once."""
+    text = F.regexp_replace(_col(c), r"<[^>]*>", "")
+    return F.regexp_replace(_decoded(text), _EDGE_SPACE, "")

@@ -38,7 +38,8 @@ def with_global_rank(
     `order` must be a total order (end it with a unique key). Rows are range
     partitioned and sorted inside each partition; a row's rank is its position
     in its partition plus the row count of all earlier partitions. The counts
-    table has one row per partition, so broadcasting it is bounded.
+    table has one row per partition, so broadcasting it is bounded. The sorted
+    rows are written to the checkpoint folder.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -48,10 +49,10 @@ def with_global_rank(
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
     )
-    # Counting a struct of every column keeps this branch's plan identical to the row
-    # branch below the range exchange, so Spark reuses that exchange instead of
-    # computing the input twice.
-    counts = ranged.groupBy("_part").agg(F.count(F.struct(*df.columns)).alias("_n"))
+    # Saved once: rows and counts must come from the same partitioning, which a
+    # second evaluation with other columns would not repeat.
+    ranged = ranged.checkpoint(eager=True)
+    counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
         F.coalesce(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from musiclake.functions.scalars import HTML_ENTITIES, html_text, iso_date
+from musiclake.functions.scalars import HTML_ENTITIES, cell_text, html_text, iso_date
 from musiclake.plans.layers_sql import iso_date_sql
 
 _TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
@@ -24,7 +24,7 @@ RANKING_COLUMNS = ("page_id", "pos", "artist", "execution_date")
 
 
 def _cell(cells: Column, index: Column) -> Column:
-    return F.when(index > 0, html_text(F.try_element_at(cells, index.cast("int"))))
+    return F.when(index > 0, cell_text(F.try_element_at(cells, index.cast("int"))))
 
 
 def ranking_extract(pages: DataFrame) -> DataFrame:

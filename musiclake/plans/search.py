@@ -96,8 +96,8 @@ def dedup_titles(artist_tracks: DataFrame) -> DataFrame:
 
 
 def like_prefix(c: Column, text: str) -> Column:
-    """Case-insensitive prefix match; % and _ in `text` act as wildcards, quotes are literal."""
-    return c.ilike(text + "%")
+    """Case-insensitive prefix match; % and _ in `text` act as wildcards, quotes and backslashes are literal."""
+    return c.ilike(text.replace("\\", "\\\\") + "%")
 
 
 def search_prefix(artist_tracks: DataFrame, title: str | None = None, artist: str | None = None) -> DataFrame:

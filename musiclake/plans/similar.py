@@ -49,7 +49,7 @@ class Seed:
     def score(self) -> Column:
         tokens = F.array(*[F.lit(t) for t in self.tokens]).cast("array<string>")
         scaled = F.array(*[F.lit(x) for x in self.scaled])
-        return F.round(cosine(tokens, scaled, F.lit(self.norm2), F.col("tokens"), F.col("scaled")), 6)
+        return cosine(tokens, scaled, F.lit(self.norm2), F.col("tokens"), F.col("scaled"))
 
 
 def find_seed(features: DataFrame, track_id: str) -> Seed | None:
@@ -121,7 +121,7 @@ def similar_tracks(features: DataFrame, artist_tracks: DataFrame, track_id: str,
     if not seed.genres:
         return _empty(features, RESULT_COLUMNS)
     candidates = _shared_genre_rows(features, seed).where(F.col("track_id") != F.lit(track_id))
-    return _ranked_result(candidates.withColumn("score", seed.score()), k, dedup=True)
+    return _ranked_result(candidates.withColumn("score", F.round(seed.score(), 6)), k, dedup=True)
 
 
 def similar_tracks_with_seed(features: DataFrame, track_id: str, n: int = 5) -> DataFrame:
@@ -138,7 +138,7 @@ def similar_tracks_with_seed(features: DataFrame, track_id: str, n: int = 5) ->
             "rank", "track_id", "artist_name", "followers", "name", "link_image", "url", "preview",
             F.lit(None).cast("double").alias("score"),
         )
-    scored = _shared_genre_rows(features, seed).withColumn("score", seed.score())
+    scored = _shared_genre_rows(features, seed).withColumn("score", F.round(seed.score(), 6))
     return _ranked_result(scored, n, dedup=False)
 
 
@@ -212,7 +212,7 @@ _SEED_CTE = (
 COSINE_SCORES_SQL = layered(
     _SEED_CTE
     + f"""
-SELECT track_id, genres, CASE WHEN s_norm2 = 0 OR n2 = 0 THEN NULL ELSE round(dot / (sqrt(s_norm2) * sqrt(n2)), 6) END AS score
+SELECT track_id, genres, CASE WHEN s_norm2 = 0 OR n2 = 0 THEN NULL ELSE dot / (sqrt(s_norm2) * sqrt(n2)) END AS score
 FROM (SELECT f.track_id, f.genres, s.s_norm2, {_cosine_sql('s.s_tokens', 's.s_scaled', 'f.tokens', 'f.scaled')} AS dot,
              {_cosine_sql('f.tokens', 'f.scaled', 'f.tokens', 'f.scaled')} AS n2
       FROM feature_table f, seed s)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from musiclake.functions import scalars
+from musiclake.operators.ranking import with_global_rank
 from musiclake.plans.features import genre_token_array
+from musiclake.plans.search import like_prefix
 
 
 def _one(spark, values, fn, kind="string"):
@@ -29,7 +32,7 @@ def test_release_dates(spark):
         "01/05/2020": dt.date(2020, 1, 5), "1/5/2020": dt.date(2020, 1, 5), "2020-01-05": dt.date(2020, 1, 5),
         "2020-03": dt.date(2020, 3, 1), "2020": dt.date(2020, 1, 1), "0000": None, "13/45/2020": None,
         "Unknow": None, "5/1/20": None, "2020/05/01": None, "2024-02-30": None, "2024-2-3": None,
-        "0/1/2020": None, "2/29/2024": dt.date(2024, 2, 29), " 2020": None, None: None,
+        "0/1/2020": None, "2/29/2024": dt.date(2024, 2, 29), " 2020": None, "2024\n": None, None: None,
     }
     assert _one(spark, list(cases), scalars.parse_release_date) == list(cases.values())
 
@@ -66,3 +69,19 @@ def test_genre_tokens(spark, genre, tokens):
 def test_html_text(spark):
     cells = ["<a href='x'>Tom &amp; Jerry</a>", "  9 ", "&amp;lt;b&amp;gt;", None]
     assert _one(spark, cells, scalars.html_text) == ["Tom & Jerry", "9", "&lt;b&gt;", None]
+
+
+def test_cells_decode_every_entity(spark):
+    cells = {"<b>Caf&eacute; &#233;</b>": "Café é", "It&#8217;s": "It\u2019s", "&amp;lt;": "&lt;", " a&nbsp;b ": "a b", None: None}
+    assert _one(spark, list(cells), scalars.cell_text) == list(cells.values())
+
+
+def test_global_ranks_are_unique_when_columns_are_pruned(spark):
+    rows = spark.range(1_000_000).select("id", F.pmod(F.hash("id"), F.lit(50)).alias("key"), F.hash("id").cast("string").alias("extra"))
+    ranked = with_global_rank(rows, [F.col("key"), F.col("id")]).select("rank")
+    assert ranked.agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first() == (1, 1_000_000, 1_000_000)
+
+
+def test_prefixes_take_backslashes_literally(spark):
+    rows = spark.createDataFrame([("a\\b c",), ("ab",)], "name string")
+    assert rows.where(like_prefix(F.col("name"), "A\\b")).count() == 1
