@@ -89,10 +89,10 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     return edges.select("word", paths.alias("path"))
 
 
-def whole_words(paths: pd.DataFrame) -> dict[str, np.ndarray]:
-    """Ids of the words whose pieces leave no gap."""
+def whole_words(paths: pd.DataFrame) -> dict[str, bytes]:
+    """Ids of the words whose pieces leave no gap, as 4-byte integers."""
     rows = zip(paths["word"], paths["starts"], paths["ends"], paths["ids"], strict=True)
-    return {word: np.asarray(ids, np.int32) for word, starts, ends, ids in rows if np.sum(ends) - np.sum(starts) == len(word)}
+    return {word: np.asarray(ids, np.int32).tobytes() for word, starts, ends, ids in rows if np.sum(ends) - np.sum(starts) == len(word)}
 
 
 def encode(docs: DataFrame, model: bytes, table_words: int = TABLE_WORDS) -> DataFrame:
@@ -109,7 +109,7 @@ def encode(docs: DataFrame, model: bytes, table_words: int = TABLE_WORDS) -> Dat
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known, rare = load(model), table.value, {}
 
-        def ids_of(word: str) -> np.ndarray:
+        def ids_of(word: str) -> bytes:
             found = known.get(word)
             if found is None:
                 found = rare.get(word)
@@ -117,16 +117,16 @@ def encode(docs: DataFrame, model: bytes, table_words: int = TABLE_WORDS) -> Dat
                 if len(rare) >= TABLE_WORDS:
                     rare.clear()
                 # The encoder puts a space before each text, which the word already has.
-                found = rare[word] = np.asarray(encoder.encode(word[1:]), np.int32)
+                found = rare[word] = np.asarray(encoder.encode(word[1:]), np.int32).tobytes()
             return found
 
         words = re.compile(WORD)
         for batch in slices(batches):
             texts = [words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in batch.column("text").to_pylist()]
             parts = list(map(ids_of, chain.from_iterable(texts)))
-            sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))])
+            sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) // 4)])
             offsets = sizes[np.concatenate([[0], np.cumsum([len(text) for text in texts])])]
-            ids = np.concatenate(parts) if parts else np.zeros(0, np.int32)
+            ids = np.frombuffer(b"".join(parts), np.int32)
             yield pa.record_batch({"id": batch.column("id"), "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids)})
 
     return docs.mapInArrow(apply, "id long, ids array<int>")
