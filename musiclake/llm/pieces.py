@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -89,10 +88,13 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     return edges.select("word", paths.alias("path"))
 
 
-def whole_words(paths: pd.DataFrame) -> dict[str, bytes]:
+def whole_words(paths: DataFrame) -> dict[str, bytes]:
     """Ids of the words whose pieces leave no gap, as 4-byte integers."""
-    rows = zip(paths["word"], paths["starts"], paths["ends"], paths["ids"], strict=True)
-    return {word: np.asarray(ids, np.int32).tobytes() for word, starts, ends, ids in rows if np.sum(ends) - np.sum(starts) == len(word)}
+    covered = F.aggregate("path", F.lit(0), lambda total, step: total + step.end - step.start)
+    whole = paths.filter(covered == F.length("word")).select("word", F.col("path.piece_id").alias("ids")).toArrow()
+    ids = whole.column("ids").combine_chunks()
+    data, bounds = ids.values.to_numpy().astype(np.int32).tobytes(), (ids.offsets.to_numpy() * 4).tolist()
+    return {word: data[start:end] for word, start, end in zip(whole.column("word").to_pylist(), bounds[:-1], bounds[1:], strict=True)}
 
 
 def encode(docs: DataFrame, model: bytes, table_words: int = TABLE_WORDS) -> DataFrame:
@@ -103,8 +105,7 @@ def encode(docs: DataFrame, model: bytes, table_words: int = TABLE_WORDS) -> Dat
     spark = docs.sparkSession
     docs = docs.select(F.col("id").cast("long").alias("id"), "text")
     paths = encode_words(frequent_words(docs, table_words), piece_table(spark, model))
-    known = paths.select("word", F.col("path.end").alias("ends"), F.col("path.piece_id").alias("ids"), F.col("path.start").alias("starts"))
-    table = spark.sparkContext.broadcast(whole_words(known.toPandas()))
+    table = spark.sparkContext.broadcast(whole_words(paths))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known, rare = load(model), table.value, {}
