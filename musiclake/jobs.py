@@ -331,9 +331,16 @@ def _model_input_once(lake: MusicLake) -> MusicLake:
     return lake
 
 
-def _features_once(lake: MusicLake) -> DataFrame:
-    """The feature table computed once for a job that runs several actions on it."""
-    return _model_input_once(lake).feature_table.checkpoint(eager=True)
+def _saved_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The saved feature table; `recommender_feature_build` makes it first where there is none."""
+    path = _lakehouse(spark, source_dir).path("gold", "feature_table")
+    return storage.read(spark, path) if storage.complete(spark, path) else recommender_feature_build(spark, source_dir)
+
+
+def _saved_moods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The saved mood table; `mood_table_build` makes it first where there is none."""
+    path = _lakehouse(spark, source_dir).path("gold", "mood_table")
+    return storage.read(spark, path) if storage.complete(spark, path) else mood_table_build(spark, source_dir)
 
 
 def _feature_seed(lake: MusicLake, track_id: str | None, table: DataFrame | None = None) -> tuple[str, str | None]:
@@ -348,7 +355,7 @@ def _feature_seed(lake: MusicLake, track_id: str | None, table: DataFrame | None
 def cosine_scores(spark: SparkSession, source_dir: str, track_id: str | None = None) -> DataFrame:
     """Cosine of every feature row with a seed (default: the top artist's first track with a genre)."""
     lake = MusicLake(spark, source_dir)
-    table = _features_once(lake)
+    table = _saved_features(spark, source_dir)
     seed, _ = _feature_seed(lake, track_id, table)
     return similar.cosine_scores(table, seed)
 
@@ -356,7 +363,7 @@ def cosine_scores(spark: SparkSession, source_dir: str, track_id: str | None = N
 def genre_candidates(spark: SparkSession, source_dir: str, track_id: str | None = None) -> DataFrame:
     """Tracks sharing a whole non-empty genre with the seed."""
     lake = MusicLake(spark, source_dir)
-    table = _features_once(lake)
+    table = _saved_features(spark, source_dir)
     seed, _ = _feature_seed(lake, track_id, table)
     return similar.genre_candidates(table, seed)
 
@@ -366,7 +373,7 @@ def similar_tracks(
 ) -> DataFrame:
     """Up to ten similar tracks for a seed, or its album's tracks when it has no features."""
     lake = MusicLake(spark, source_dir)
-    table = _features_once(lake)
+    table = _saved_features(spark, source_dir)
     seed, seed_album = _feature_seed(lake, track_id, table)
     album = album_id if album_id is not None else seed_album
     if album is None:
@@ -378,7 +385,7 @@ def similar_tracks(
 def similar_tracks_with_seed(spark: SparkSession, source_dir: str, track_id: str | None = None, n: int = 5) -> DataFrame:
     """Top n by cosine with the seed included and no title dedup."""
     lake = MusicLake(spark, source_dir)
-    table = _features_once(lake)
+    table = _saved_features(spark, source_dir)
     seed, _ = _feature_seed(lake, track_id, table)
     return similar.similar_tracks_with_seed(table, seed, n)
 
@@ -387,7 +394,7 @@ def search_contains(
     spark: SparkSession, source_dir: str, title: str | None = DEFAULT_SEARCH_TITLE, artist: str | None = None
 ) -> DataFrame:
     """Five distinct feature rows whose title (else artist) contains the text."""
-    return similar.search_contains(_model_input_once(MusicLake(spark, source_dir)).feature_table, title, artist)
+    return similar.search_contains(_saved_features(spark, source_dir), title, artist)
 
 
 def search_then_similar(spark: SparkSession, source_dir: str, title: str = DEFAULT_SEARCH_TITLE) -> DataFrame:
@@ -396,7 +403,7 @@ def search_then_similar(spark: SparkSession, source_dir: str, title: str = DEFAU
     hit = search.search_prefix(lake.artist_tracks, title, None).where(F.col("rank") == 1).first()
     if hit is None:
         return spark.createDataFrame([], similar_tracks(spark, source_dir).schema)
-    return similar.similar_tracks(_features_once(lake), lake.artist_tracks, hit["track_id"], hit["album_id"])
+    return similar.similar_tracks(_saved_features(spark, source_dir), lake.artist_tracks, hit["track_id"], hit["album_id"])
 
 
 # Moods.
@@ -456,20 +463,20 @@ def mood_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_two_per_artist(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each artist's two most popular mood-table rows."""
-    moods = _mood_table(MusicLake(spark, source_dir))
+    moods = _saved_moods(spark, source_dir)
     return mood.top_two_per_artist(moods).select("artist_name", "song_num", "track_id", "genres", "popularity", "mood")
 
 
 def mood_picks(spark: SparkSession, source_dir: str, mood_name: str = "Happy", genre: str = "pop") -> DataFrame:
     """App mood search: up to ten tracks of a mood whose genre starts with the text."""
-    return mood.mood_picks(_mood_table(MusicLake(spark, source_dir)), mood_name, genre)
+    return mood.mood_picks(_saved_moods(spark, source_dir), mood_name, genre)
 
 
 def mood_picks_fallback(
     spark: SparkSession, source_dir: str, mood_name: str = "Sad", genre: str = "rock", n: int = 5
 ) -> DataFrame:
     """Mood search with tiers: mood and genre, else mood only, else genre only."""
-    return mood.mood_picks_fallback(_mood_table(MusicLake(spark, source_dir)), mood_name, genre, n)
+    return mood.mood_picks_fallback(_saved_moods(spark, source_dir), mood_name, genre, n)
 
 
 # Ingest: chart pages and API responses into landing records.
@@ -489,7 +496,7 @@ def _land(spark: SparkSession, source_dir: str, collection: str, records: DataFr
     path = storage.table_path(storage.lake_root(spark, source_dir), "landing", collection)
     text = records.select(*[F.col(c).cast("string").alias(c) for c in records.columns if c != "execution_date"])
     tagged = text.withColumns({"execution_date": F.lit(run_date), "origin": F.lit("crawl")})
-    storage.replace_partitions(tagged, path, ["execution_date", "origin"])
+    storage.replace_partition(tagged, path, {"execution_date": run_date, "origin": "crawl"})
     landed = storage.read(spark, path, schema=tagged.schema)
     mine = landed.where((F.col("execution_date") == F.lit(run_date)) & (F.col("origin") == "crawl"))
     return mine.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in records.schema.fields])
@@ -585,7 +592,7 @@ def _bronze_day(spark: SparkSession, source_dir: str, table: str, run_date: str
     house = _lakehouse(spark, source_dir)
     landing_name, build = bronze.BRONZE_BUILDERS[table]
     frame = build(landing[landing_name], run_date)
-    storage.replace_partitions(frame, house.path("bronze", table), "execution_date")
+    storage.replace_partition(frame, house.path("bronze", table), {"execution_date": run_date})
     return house.read("bronze", table, frame.schema).where(F.col("execution_date") == F.lit(run_date).cast("date"))
 
 
@@ -639,11 +646,13 @@ def gold_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _lakehouse(spark, source_dir).publish_gold()
 
 
-def warehouse_load(spark: SparkSession, source_dir: str, database: str = "musiclake") -> DataFrame:
-    """Create the warehouse tables if absent and overwrite each from freshly built gold."""
+def warehouse_load(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Create the warehouse tables if absent and overwrite each from freshly built gold.
+
+    The database is the caller's, or one named after the lake.
+    """
     gold_load(spark, source_dir).collect()
-    house = _lakehouse(spark, source_dir)
-    return house.load_warehouse(database, house.path("warehouse", database))
+    return _lakehouse(spark, source_dir).load_warehouse(database)
 
 
 def silver_upsert(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
@@ -670,7 +679,9 @@ def refresh_catch_up(
     """Load every missed bronze day after `last_completed` up to `until` in order, then silver and gold once.
 
     Defaults: `until` is the latest landed run date and `last_completed` three
-    days before it. A recorded progress marker lets a stopped run resume.
+    days before it. Each completed day is recorded, so a stopped run resumes
+    after it. Landed days before the range that bronze lacks are typed too:
+    silver and gold never come from part of the history.
     """
     lake = MusicLake(spark, source_dir)
     landing = _landing(lake)
@@ -678,12 +689,12 @@ def refresh_catch_up(
     last_completed = last_completed or (dt.date.fromisoformat(until) - dt.timedelta(days=3)).isoformat()
     house = _lakehouse(spark, source_dir)
     days = refresh.date_range(last_completed, until)
-    done = house.last_completed()
+    done = house.completed_days()
     for day in days:
-        if done is not None and last_completed < done and day <= done:
-            continue
-        house.load_bronze(landing, day).collect()
-        house.record_progress(day)
+        if day not in done:
+            house.load_bronze(landing, day).collect()
+            house.record_completed(day)
+    house.fill_bronze(landing, last_completed)
     bronze_frames = {
         table: house.bronze_history(table, landing[landing_name])
         for landing_name, table in refresh.BRONZE_OF_LANDING.items()
@@ -743,7 +754,9 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date: str | None = N
     Later runs: land the day's new chart names, artists, albums, tracks and
     features from the fetched responses. Then type the day into bronze from
     the landing store, rebuild silver and gold from all of bronze, and load
-    the warehouse. Returns one row per stage and table with the rows it holds.
+    the warehouse. These layers lie apart, under `daily`, from those that the
+    other jobs build from the landing tables. Returns one row per stage and
+    table with the rows it holds.
     """
     lake = MusicLake(spark, source_dir)
     landing = _landing(lake)
@@ -768,8 +781,10 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date: str | None = N
         for df in (crawl_albums_tracks(spark, source_dir, run_date), crawl_track_features(spark, source_dir, run_date)):
             reports.append(df.select(F.lit("crawl").alias("stage"), "table", "rows"))
     store = _landing_store(spark, house, landing)
+    seed_date = _seed_date(spark, house)
+    house = refresh.Lakehouse(spark, f"{house.root}/daily")
     if seeded_now:
-        seed_day = house.load_bronze(store, _seed_date(spark, house))
+        seed_day = house.load_bronze(store, seed_date)
         reports.append(seed_day.select(F.lit("bronze").alias("stage"), "table", "rows"))
     day = house.load_bronze(store, run_date)
     reports.append(day.select(F.lit("bronze").alias("stage"), "table", "rows"))
@@ -779,7 +794,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date: str | None = N
     }
     reports.append(house.publish("silver", house.silver_frames(bronze_frames)).select(F.lit("silver").alias("stage"), "table", "rows"))
     reports.append(house.publish_gold().select(F.lit("gold").alias("stage"), "table", "rows"))
-    warehouse = house.load_warehouse("musiclake", house.path("warehouse", "musiclake"))
+    warehouse = house.load_warehouse()
     reports.append(warehouse.select(F.lit("warehouse").alias("stage"), "table", "rows"))
     out = reports[0]
     for r in reports[1:]:
@@ -854,4 +869,4 @@ def genre_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mood_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of Happy, Sad and Neutral tracks within each genre."""
-    return mood.mood_mix(_mood_table(MusicLake(spark, source_dir)))
+    return mood.mood_mix(_saved_moods(spark, source_dir))

@@ -5,11 +5,11 @@ Layout under a lake root:
     landing/<collection>/execution_date=<d>/origin=<seed|crawl>/
     bronze/<table>/execution_date=<d>/
     silver/<table>/, gold/<table>/
-    state/bronze_progress/          last completed run date of a catch-up
+    state/bronze_days/run_date=<d>/ run dates that catch-ups have completed
 
-Bronze writes replace only the run date's partition (dynamic partition
-overwrite), so rerunning a day never duplicates it and other days stay as
-they are. Silver and gold are rebuilt from the layer below and overwritten.
+Bronze writes replace only the run date's partition, so rerunning a day never
+duplicates it, a day without rows becomes empty and other days stay as they
+are. Silver and gold are rebuilt from the layer below and overwritten.
 A silver merge cuts its lineage with a reliable checkpoint in the cluster's
 checkpoint folder before it overwrites the table it read.
 """
@@ -17,6 +17,7 @@ checkpoint folder before it overwrites the table it read.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,15 +88,26 @@ class Lakehouse:
         for landing_name, table in BRONZE_OF_LANDING.items():
             _, build = bronze.BRONZE_BUILDERS[table]
             frame = build(landing[landing_name], run_date)
-            storage.replace_partitions(frame, self.path("bronze", table), "execution_date")
+            storage.replace_partition(frame, self.path("bronze", table), {"execution_date": run_date})
             reports.append(self.bronze_rows(table, frame.schema, [run_date]))
         return _union(reports)
 
     def backfill_bronze(self, landing: dict[str, DataFrame]) -> None:
-        """Type every ISO-dated landed row into bronze, one partitioned write per table."""
+        """Make bronze hold exactly the ISO-dated landed rows, one partitioned write per table."""
         for landing_name, table in BRONZE_OF_LANDING.items():
             _, build = bronze.BRONZE_BUILDERS[table]
-            storage.replace_partitions(build(landing[landing_name]), self.path("bronze", table), "execution_date")
+            storage.overwrite(build(landing[landing_name]), self.path("bronze", table), "execution_date")
+
+    def fill_bronze(self, landing: dict[str, DataFrame], until: str) -> None:
+        """Type the landed run dates up to `until` that bronze lacks; dates it holds stay as they are."""
+        for landing_name, table in BRONZE_OF_LANDING.items():
+            _, build = bronze.BRONZE_BUILDERS[table]
+            frame = build(landing[landing_name]).where(F.col("execution_date") <= F.lit(until).cast("date"))
+            if self.has("bronze", table):
+                # One value per day of history, read from the partition names.
+                held = self.read("bronze", table, frame.schema).select("execution_date").distinct().collect()
+                frame = frame.where(~F.col("execution_date").isin([row[0] for row in held]))
+            storage.replace_partitions(frame, self.path("bronze", table), "execution_date")
 
     def bronze_rows(self, table: str, schema, run_dates: list[str]) -> DataFrame:
         """Rows held for each run date (0 when a date has none)."""
@@ -169,15 +181,24 @@ class Lakehouse:
         )
 
     # Warehouse.
-    def load_warehouse(self, database: str, location: str | None = None) -> DataFrame:
-        """Create the database and tables when absent, then overwrite each from gold, columns in DDL order."""
-        where = f" LOCATION '{location}'" if location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    def load_warehouse(self, database: str | None = None) -> DataFrame:
+        """Create the database and tables when absent, then overwrite each from gold, columns in DDL order.
+
+        The default database is named after the lake, so that two lakes in one
+        catalog keep their own. A database that holds another lake's tables
+        fails the load before any row is written.
+        """
+        database = database or f"musiclake_{hashlib.sha1(self.root.encode('utf-8')).hexdigest()[:12]}"
+        location = self.path("warehouse", database)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
         reports = []
         for name, ddl in WAREHOUSE_DDL.items():
             # With a location the table's files outlive the session catalog and are found again.
-            table_where = f" LOCATION '{location}/{name}'" if location else ""
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet{table_where}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet LOCATION '{location}/{name}'")
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{name}")
+            held = described.where("col_name = 'Location'").first()["data_type"]
+            if not held.endswith(f"{location.split(':', 1)[-1].lstrip('/')}/{name}"):
+                raise ValueError(f"{database}.{name} belongs to another lake: {held}")
             columns = [c.strip().split()[0] for c in ddl.split(",")]
             self.read("gold", name).select(*columns).write.insertInto(f"{database}.{name}", overwrite=True)
             reports.append(
@@ -188,15 +209,16 @@ class Lakehouse:
         return _union(reports)
 
     # Progress of a catch-up.
-    def record_progress(self, run_date: str) -> None:
-        df = self.spark.createDataFrame([(run_date,)], "last_completed string")
-        storage.overwrite(df, self.path("state", "bronze_progress"))
-
-    def last_completed(self) -> str | None:
-        if not self.has("state", "bronze_progress"):
-            return None
-        row = self.read("state", "bronze_progress").first()
-        return None if row is None else row["last_completed"]
+    def record_completed(self, run_date: str) -> None:
+        done = self.spark.createDataFrame([(True,)], "completed boolean")
+        storage.replace_partition(done, self.path("state", "bronze_days"), {"run_date": run_date})
+
+    def completed_days(self) -> set[str]:
+        """Run dates that a catch-up has loaded into bronze."""
+        if not self.has("state", "bronze_days"):
+            return set()
+        days = self.read("state", "bronze_days", "completed boolean, run_date string")
+        return {row["run_date"] for row in days.where("completed").collect()}
 
 
 def date_range(after: str, until: str) -> list[str]:

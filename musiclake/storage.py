@@ -62,6 +62,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str])
     )
 
 
+def replace_partition(df: DataFrame, path: str, partition: dict[str, str]) -> None:
+    """Replace one named partition, whose columns `df` may carry; without rows it becomes empty."""
+    folders = "/".join(f"{column}={value}" for column, value in partition.items())
+    df.drop(*partition).write.mode("overwrite").format("parquet").save(f"{path}/{folders}")
+
+
 def read(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read.format("parquet")
     if schema is not None:
@@ -69,6 +75,11 @@ def read(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.load(path)
 
 
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end; an overwrite that stopped leaves no such mark."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists, checked through the cluster's file system client."""
     jvm = spark.sparkContext._jvm

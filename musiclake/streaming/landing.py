@@ -1,7 +1,7 @@
 """Structured Streaming jobs over a landing folder that receives new files.
 
-A landing folder gets one Parquet file per collection per arrival, named
-after the collection (`landing_artist.parquet`, `landing_artist-<n>.parquet`,
+A landing folder gets one Parquet file or folder of files per collection per
+arrival, named after the collection (`landing_artist.parquet`, `landing_artist-<n>.parquet`,
 ...). Each job reads its collection's files as a file stream, so only new
 files are processed, and keeps its progress in a checkpoint folder: a
 restart resumes after the last committed micro-batch.
@@ -29,17 +29,12 @@ from musiclake.plans.refresh import BRONZE_OF_LANDING
 
 
 def collection_glob(name: str) -> str:
-    """File names of one collection: `<name>.parquet` or `<name>-<anything>.parquet`."""
+    """Files or folders of one collection: `<name>.parquet` or `<name>-<anything>.parquet`."""
     return f"{{{name}.parquet,{name}-*.parquet}}"
 
 
 def read_collection_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", collection_glob(name))
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/{collection_glob(name)}")
 
 
 def stream_landing_to_bronze(

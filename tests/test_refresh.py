@@ -8,6 +8,7 @@ import pytest
 
 from musiclake import jobs, storage
 from musiclake.plans import refresh
+from musiclake.plans.silver import SILVER_TABLES
 from tests.oracle import assert_same, duck, norm
 
 
@@ -48,7 +49,8 @@ def test_bronze_rerun_holds_the_day_once(spark, sf001, lake_dir):
     house = refresh.Lakehouse(spark, lake_dir)
     held = house.read("bronze", "bronze_artist").where("execution_date = DATE'2024-10-01'").count()
     assert held == report["bronze_artist"] > 0
-    assert house.read("bronze", "bronze_artist").where("execution_date = DATE'2024-10-02'").count() >= 0
+    landed = jobs.MusicLake(spark, sf001).landing_artist.where("execution_date = '2024-10-02'").count()
+    assert house.read("bronze", "bronze_artist").where("execution_date = DATE'2024-10-02'").count() == landed
 
 
 def _rows(df):
@@ -77,10 +79,67 @@ def test_silver_merge_equals_rebuild_and_is_idempotent(spark, sf001, lake_dir):
 def test_catch_up_resumes_after_a_stop(spark, sf001, lake_dir):
     clean = sorted(map(tuple, jobs.refresh_catch_up(spark, sf001, "2024-12-20", "2024-12-24").collect()))
     house = refresh.Lakehouse(spark, lake_dir)
-    assert house.last_completed() == "2024-12-24"
-    house.record_progress("2024-12-22")
+    days = {f"2024-12-{day}" for day in range(21, 25)}
+    assert house.completed_days() == days
+    silver = {t: _rows(house.read("silver", t)) for t in SILVER_TABLES}
+    # A run that stopped after the second day has recorded two days only.
+    stopped = refresh.Lakehouse(spark, f"{lake_dir}/stopped")
+    landing = jobs._landing(jobs.MusicLake(spark, sf001))
+    for day in sorted(days)[:2]:
+        stopped.load_bronze(landing, day).collect()
+        stopped.record_completed(day)
+    spark.conf.set(storage.LAKE_DIR_SETTING, stopped.root)
     resumed = sorted(map(tuple, jobs.refresh_catch_up(spark, sf001, "2024-12-20", "2024-12-24").collect()))
     assert resumed == clean
+    assert {t: _rows(stopped.read("silver", t)) for t in SILVER_TABLES} == silver
+
+
+def test_catch_up_of_an_earlier_range_reports_all_landed_rows(spark, sf001, lake_dir):
+    jobs.refresh_catch_up(spark, sf001).collect()
+    house = refresh.Lakehouse(spark, lake_dir)
+    caught_up = {t: _rows(house.read("silver", t)) for t in SILVER_TABLES}
+    report = jobs.refresh_catch_up(spark, sf001, "2024-09-30", "2024-10-02").collect()
+    landed = {
+        (table, str(day)): jobs.MusicLake(spark, sf001).table(name).where(f"execution_date = '{day}'").count()
+        for name, table in refresh.BRONZE_OF_LANDING.items()
+        for day in ("2024-10-01", "2024-10-02")
+    }
+    assert {(r["table"], str(r["execution_date"])): r["rows"] for r in report} == landed
+    jobs.silver_load(spark, sf001).collect()
+    assert {t: _rows(house.read("silver", t)) for t in SILVER_TABLES} == caught_up
+
+
+def test_a_day_that_lost_its_rows_becomes_empty(spark, sf001, lake_dir):
+    landing = jobs._landing(jobs.MusicLake(spark, sf001))
+    house = refresh.Lakehouse(spark, lake_dir)
+    assert sum(r["rows"] for r in house.load_bronze(landing, "2024-10-01").collect()) > 0
+    emptied = {name: df.where("execution_date <> '2024-10-01'") for name, df in landing.items()}
+    assert sum(r["rows"] for r in house.load_bronze(emptied, "2024-10-01").collect()) == 0
+
+
+def test_silver_ignores_the_daily_run_and_lakes_keep_their_warehouses(spark, sf001, lake_dir):
+    before = sorted(map(tuple, jobs.warehouse_load(spark, sf001).collect()))
+    silver = sorted(map(tuple, jobs.silver_load(spark, sf001).collect()))
+    jobs.daily_refresh(spark, sf001).collect()
+    assert sorted(map(tuple, jobs.silver_load(spark, sf001).collect())) == silver
+    assert sorted(map(tuple, jobs.warehouse_load(spark, sf001).collect())) == before
+    jobs.warehouse_load(spark, sf001, "shared_name").collect()
+    with pytest.raises(ValueError, match="another lake"):
+        house = refresh.Lakehouse(spark, lake_dir)
+        house.root = f"{lake_dir}/daily"
+        house.load_warehouse("shared_name")
+
+
+def test_searches_read_saved_tables(spark, sf001, lake_dir, monkeypatch):
+    serve = lambda: [sorted(map(tuple, job(spark, sf001).collect())) for job in (jobs.mood_picks, jobs.similar_tracks_with_seed)]
+    first = serve()
+
+    def refit(*_):
+        raise AssertionError("a saved table was built again")
+
+    monkeypatch.setattr(jobs, "mood_table_build", refit)
+    monkeypatch.setattr(jobs, "recommender_feature_build", refit)
+    assert serve() == first
 
 
 def test_daily_refresh_seeds_then_repeats_stably(spark, sf001, lake_dir):
