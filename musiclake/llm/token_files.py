@@ -32,7 +32,9 @@ from musiclake.llm.text import slices
 MARK = b"TOKS"
 END = 2
 #: Encoded words that a worker remembers, at most.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
+#: Bytes of text that a block holds, about; a longer text makes one block.
+BLOCK_BYTES = 1 << 20
 
 _TAIL = np.dtype("<i8")
 
@@ -75,6 +77,8 @@ class WordEncoder:
     def of(cls, definition: str) -> "WordEncoder":
         """The worker's own encoder, which lives on from task to task."""
         if definition not in cls.shared:
+            # A task has one core; the library would start a thread for each core of the machine.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             cls.shared[definition] = cls(definition)
         return cls.shared[definition]
 
@@ -129,7 +133,7 @@ def write_files(docs: DataFrame, definition: str, folder: str) -> DataFrame:
         rows, blocks, tokens, place = [], [], 0, len(MARK)
         with target.open_output_stream(name) as file:
             file.write(MARK)
-            for batch in slices(batches):
+            for batch in slices(batches, limit=BLOCK_BYTES):
                 texts = [ids + end for ids in encoder.encode([text or "" for text in batch.column("text").to_pylist()])]
                 sizes = np.array([len(ids) // 4 for ids in texts])
                 blocks.append((sum(map(len, rows)), tokens, place))
