@@ -31,6 +31,8 @@ TABLE_WORDS = 1 << 18
 WORD_PARTS = 64
 #: Characters of the longest word in the table; boundaries fit in one number.
 TABLE_LETTERS = 60
+#: Bytes of text that a task cuts into words at a time.
+SLICE_BYTES = 1 << 20
 
 SPACE = "▁"
 WORD = f"{SPACE}+[^{SPACE}]*"
@@ -122,7 +124,7 @@ def encode(docs: DataFrame, model: bytes, table_words: int = TABLE_WORDS) -> Dat
             return found
 
         words = re.compile(WORD)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             texts = [words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in batch.column("text").to_pylist()]
             parts = list(map(ids_of, chain.from_iterable(texts)))
             sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) // 4)])
