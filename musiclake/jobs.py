@@ -18,7 +18,9 @@ from musiclake.lake import MusicLake
 from musiclake import storage
 from musiclake.plans import (
     audit,
+    backlog,
     bronze,
+    charts,
     features,
     ingest,
     insights,
@@ -30,6 +32,7 @@ from musiclake.plans import (
     similar,
     summary,
     trends,
+    versions,
 )
 from musiclake.functions.scalars import iso_date
 from musiclake.sources.landing import COLLECTION_NAMES, LANDING_TABLES
@@ -202,7 +205,23 @@ def late_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.late_landing_report(_landing(MusicLake(spark, source_dir)))
 
 
+def crawl_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artists, albums, track features and searches that were named but never fetched."""
+    lake = MusicLake(spark, source_dir)
+    return backlog.crawl_backlog(*_landing(lake).values(), lake.table("artist_search_responses"))
+
+
 # Catalogue statistics.
+def chart_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every artist's chart career: days charted, best position and longest unbroken run."""
+    return charts.chart_history(ingest.ranking_extract(MusicLake(spark, source_dir).table("ranking_pages")))
+
+
+def song_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tracks grouped into songs, with live, remastered and featured-guest versions together."""
+    return versions.song_versions(MusicLake(spark, source_dir).fact_track)
+
+
 def most_followed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Artist names with the most followers in the track summary."""
     return insights.most_followed(MusicLake(spark, source_dir).track_summary)
