@@ -1,11 +1,12 @@
 """Find benchmark items in documents, whole or slightly edited.
 
-Items are grouped by length, and documents are read through windows of about
-that length. Each window has a 64-bit SimHash. Fingerprints are cut into
-RADIUS + 1 blocks: two that differ in at most RADIUS bits agree in at least one
-block, so looking up every block finds all pairs within the radius. The
-passage behind each such pair is then compared with the item exactly, by
-shingles weighted with their counts.
+Items are grouped by length, and documents are read through windows so short and
+close together that one lies within the longest passage that edits leave intact.
+Each window has a 64-bit SimHash. Fingerprints are cut into RADIUS + 1 blocks:
+two that differ in at most RADIUS bits agree in at least one block, so looking
+up every block finds all pairs within the radius. The passage behind each such
+pair is then compared with the item exactly, by shingles weighted with their
+counts.
 """
 
 from __future__ import annotations
@@ -63,10 +64,23 @@ def similarity(left: np.ndarray, right: np.ndarray) -> float:
     return float(np.minimum(a, b).sum() / max(1, np.maximum(a, b).sum()))
 
 
+def intact_words(count: int, length: int, least: float) -> int:
+    """Words in a row that every copy of an item of `count` words keeps if its similarity is at least `least`.
+
+    A break inside the copy costs length - 1 shingles of the item and adds as
+    many others. That limits the breaks, and the shingles left between them
+    bound the longest run from below.
+    """
+    runs, cost = max(1, count - length + 1), max(1, length - 1)
+    breaks = np.arange(int((1 - least) * runs / ((1 + least) * cost) + 1e-9) + 1)
+    left = np.ceil(least * (runs + cost * breaks) / (breaks + 1) - 1e-9).min()
+    return min(count, max(1, int(left)) + length - 1)
+
+
 class ItemIndex:
     """Block tables of the windows of benchmark items, one set for each length class."""
 
-    def __init__(self, ids: list[int], texts: list[str], length: int) -> None:
+    def __init__(self, ids: list[int], texts: list[str], length: int, least: float) -> None:
         first, words = hash_words(pa.array(texts, pa.string()), PUNCTUATION)
         self.length = length
         self.items = [(item, words[a:b]) for item, a, b in zip(ids, first[:-1], first[1:], strict=True) if b - a >= LEAST_WORDS]
@@ -74,8 +88,10 @@ class ItemIndex:
         shortest = LEAST_WORDS
         longest = max((len(row) for _, row in self.items), default=0)
         while shortest <= longest:
-            # Three quarters of the shortest item: then some window of a document lies within any copy.
-            limit, width = max(shortest + 1, shortest * 5 // 4), min(LONGEST_WINDOW, shortest * 3 // 4)
+            limit = max(shortest + 1, shortest * 5 // 4)
+            # Width and step together span no more than the intact run: then some window of a document lies within it.
+            intact = min(intact_words(count, length, least) for count in range(shortest, limit))
+            width = min(LONGEST_WINDOW, intact // 2 + 1)
             rows = [(simhashes(running_bits(row), width), number) for number, (_, row) in enumerate(self.items) if shortest <= len(row) < limit]
             if rows:
                 prints = np.concatenate([row for row, _ in rows])
@@ -84,7 +100,7 @@ class ItemIndex:
                 blocks = _blocks(prints)
                 order = np.argsort(blocks, axis=1, kind="stable")
                 until = np.cumsum([np.bincount(row, minlength=1 << _BITS) for row in blocks], axis=1)
-                self.classes.append((width, shortest - width + 1, prints, owner, offset, np.pad(until, ((0, 0), (1, 0))), order))
+                self.classes.append((width, intact - width + 1, prints, owner, offset, np.pad(until, ((0, 0), (1, 0))), order))
             shortest = limit
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -105,14 +121,16 @@ class ItemIndex:
         """{(text, item): best similarity and word} for texts whose words are first[i] to first[i + 1]."""
         found = [np.stack(rows) for rows in self.candidates(words)]
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for number, window, start in np.unique(np.concatenate(found, axis=1), axis=1).T if found else ():
-            text = int(np.searchsorted(first, window, "right")) - 1
+        number, window, start = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+        # Several windows of one copy lead to the same passage.
+        for number, text, start in np.unique(np.stack([number, np.searchsorted(first, window, "right") - 1, start]), axis=1).T.tolist():
             item, own = self.items[number]
-            start = max(start, first[text])
-            rows = [next(shingle_rows(np.array([0, len(row)]), row, self.length)) for row in (words[start : min(start + len(own), first[text + 1])], own)]
+            # A copy that the text's beginning or end cuts off has no other words in their place.
+            start, end = max(start, int(first[text])), min(start + len(own), int(first[text + 1]))
+            rows = [next(shingle_rows(np.array([0, len(row)]), row, self.length)) for row in (words[start:end], own)]
             score = similarity(*rows)
             if score >= least and score > best.get((text, item), (0.0, 0))[0]:
-                best[text, item] = (score, int(start - first[text]))
+                best[text, item] = (score, start - int(first[text]))
         return best
 
 
@@ -130,7 +148,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, length: int = 5, least:
     schema = "id long, item long, similarity double, word long"
 
     def search(part: pd.DataFrame) -> DataFrame:
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(part["item"].tolist(), part["text"].tolist(), length))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(part["item"].tolist(), part["text"].tolist(), length, least))
 
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):

@@ -6,10 +6,12 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from musiclake.llm import decontamination, fingerprints, jaccard, language_id, language_model, pieces, quality, secret_scan, token_files, toxicity
+from musiclake.llm.text import PUNCTUATION, hash_words
 
 SCHEMA = "id long, text string, extra string"
 ODD = [(None, "one two three four five six", "x"), (1, None, None), (2, "", "x"), (3, " \n\t ", "x"), (3, " \n\t ", "x"), (4, "a", None), (5, "Ünïcode  wörds\nhere 🙂 " * 3, "x")]
@@ -80,6 +82,17 @@ def test_benchmark_items_are_found_whole_or_edited_at_the_edge(spark, odd_docs,
     assert decontamination.benchmark_matches(no_docs, listed).count() == 0
 
 
+@pytest.mark.parametrize("length", (49, 52, 59, 70, 90))
+def test_benchmark_items_are_found_with_an_edit_at_any_place(length):
+    item = words(length, length, "abcdefghijklmnopqrstuvwxyz")
+    index = decontamination.ItemIndex([1], [" ".join(item)], 5, 0.8)
+    before, after = words(41, 1), words(41, 2)
+    copies = [[*before[place % 9 :], *item[:place], *new, *item[place + gone :], *after] for place in range(length) for new, gone in ((["changed"], 1), (["added"], 0), ([], 1))]
+    copies += [item[cut:] + after for cut in range(length // 7)] + [before + item[: length - cut] for cut in range(length // 7)]
+    found = index.matches(*hash_words(pa.array([" ".join(copy) for copy in copies]), PUNCTUATION), 0.8)
+    assert {text for text, _ in found} == set(range(len(copies)))
+
+
 def test_secret_spans(spark, odd_docs, no_docs):
     # All credentials here are made up for the test.
     text = 'é🙂 Token = "abcdefgh12" token=token: abcdefghij ' + "AKIA" + "Q7" * 8 + " " + "0f" * 16 + " ghp_" + "Zk" * 18
