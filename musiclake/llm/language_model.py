@@ -1,11 +1,14 @@
 """Log-bilinear language model: how likely a text is, word by word.
 
 The words before a word are vectors; weighted and summed they predict the
-vector of what comes next. Predictions are over UNITS outputs: the most frequent
-words have one each, all others share one with words of like endings. The model
-is trained by telling real words from noise, which needs no normalisation;
-scoring does normalise, with one matrix product for each block of words. A word
-that shares its output takes a part of the probability by its own count.
+vector of what comes next. Predictions are first over UNITS outputs: the most
+frequent words have one each, all others share one with words of like endings.
+These outputs are trained by telling real words from noise, which needs no
+normalisation; scoring does normalise, with one matrix product for each block of
+words. Below a shared output stands a tree of words, and the context decides at
+each fork which way to go, so a prediction takes a few steps however many words
+there are. The number of words with a vector and a leaf of their own grows with
+the vocabulary; the rarest of each ending share a leaf by their counts.
 
 Counts cover all training texts. Each task trains on its part of them from the
 same start, and the results are averaged by the number of words.
@@ -13,6 +16,7 @@ same start, and the results are averaged by the number of words.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musiclake.llm.frames import read_table, saved, summed_vectors
+from musiclake.llm.frames import read_table, saved
 from musiclake.llm.text import hash_endings, hash_words, slices
 
 #: Outputs of the model, and how many of them are single words.
@@ -28,6 +32,9 @@ UNITS, SINGLE_WORDS = 256, 192
 DIMENSIONS = 16
 #: Words before a word that its context averages.
 REACH = 16
+#: Words with a vector and a leaf of their own, for each square root of the number of different words.
+#: Every task holds them all, so they grow more slowly than the vocabulary.
+WORDS_A_ROOT = 64
 #: Words whose counts every task holds; the others' are joined.
 TABLE_WORDS = 1 << 18
 
@@ -35,6 +42,8 @@ TABLE_WORDS = 1 << 18
 END = np.uint64(0x0E2D)
 
 _NOISE = 32
+#: Step and first squared slope of the rows of single words and forks, which few texts move.
+_ROW_RATE, _FIRST_SLOPE = 0.2, 0.1
 _STEP_WORDS = 2048
 #: Bytes of text at a time: what is made of them should fit in the processor's cache.
 _SLICE = 1 << 19
@@ -86,12 +95,79 @@ def count_words(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("times").alias("times"))
 
 
+class Forest:
+    """A Huffman tree for each ending: its frequent words, and one leaf for all others.
+
+    Leaves are numbered as the words are, then by ending; the last number is for
+    words that need no tree. `odds` are the log odds of each fork by counts.
+    """
+
+    def __init__(self, endings: np.ndarray, times: np.ndarray, others: np.ndarray) -> None:
+        self.words, self.leaves = len(endings), len(endings) + len(others)
+        weight = np.concatenate([times, others]).tolist()
+        parent, side, odds = [-1] * self.leaves, [0] * self.leaves, []
+        by_ending = np.argsort(endings, kind="stable")
+        for ending, members in enumerate(np.split(by_ending, np.searchsorted(endings[by_ending], np.arange(1, len(others))))):
+            heap = [(weight[leaf], leaf) for leaf in [*members.tolist(), self.words + ending]]
+            heapq.heapify(heap)
+            while len(heap) > 1:
+                (low, left), (high, right) = heapq.heappop(heap), heapq.heappop(heap)
+                parent[left] = parent[right] = len(parent)
+                side[right] = 1
+                heapq.heappush(heap, (low + high, len(parent)))
+                parent.append(-1)
+                side.append(0)
+                odds.append(np.log(high / low))
+        self.odds = np.array(odds, np.float32)
+        parent, side = np.array(parent), np.array(side, np.float32)
+        at, leaf, steps = np.arange(self.leaves), np.arange(self.leaves), []
+        while len(at := at[more := parent[at] >= 0]):
+            leaf = leaf[more]
+            steps.append((leaf, parent[at] - self.leaves, side[at]))
+            at = parent[at]
+        owner, fork, way = (np.concatenate(x) for x in zip(*steps, strict=True)) if steps else (np.zeros(0, np.int64),) * 3
+        order = np.argsort(owner, kind="stable")
+        self.forks, self.ways = fork[order].astype(np.int32), way[order].astype(np.float32)
+        self.first = np.searchsorted(owner[order], np.arange(self.leaves + 2))
+
+    def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place in leaves, fork, way taken) for each fork above each of the leaves."""
+        low, count = self.first[leaves], self.first[leaves + 1] - self.first[leaves]
+        owner = np.repeat(np.arange(len(leaves)), count)
+        step = np.arange(len(owner)) + np.repeat(low - np.cumsum(count) + count, count)
+        return owner, self.forks[step], self.ways[step]
+
+
+def run_sums(start: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums of the rows of values from each start to the next; running sums are faster here than reduceat."""
+    sums = np.zeros((len(values) + 1, values.shape[1]), np.float32)
+    np.cumsum(values, axis=0, out=sums[1:])
+    return np.diff(sums.take(np.append(start, len(values)), axis=0), axis=0)
+
+
+def row_sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys, the sum of their rows of values, and how many rows each has."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    start = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[start], run_sums(start, values.take(order, axis=0)), np.diff(start, append=len(keys))
+
+
 class Network:
-    """The model's weights, all of one shape with DIMENSIONS columns but the biases."""
+    """The model's weights, all of one shape with DIMENSIONS columns but the biases.
+
+    `words` and `forks` have a row for each leaf and fork of the forest, the
+    forks' biases in a last column. A word's vector is its output's and its own.
+    """
 
-    def __init__(self, shares: np.ndarray) -> None:
+    def __init__(self, shares: np.ndarray, forest: Forest) -> None:
         chance = np.random.default_rng(3)
-        self.shares = shares
+        self.shares, self.forest = shares, forest
+        self.words = np.zeros((forest.leaves + 1, DIMENSIONS + 1), np.float32)
+        self.forks = np.zeros((len(forest.odds), DIMENSIONS + 1), np.float32)
+        self.forks[:, -1] = forest.odds
+        # For each row the squared slopes so far, and how often it was moved.
+        self.moved = {name: np.tile(np.float32([_FIRST_SLOPE, 0]), (len(rows), 1)) for name, rows in (("words", self.words), ("forks", self.forks))}
         weights = {
             "before": chance.normal(0, 0.3, (UNITS, DIMENSIONS)),
             "after": chance.normal(0, 0.3, (UNITS, DIMENSIONS)),
@@ -101,21 +177,33 @@ class Network:
         self.weights = {name: value.astype(np.float32) for name, value in weights.items()}
         self.seen = {name: np.full(value.shape, 1e-3, np.float32) for name, value in weights.items()}
 
-    def contexts(self, units: np.ndarray, begin: np.ndarray) -> tuple:
+    def contexts(self, units: np.ndarray, leaves: np.ndarray, begin: np.ndarray) -> tuple:
         """Targets, and for each the places and vectors that its prediction starts from."""
         start = np.repeat(begin[:-1], np.diff(begin))
         targets = np.flatnonzero(np.arange(len(units)) > start)
         low, two = np.maximum(targets - REACH, start[targets]), np.maximum(targets - 2, start[targets])
-        rows = self.weights["before"][units]
+        rows = self.weights["before"].take(units, axis=0) + self.words.take(leaves, axis=0)[:, :-1]
         sums = np.zeros((len(rows) + 1, DIMENSIONS), np.float32)
         np.cumsum(rows, axis=0, out=sums[1:])
         mean = (sums[targets] - sums[low]) / (targets - low).astype(np.float32)[:, None]
         return targets, low, two, (rows[targets - 1], rows[two], mean)
 
-    def step(self, units: np.ndarray, begin: np.ndarray, chance: np.random.Generator, rate: float = 0.1) -> None:
+    def tables(self) -> dict[str, np.ndarray]:
+        """All weights as views with one row for each output, place, leaf or fork."""
+        return {name: value.reshape(len(value), -1) for name, value in self.weights.items()} | {"words": self.words, "forks": self.forks}
+
+    def move(self, name: str, keys: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+        """Move the rows of words or forks that slopes are given for."""
+        keys, slopes, times = row_sums(keys, slopes)
+        moved = self.moved[name]
+        moved[keys, 0] += (slopes**2).mean(axis=1)
+        moved[keys, 1] += times
+        getattr(self, name)[keys] -= rate * slopes / np.sqrt(moved[keys, :1])
+
+    def step(self, units: np.ndarray, leaves: np.ndarray, begin: np.ndarray, chance: np.random.Generator, rate: float = 0.1) -> None:
         """Move the weights so that real words are told from noise drawn by their shares."""
         before, after, bias, places = self.weights.values()
-        targets, low, two, parts = self.contexts(units, begin)
+        targets, low, two, parts = self.contexts(units, leaves, begin)
         hidden = sum(part * weight for part, weight in zip(parts, places, strict=True))
         wanted, noise = units[targets], chance.choice(UNITS, _NOISE, p=self.shares)
         chance_of = np.log(_NOISE * self.shares).astype(np.float32)
@@ -123,6 +211,13 @@ class Network:
         real = sure((hidden * after[wanted]).sum(axis=1) + bias[wanted] - chance_of[wanted]) - 1
         fake = sure(hidden @ after[noise].T + bias[noise] - chance_of[noise])
         pull = real[:, None] * after[wanted] + fake @ after[noise]
+        owner, fork, way = self.forest.paths(leaves[targets])
+        if len(owner):
+            rows, given = self.forks.take(fork, axis=0), np.pad(hidden, ((0, 0), (0, 1)), constant_values=1).take(owner, axis=0)
+            wrong = (sure(np.einsum("ij,ij->i", rows, given)) - way)[:, None]
+            start = np.flatnonzero(np.diff(owner, prepend=-1))
+            pull[owner[start]] += run_sums(start, wrong * rows)[:, :-1]
+            self.move("forks", fork, wrong * given, _ROW_RATE)
 
         def add(rows: np.ndarray, place: np.ndarray, values: np.ndarray, reach: int) -> None:
             """Add values at places, which repeat only where the beginning of a text cuts the reach."""
@@ -137,6 +232,8 @@ class Network:
         spread = np.cumsum(spread, axis=0)
         spread[targets - 1] += pull * places[0]
         add(spread, two, pull * places[1], 2)
+        shared = np.flatnonzero(leaves < self.forest.leaves)
+        self.move("words", leaves[shared], np.pad(spread[shared], ((0, 0), (0, 1))), _ROW_RATE)
         kinds = np.zeros((len(units), UNITS), np.float32)
         kinds[np.arange(len(units)), units] = 1
         slopes = {"before": kinds.T @ spread[:-1], "after": kinds[targets].T @ (real[:, None] * hidden), "bias": np.bincount(wanted, real, minlength=UNITS)}
@@ -148,9 +245,9 @@ class Network:
             self.seen[name] += slope**2
             self.weights[name] -= (rate * slope / np.sqrt(self.seen[name])).astype(np.float32)
 
-    def log_shares(self, units: np.ndarray, begin: np.ndarray, block: int = 512) -> np.ndarray:
-        """Normalised log10 probability of every unit but the first of each text."""
-        targets, _, _, parts = self.contexts(units, begin)
+    def log_shares(self, units: np.ndarray, leaves: np.ndarray, begin: np.ndarray, block: int = 512) -> np.ndarray:
+        """Normalised log10 probability of every unit and its leaf but the first of each text."""
+        targets, _, _, parts = self.contexts(units, leaves, begin)
         hidden = sum(part * weight for part, weight in zip(parts, self.weights["places"], strict=True))
         after, bias, ones = self.weights["after"].T, self.weights["bias"], np.ones(UNITS, np.float32)
         found = np.empty(len(targets))
@@ -158,33 +255,62 @@ class Network:
             logits = hidden[start : start + block] @ after + bias
             own = logits[np.arange(len(logits)), units[targets[start : start + block]]]
             found[start : start + block] = own - np.log(np.exp(logits, out=logits) @ ones)
+            owner, fork, way = self.forest.paths(leaves[targets[start : start + block]])
+            rows = self.forks.take(fork, axis=0)
+            right = np.einsum("ij,ij->i", rows[:, :-1], hidden.take(start + owner, axis=0)) + rows[:, -1]
+            found[start : start + block] -= np.bincount(owner, np.logaddexp(0, np.where(way > 0, -right, right)), minlength=len(logits))
         return found / np.log(10)
 
 
-def train(docs: DataFrame, singles: np.ndarray, unit_of: np.ndarray, shares: np.ndarray) -> Network:
+class Vocabulary:
+    """Outputs and leaves of words, which are given by falling frequency; the first SINGLE_WORDS need no tree."""
+
+    def __init__(self, words: np.ndarray, endings: np.ndarray, times: np.ndarray, others: np.ndarray) -> None:
+        order = np.argsort(words)
+        self.words, self.order = words[order], order if len(order) else np.zeros(1, np.int64)
+        self.forest = Forest(endings[SINGLE_WORDS:], times[SINGLE_WORDS:], others)
+
+    def places(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Output and leaf of each word."""
+        place, listed = lookup(self.words, words)
+        place = self.order[place]
+        single = listed & (place < SINGLE_WORDS)
+        leaves = np.where(listed, place - SINGLE_WORDS, self.forest.words + endings)
+        return np.where(single, place, SINGLE_WORDS + endings), np.where(single, self.forest.leaves, leaves)
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary, shares: np.ndarray) -> Network:
     """Network trained on all texts of docs (text)."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    columns = [f"v{number}" for number in range(DIMENSIONS + 1)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, chance, seen = Network(shares), np.random.default_rng(5), 0
+        vocabulary = shared.value
+        network, chance, seen = Network(shares, vocabulary.forest), np.random.default_rng(5), 0
         for batch in slices(batches, limit=_SLICE):
             begin, words, endings = tokens(batch.column("text"))
-            place, single = lookup(singles, words)
-            units = np.where(single, unit_of[place], SINGLE_WORDS + endings)
+            units, leaves = vocabulary.places(words, endings)
             for start in range(0, len(units), _STEP_WORDS):
                 # A text that is cut begins anew, as if it ended there.
                 part = units[start : start + _STEP_WORDS]
                 inner = begin[(begin > start) & (begin < start + len(part))] - start
                 if len(part) > len(inner) + 1:
-                    network.step(part, np.concatenate([[0], inner, [len(part)]]), chance)
+                    network.step(part, leaves[start : start + _STEP_WORDS], np.concatenate([[0], inner, [len(part)]]), chance)
             seen += len(units)
-        if seen:
-            rows = {name: value.ravel() * seen for name, value in network.weights.items()} | {"seen": np.array([float(seen)])}
-            yield pa.record_batch([pa.array(list(rows)), pa.array([row.astype(np.float64).tolist() for row in rows.values()], pa.list_(pa.float64()))], ["key", "vector"])
-
-    sums = summed_vectors(docs.select("text").mapInArrow(learn, "key string, vector array<double>"))
-    network = Network(shares)
-    if "seen" in sums:
-        network.weights = {name: (sums[name] / sums["seen"]).reshape(value.shape).astype(np.float32) for name, value in network.weights.items()}
+        for name, rows in network.tables().items() if seen else ():
+            times = network.moved[name][:, 1] if name in network.moved else np.full(len(rows), seen)
+            place = np.flatnonzero(times)
+            values = [pa.array(column) for column in rows[place].T.astype(np.float32)]
+            values += [pa.array(np.zeros(len(place), np.float32))] * (len(columns) - len(values))
+            yield pa.record_batch([pa.array([name] * len(place), pa.string()), pa.array(place), pa.array(times[place].astype(np.float64)), *values], ["name", "place", "times", *columns])
+
+    schema = "name string, place long, times double, " + ", ".join(f"{column} float" for column in columns)
+    means = [(F.sum(F.col(column) * F.col("times")) / F.sum("times")).cast("float").alias(column) for column in columns]
+    found = docs.select("text").mapInArrow(learn, schema).groupBy("name", "place").agg(*means).toPandas()
+    network = Network(shares, vocabulary.forest)
+    for name, rows in network.tables().items():
+        learned = found[found["name"] == name]
+        rows[learned["place"].to_numpy()] = learned[columns[: rows.shape[1]]].to_numpy()
     return network
 
 
@@ -199,43 +325,41 @@ def likelihoods(docs: DataFrame, known: DataFrame) -> DataFrame:
     counts = saved(count_words(known))
     trained, kinds = counts.agg(F.sum("times"), F.count("*")).first()
     trained = trained or 0
-    head = counts.orderBy(F.desc("times"), "word").limit(TABLE_WORDS).toPandas()
-    single = head.head(SINGLE_WORDS)
-    by_ending = counts.groupBy("ending").agg(F.sum("times"), F.count("*")).collect()
-    totals = np.full(UNITS - SINGLE_WORDS, 0.5)
-    mass = np.zeros(UNITS - SINGLE_WORDS)
-    for ending, times, words in by_ending:
-        own = single[single["ending"] == ending]
-        mass[ending] = times - own["times"].sum()
-        totals[ending] += mass[ending] + 0.5 * (words - len(own))
-    shares = np.concatenate([np.pad(single["times"].to_numpy(np.float64), (0, SINGLE_WORDS - len(single))), mass]) + 0.5
-    order = np.argsort(single["word"].to_numpy().view(np.uint64))
-    singles = single["word"].to_numpy().view(np.uint64)[order]
-    network = train(known, singles, order if len(order) else np.zeros(1, np.int64), shares / shares.sum())
-
-    table_order = np.argsort(head["word"].to_numpy().view(np.uint64))
-    spark = docs.sparkSession
-    table = spark.sparkContext.broadcast((head["word"].to_numpy().view(np.uint64)[table_order], head["times"].to_numpy(np.int64)[table_order], singles, order, network))
+    listed = SINGLE_WORDS + int(WORDS_A_ROOT * kinds**0.5)
+    head = counts.orderBy(F.desc("times"), "word").limit(max(TABLE_WORDS, listed)).toPandas()
+    words, endings, times = head["word"].to_numpy().view(np.uint64), head["ending"].to_numpy(np.int64), head["times"].to_numpy(np.int64)
+    mass, others = np.zeros(UNITS - SINGLE_WORDS), np.full(UNITS - SINGLE_WORDS, 0.5)
+    for ending, total, different in counts.groupBy("ending").agg(F.sum("times"), F.count("*")).collect():
+        mass[ending] = total - times[:SINGLE_WORDS][endings[:SINGLE_WORDS] == ending].sum()
+        own = times[:listed][endings[:listed] == ending]
+        others[ending] += total - own.sum() + 0.5 * (different - len(own))
+    shares = np.concatenate([np.pad(times[:SINGLE_WORDS].astype(np.float64), (0, max(0, SINGLE_WORDS - len(times)))), mass]) + 0.5
+    vocabulary = Vocabulary(words[:listed], endings[:listed], times[:listed] + 0.5, others)
+    network = train(known, vocabulary, shares / shares.sum())
+
+    order = np.argsort(words)
+    table = docs.sparkSession.sparkContext.broadcast((words[order], times[order], vocabulary, network))
     whole = float(np.log10(trained + 0.5 * (kinds + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, times, singles, order, network = table.value
+        frequent, times, vocabulary, network = table.value
         times = times if len(times) else np.zeros(1, np.int64)
         for batch in slices(batches, limit=_SLICE):
             begin, words, endings = tokens(batch.column("text"))
-            place, single = lookup(singles, words)
-            units = np.where(single, (order if len(order) else np.zeros(1, np.int64))[place], SINGLE_WORDS + endings)
+            units, leaves = vocabulary.places(words, endings)
             real = np.ones(len(words), bool)
             real[begin[:-1]] = False
             owner = np.repeat(np.arange(batch.num_rows), np.diff(begin) - 1)
             place, held = lookup(frequent, words[real])
             own = np.where(held, np.log10(times[place] + 0.5), 0.0)
-            within = np.where(single[real], 0.0, own - np.log10(totals)[endings[real]])
+            # Words that share a leaf take their part of its probability by their counts.
+            shared = (leaves[real] >= vocabulary.forest.words) & (leaves[real] < vocabulary.forest.leaves)
+            within = np.where(shared, own - np.log10(others)[endings[real]], 0.0)
             add = lambda values: np.bincount(owner, values, minlength=batch.num_rows)
             rare = np.concatenate([[0], np.cumsum(add(~held))]).astype(np.int32)
             yield pa.record_batch({
                 "id": batch.column("id"), "n_tokens": np.diff(begin) - 1, "held": add(held).astype(np.int64),
-                "base": add(own - whole), "score": add(network.log_shares(units, begin) + within),
+                "base": add(own - whole), "score": add(network.log_shares(units, leaves, begin) + within),
                 "rare": pa.ListArray.from_arrays(rare, words[real][~held].view(np.int64)),
             })
 

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -199,6 +200,26 @@ def test_model_beats_word_counts_and_is_a_distribution(spark, odd_docs, no_docs)
     assert language_model.likelihoods(no_docs, known.limit(0)).count() == 0
 
 
+def test_model_learns_what_follows_rare_words(spark):
+    # Made-up pairs: all words end alike, and 200 more frequent ones come before them in the counts.
+    chance, common = random.Random(6), [f"c{number}ing" for number in range(200)]
+    pair = lambda first, second: f"a{first}ing b{second}ing"
+    known = [" ".join([pair(number, number), *chance.choices(common, k=2)]) for number in range(60) for _ in range(150)] + [" ".join(common)] * 200
+    chance.shuffle(known)
+    texts = [(0, " ".join(pair(number, number) for number in range(60))), (1, " ".join(pair(number, (number + 7) % 60) for number in range(60)))]
+    found = {row.id: row for row in language_model.likelihoods(spark.createDataFrame(texts, "id long, text string"), spark.createDataFrame([(text,) for text in known], "text string").coalesce(1)).collect()}
+    assert abs(found[0].base_score - found[1].base_score) < 1e-6 and found[0].score > found[1].score + 6
+
+
+def test_forest_shares_add_up_to_one():
+    endings, others = np.array([0, 1, 0, 0, 2]), np.array([3.0, 0.5, 2.0, 1.0])
+    forest = language_model.Forest(endings, np.array([9.0, 7.0, 5.0, 1.0, 2.0]), others)
+    owner, fork, way = forest.paths(np.arange(forest.leaves))
+    right = 1 / (1 + np.exp(-forest.odds[fork]))
+    shares = np.exp(np.bincount(owner, np.log(np.where(way > 0, right, 1 - right)), minlength=forest.leaves))
+    assert np.allclose(shares, [9 / 18, 7 / 7.5, 5 / 18, 1 / 18, 2 / 4, 3 / 18, 0.5 / 7.5, 2 / 4, 1])
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     import corpus_pipeline
 
