@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from musiclake.llm.vectors import dense, finite
+
 #: Vector components that a block holds, about.
 BLOCK_CELLS = 1 << 22
 #: Scores that a task holds at a time.
@@ -66,15 +68,6 @@ class Scorer:
         return total
 
 
-def matrix(vectors: pa.ChunkedArray, width: int, scale: int) -> np.ndarray:
-    """Components times scale, rounded down; shorter vectors end in zeros."""
-    vectors = vectors.combine_chunks()
-    sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
-    found = np.zeros((len(vectors), width), np.int64)
-    found[np.arange(width) < sizes[:, None]] = np.floor(scale * vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
-    return found
-
-
 def best(scores: np.ndarray, count: int) -> np.ndarray:
     """Places of the highest scores, highest first and equal ones in order of place."""
     places = np.arange(len(scores))
@@ -97,10 +90,8 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
     as ending in zeros. Repeated rows each take a place; of anchors that share an
     id the one of the smallest label counts.
     """
-    whole = lambda x: F.floor(x.cast("double") * scale).cast("double")
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + whole(x) * whole(x))
-    usable = lambda frame: frame.select(F.col("id").cast("long").alias("id"), "vector", F.col("label").cast("long").alias("label")).filter("id is not null and label is not null").filter(finite & (length <= LONGEST))
+    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.floor(x.cast("double") * scale), F.lit(2)))
+    usable = lambda frame: frame.select(F.col("id").cast("long").alias("id"), "vector", F.col("label").cast("long").alias("label")).filter("id is not null and label is not null").filter(finite("vector") & (length <= LONGEST))
     rows, anchors = usable(rows), usable(anchors).groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*")
 
     size = rows.agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width"), F.max(length).alias("longest")).first()
@@ -115,6 +106,9 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
         block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(own)
         return frame.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)).groupBy("row_block", "anchor_block")
 
+    def whole(table: pa.Table) -> np.ndarray:
+        return np.floor(scale * dense(table["vector"], width)).astype(np.int64)
+
     def blocks(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         table = table.sort_by("id")
         return table, table["id"].to_numpy(), table["label"].to_numpy()
@@ -123,7 +117,7 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
         (left, anchor_ids, anchor_labels), (right, ids, labels) = blocks(left), blocks(right)
         found = []
         if len(ids) and len(anchor_ids):
-            scorer, vectors = Scorer(matrix(right["vector"], width, scale), longest), matrix(left["vector"], width, scale)
+            scorer, vectors = Scorer(whole(right), longest), whole(left)
             for label in np.unique(anchor_labels):
                 same, asked = np.flatnonzero(labels == label), np.flatnonzero(anchor_labels == label)
                 step = max(1, SCORE_CELLS // max(1, len(same)))
@@ -139,7 +133,7 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
         (left, anchor_ids, anchor_labels), (right, ids, labels) = blocks(left), blocks(right)
         found = []
         if len(ids) and len(anchor_ids):
-            scorer, vectors = Scorer(matrix(right["vector"], width, scale), longest), matrix(left["vector"], width, scale)
+            scorer, vectors = Scorer(whole(right), longest), whole(left)
             limits = left["positives"].to_pylist()
             step = max(1, SCORE_CELLS // len(ids))
             for start in range(0, len(anchor_ids), step):
