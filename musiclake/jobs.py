@@ -10,6 +10,7 @@ derived from the data, documented per job.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,10 @@ from musiclake.plans import (
     backlog,
     bronze,
     charts,
+    collaboration,
+    evaluation,
     features,
+    history,
     ingest,
     insights,
     merge,
@@ -30,11 +34,13 @@ from musiclake.plans import (
     refresh,
     search,
     similar,
+    similar_artists as artist_neighbours,
     summary,
     trends,
     versions,
 )
 from musiclake.functions.scalars import iso_date
+from musiclake.releases import Releases
 from musiclake.sources.landing import COLLECTION_NAMES, LANDING_TABLES
 from musiclake.streaming import landing as landing_stream
 
@@ -98,9 +104,18 @@ def first_track_per_artist(spark: SparkSession, source_dir: str) -> DataFrame:
     return search.first_track_per_artist(MusicLake(spark, source_dir).artist_tracks)
 
 
+def _releases(spark: SparkSession, source_dir: str) -> Releases:
+    return Releases(spark, f"{storage.lake_root(spark, source_dir)}/app")
+
+
+def _app(spark: SparkSession, source_dir: str) -> MusicLake:
+    """The catalogue as search and recommendation see it: from released tables, before a release from the landing tables."""
+    return MusicLake(spark, source_dir, released=_releases(spark, source_dir).tables())
+
+
 def top_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Home page: one track from each of the ten most popular artists with tracks."""
-    return search.top_tracks(MusicLake(spark, source_dir).artist_tracks)
+    return search.top_tracks(_app(spark, source_dir).artist_tracks)
 
 
 def dedup_titles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,7 +127,7 @@ def search_prefix(
     spark: SparkSession, source_dir: str, title: str | None = DEFAULT_SEARCH_TITLE, artist: str | None = None
 ) -> DataFrame:
     """Catalogue search by title prefix (default 'a'), or artist prefix without a title."""
-    return search.search_prefix(MusicLake(spark, source_dir).artist_tracks, title, artist)
+    return search.search_prefix(_app(spark, source_dir).artist_tracks, title, artist)
 
 
 def default_seed(lake: MusicLake) -> tuple[str, str]:
@@ -127,7 +142,7 @@ def album_picks(
     spark: SparkSession, source_dir: str, track_id: str | None = None, album_id: str | None = None
 ) -> DataFrame:
     """Up to ten other tracks of an album (default: the home page's first track and album)."""
-    lake = MusicLake(spark, source_dir)
+    lake = _app(spark, source_dir)
     if track_id is None or album_id is None:
         track_id, album_id = default_seed(lake)
     return search.album_picks(lake.artist_tracks, track_id, album_id)
@@ -137,7 +152,7 @@ def track_lookup(
     spark: SparkSession, source_dir: str, column: str = "album_id", value: str | None = None
 ) -> DataFrame:
     """Fact rows of one track, album or artist (default: the default seed's album)."""
-    lake = MusicLake(spark, source_dir)
+    lake = _app(spark, source_dir)
     if value is None:
         track_id, album_id = default_seed(lake)
         value = {"track_id": track_id, "album_id": album_id}.get(column)
@@ -222,6 +237,17 @@ def song_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return versions.song_versions(MusicLake(spark, source_dir).fact_track)
 
 
+def album_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and release every version of each album with its dates; returns the saved table."""
+    paths = _releases(spark, source_dir).publish({"album_history": history.album_history(MusicLake(spark, source_dir).bronze_album)})
+    return storage.read(spark, paths["album_history"])
+
+
+def collaboration_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artist names by their PageRank in the network of shared track credits."""
+    return collaboration.collaboration_rank(MusicLake(spark, source_dir).landing_track)
+
+
 def most_followed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Artist names with the most followers in the track summary."""
     return insights.most_followed(MusicLake(spark, source_dir).track_summary)
@@ -351,15 +377,15 @@ def _model_input_once(lake: MusicLake) -> MusicLake:
 
 
 def _saved_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The saved feature table; `recommender_feature_build` makes it first where there is none."""
-    path = _lakehouse(spark, source_dir).path("gold", "feature_table")
-    return storage.read(spark, path) if storage.complete(spark, path) else recommender_feature_build(spark, source_dir)
+    """The released feature table; `recommender_feature_build` makes it first where there is none."""
+    table = _releases(spark, source_dir).read("track_vectors")
+    return recommender_feature_build(spark, source_dir) if table is None else table
 
 
 def _saved_moods(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The saved mood table; `mood_table_build` makes it first where there is none."""
-    path = _lakehouse(spark, source_dir).path("gold", "mood_table")
-    return storage.read(spark, path) if storage.complete(spark, path) else mood_table_build(spark, source_dir)
+    """The released mood table; `mood_table_build` makes it first where there is none."""
+    table = _releases(spark, source_dir).read("track_moods")
+    return mood_table_build(spark, source_dir) if table is None else table
 
 
 def _feature_seed(lake: MusicLake, track_id: str | None, table: DataFrame | None = None) -> tuple[str, str | None]:
@@ -373,7 +399,7 @@ def _feature_seed(lake: MusicLake, track_id: str | None, table: DataFrame | None
 
 def cosine_scores(spark: SparkSession, source_dir: str, track_id: str | None = None) -> DataFrame:
     """Cosine of every feature row with a seed (default: the top artist's first track with a genre)."""
-    lake = MusicLake(spark, source_dir)
+    lake = _app(spark, source_dir)
     table = _saved_features(spark, source_dir)
     seed, _ = _feature_seed(lake, track_id, table)
     return similar.cosine_scores(table, seed)
@@ -381,7 +407,7 @@ def cosine_scores(spark: SparkSession, source_dir: str, track_id: str | None = N
 
 def genre_candidates(spark: SparkSession, source_dir: str, track_id: str | None = None) -> DataFrame:
     """Tracks sharing a whole non-empty genre with the seed."""
-    lake = MusicLake(spark, source_dir)
+    lake = _app(spark, source_dir)
     table = _saved_features(spark, source_dir)
     seed, _ = _feature_seed(lake, track_id, table)
     return similar.genre_candidates(table, seed)
@@ -391,7 +417,7 @@ def similar_tracks(
     spark: SparkSession, source_dir: str, track_id: str | None = None, album_id: str | None = None
 ) -> DataFrame:
     """Up to ten similar tracks for a seed, or its album's tracks when it has no features."""
-    lake = MusicLake(spark, source_dir)
+    lake = _app(spark, source_dir)
     table = _saved_features(spark, source_dir)
     seed, seed_album = _feature_seed(lake, track_id, table)
     album = album_id if album_id is not None else seed_album
@@ -403,7 +429,7 @@ def similar_tracks(
 
 def similar_tracks_with_seed(spark: SparkSession, source_dir: str, track_id: str | None = None, n: int = 5) -> DataFrame:
     """Top n by cosine with the seed included and no title dedup."""
-    lake = MusicLake(spark, source_dir)
+    lake = _app(spark, source_dir)
     table = _saved_features(spark, source_dir)
     seed, _ = _feature_seed(lake, track_id, table)
     return similar.similar_tracks_with_seed(table, seed, n)
@@ -418,7 +444,7 @@ def search_contains(
 
 def search_then_similar(spark: SparkSession, source_dir: str, title: str = DEFAULT_SEARCH_TITLE) -> DataFrame:
     """Search a title prefix, take the first hit, recommend tracks similar to it."""
-    lake = MusicLake(spark, source_dir)
+    lake = _app(spark, source_dir)
     hit = search.search_prefix(lake.artist_tracks, title, None).where(F.col("rank") == 1).first()
     if hit is None:
         return spark.createDataFrame([], similar_tracks(spark, source_dir).schema)
@@ -433,32 +459,56 @@ def _mood_inputs(lake: MusicLake) -> tuple[DataFrame, DataFrame]:
     return scored, z
 
 
-def _fit_moods(lake: MusicLake, save: bool = False):
-    scored, z = _mood_inputs(lake)
-    model = mood.fit_mood_kmeans(z)
-    if save:
-        model.write().overwrite().save(storage.table_path(storage.lake_root(lake.spark, lake.source_dir), "models", "mood_kmeans"))
-    centre_list = mood.centres(model)
-    return scored, z, centre_list, mood.name_moods(centre_list)
+def _mood_model(spark: SparkSession, source_dir: str, name: str = "mood_model", until: str | None = None) -> mood.MoodModel:
+    """A saved mood model; fitted and saved first where there is none."""
+    releases = _releases(spark, source_dir)
+    table = releases.read(name)
+    if table is None:
+        model = mood.fit_moods(_model_input_once(MusicLake(spark, source_dir, until=until)).model_input)
+        releases.publish({name: model.table(spark)})
+        return model
+    return mood.MoodModel.of(table)
+
+
+def _standardized(model: mood.MoodModel, lake: MusicLake) -> DataFrame:
+    scored = model.standardized(lake.model_input)
+    return scored.select("track_id", "genres", *[F.col(f"_z_{c}").alias(c) for c in mood.MOOD_FEATURES])
 
 
 def mood_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the three mood clusters, save the model, report centres and sizes."""
-    lake = MusicLake(spark, source_dir)
-    _, z, centre_list, _ = _fit_moods(lake, save=True)
-    return mood.kmeans_summary(spark, z, centre_list)
+    """Fit the three mood clusters, save the model for labelling, report centres and sizes."""
+    lake = _model_input_once(MusicLake(spark, source_dir))
+    model = mood.fit_moods(lake.model_input)
+    _releases(spark, source_dir).publish({"mood_model": model.table(spark)})
+    return mood.kmeans_summary(spark, _standardized(model, lake), model.centres)
+
+
+def mood_centroids(spark: SparkSession, source_dir: str, names: dict[int, str] | None = None) -> DataFrame:
+    """The saved model's centres named Happy, Sad and Neutral, or as `names` maps cluster numbers."""
+    model = _mood_model(spark, source_dir)
+    return mood.mood_centroids(spark, model.centres, names or mood.name_moods(model.centres))
 
 
-def mood_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cluster centres named Happy, Sad and Neutral."""
-    _, _, centre_list, names = _fit_moods(MusicLake(spark, source_dir))
-    return mood.mood_centroids(spark, centre_list, names)
+def mood_labels(spark: SparkSession, source_dir: str, names: dict[int, str] | None = None) -> DataFrame:
+    """Every recommender row's nearest cluster of the saved model and its mood name."""
+    model = _mood_model(spark, source_dir)
+    return mood.mood_labels(_standardized(model, MusicLake(spark, source_dir)), model.centres, names or mood.name_moods(model.centres))
 
 
-def mood_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every recommender row's nearest cluster and its mood name."""
-    _, z, centre_list, names = _fit_moods(MusicLake(spark, source_dir))
-    return mood.mood_labels(z, centre_list, names)
+def mood_daily_labels(
+    spark: SparkSession, source_dir: str, run_date: str | None = None, names: dict[int, str] | None = None
+) -> DataFrame:
+    """Moods of the tracks new on a run date (default: the latest), by the model of the days before.
+
+    The model is fitted and saved on the first call for a date; labelling again
+    uses it as it is. `names` maps cluster numbers to moods.
+    """
+    tracks = MusicLake(spark, source_dir).landing_track
+    run_date = run_date or refresh.latest_run_date({"landing_track": tracks})
+    before = (dt.date.fromisoformat(run_date) - dt.timedelta(days=1)).isoformat()
+    model = _mood_model(spark, source_dir, f"mood_model_{before}", before)
+    known = MusicLake(spark, source_dir, until=before).landing_track
+    return mood.new_track_moods(model, MusicLake(spark, source_dir, until=run_date).model_input, known, names or mood.name_moods(model.centres))
 
 
 def mood_pca(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -467,17 +517,32 @@ def mood_pca(spark: SparkSession, source_dir: str) -> DataFrame:
     return mood.mood_pca(z, mood.pca_components(z))
 
 
-def _mood_table(lake: MusicLake) -> DataFrame:
-    scored, _, centre_list, names = _fit_moods(lake)
-    return mood.mood_table(_model_input_once(lake).model_input, centre_list, names, scored=scored)
+def _moods(spark: SparkSession, lake: MusicLake) -> dict[str, DataFrame]:
+    """The mood table of a lake whose model input is saved, and the model behind it."""
+    model = mood.fit_moods(lake.model_input)
+    table = mood.mood_table(lake.model_input, model.centres, mood.name_moods(model.centres), scored=model.standardized(lake.model_input))
+    return {"track_moods": table, "mood_model": model.table(spark)}
 
 
 def mood_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit, name, label and publish the mood table; returns the published table."""
+    """Fit, name and label, release the mood table with its model; returns the released table."""
+    paths = _releases(spark, source_dir).publish(_moods(spark, _model_input_once(MusicLake(spark, source_dir))))
+    return storage.read(spark, paths["track_moods"])
+
+
+def app_tables_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build every table that search and recommendation read, and release them together; rows of each.
+
+    All tables come from one reading of the landing tables. Until the last is
+    complete, and if one fails, readers keep the release before.
+    """
     lake = MusicLake(spark, source_dir)
-    path = storage.table_path(storage.lake_root(spark, source_dir), "gold", "mood_table")
-    storage.overwrite(_mood_table(lake), path)
-    return storage.read(spark, path)
+    for name in ("silver_artist", "silver_album", "silver_track", "silver_track_feature"):
+        lake.__dict__[name] = getattr(lake, name).checkpoint(eager=True)
+    _model_input_once(lake)
+    tables = _gold(lake) | {"track_vectors": lake.feature_table}
+    paths = _releases(spark, source_dir).publish(tables | _moods(spark, lake) | {"genre_vocabulary": lake.vocabulary})
+    return _counts(spark, {name: storage.read(spark, paths[name]) for name in [*tables, "track_moods"]})
 
 
 def top_two_per_artist(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -731,25 +796,28 @@ def refresh_catch_up(
 
 
 def initial_seed_load(spark: SparkSession, source_dir: str, run_date: str = "2024-10-01") -> DataFrame:
-    """Seed the landing store with the first run date's documents, only when no seed exists yet."""
+    """Make the first run date's documents the landing store, only when none exists yet; rows of the seed."""
     house = _lakehouse(spark, source_dir)
     seeds = refresh.seed_frames(_landing(MusicLake(spark, source_dir)), run_date)
-    marker = house.path("landing", "_seeded")
-    if not storage.exists(spark, marker):
-        for collection, df in seeds.items():
-            storage.replace_partitions(
-                df.withColumn("origin", F.lit("seed")), house.path("landing", collection), ["execution_date", "origin"]
-            )
-        storage.overwrite(spark.createDataFrame([(run_date,)], "run_date string"), marker)
-    parts = []
-    for collection, df in seeds.items():
-        schema = df.withColumn("origin", F.lit("seed")).schema
-        held = house.read("landing", collection, schema).where(F.col("origin") == "seed")
-        parts.append(held.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(collection).alias("table"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if not house.seeded():
+        house.replace_landing(seeds, run_date)
+    return _counts(spark, seeds)
+
+
+def seed_csv_load(spark: SparkSession, files: str, root: str, run_date: str = "2024-10-01", **options) -> DataFrame:
+    """Make five CSV files the whole landing store of the lake at `root`; rows, filled and distinct values per column.
+
+    `files` is a folder with artist_name, artist, album, track and
+    track_feature, each a CSV file or a folder of them, with or without the
+    ending .csv. `options` go to Spark's CSV reader.
+    """
+    house = refresh.Lakehouse(spark, root)
+    found = lambda name: f"{files}/{name}.csv" if storage.exists(spark, f"{files}/{name}.csv") else f"{files}/{name}"
+    seeds = {name: refresh.read_seed_csv(spark, found(name), run_date, **options) for name in refresh.SEED_FILES}
+    house.replace_landing(seeds, run_date)
+    held = lambda name, df: house.read("landing", name, df.withColumn("origin", F.lit("seed")).schema).drop("execution_date", "origin")
+    parts = [refresh.column_profile(held(name, df)).select(F.lit(name).alias("collection"), "column_name", "rows", "filled", "distinct_values") for name, df in seeds.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _landing_store(spark: SparkSession, house: refresh.Lakehouse, landing: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -783,7 +851,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date: str | None = N
     responses = lake.table("album_batch_responses")
     run_date = run_date or _latest(responses, "run_date")
     reports = []
-    seeded_now = not storage.exists(spark, house.path("landing", "_seeded"))
+    seeded_now = not house.seeded()
     if seeded_now:
         first = landing["landing_artist"].select(iso_date("execution_date").alias("d")).agg(F.min("d")).first()[0]
         seeded = initial_seed_load(spark, source_dir, first.isoformat())
@@ -822,8 +890,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date: str | None = N
 
 
 def _seed_date(spark: SparkSession, house: refresh.Lakehouse) -> str | None:
-    row = house.read("landing", "_seeded").first()
-    return None if row is None else row["run_date"]
+    return house.read("landing", "_seeded").first()["run_date"] if house.has("landing", "_seeded") else None
 
 
 # Streaming.
@@ -854,18 +921,27 @@ def similar_tracks_all_approx(spark: SparkSession, source_dir: str) -> DataFrame
     return neighbours.similar_tracks_all_approx(_model_input_once(MusicLake(spark, source_dir)).feature_table)
 
 
+def similar_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten artists most like each artist in genre and sound."""
+    return artist_neighbours.similar_artists(_model_input_once(MusicLake(spark, source_dir)).model_input)
+
+
+def recommender_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agreement and coverage of the similar-track lists of the whole catalogue, per rank."""
+    lake = _model_input_once(MusicLake(spark, source_dir))
+    lists = neighbours.similar_tracks_all(lake.feature_table).checkpoint(eager=True)
+    return evaluation.recommender_evaluation(lists, lake.model_input)
+
+
 def recommender_feature_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and save the similar-track feature table with its genre vocabulary; return the saved table.
+    """Build and release the similar-track feature table with its genre vocabulary; return the saved table.
 
-    Both are overwritten on every run, so the table and the vocabulary that
-    indexes its tokens always come from the same model input.
+    Both are released together, so the table and the vocabulary that indexes
+    its tokens always come from the same model input.
     """
     lake = _model_input_once(MusicLake(spark, source_dir))
-    house = _lakehouse(spark, source_dir)
-    table = lake.feature_table.checkpoint(eager=True)
-    storage.overwrite(table, house.path("gold", "feature_table"))
-    storage.overwrite(features.genre_counts(table.select("track_id", "genres", "tokens")), house.path("gold", "genre_vocabulary"))
-    return house.read("gold", "feature_table")
+    paths = _releases(spark, source_dir).publish({"track_vectors": lake.feature_table, "genre_vocabulary": lake.vocabulary})
+    return storage.read(spark, paths["track_vectors"])
 
 
 # Trends.

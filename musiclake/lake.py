@@ -8,10 +8,13 @@ Parquet scans to the result. Frames are memoized per instance, so two uses of
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from musiclake.functions.scalars import iso_date
 from musiclake.plans import bronze, gold, silver
 from musiclake.sources.landing import read_table
 
@@ -23,15 +26,28 @@ class MusicLake:
     `source_dir` (read-through). Passing `published`, a lake root written by
     the publishing jobs, makes silver and gold come from those tables
     instead, so queries skip the per-id dedup shuffles and the filters of a
-    query reach the published Parquet files.
+    query reach the published Parquet files. `released` names the folders of
+    single tables that come before both. `until`, an ISO date, leaves out
+    landed rows of later run dates and of none.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, published: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        published: str | None = None,
+        released: Mapping[str, str] | None = None,
+        until: str | None = None,
+    ):
         self.spark = spark
         self.source_dir = source_dir
         self.published = published
+        self.released = dict(released or {})
+        self.until = until
 
     def _published(self, layer: str, name: str) -> DataFrame | None:
+        if name in self.released:
+            return self.spark.read.parquet(self.released[name])
         if self.published is None:
             return None
         return self.spark.read.parquet(f"{self.published.rstrip('/')}/{layer}/{name}")
@@ -39,22 +55,26 @@ class MusicLake:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
+    def _landed(self, name: str) -> DataFrame:
+        rows = self.table(name)
+        return rows if self.until is None else rows.where(iso_date("execution_date") <= F.lit(self.until).cast("date"))
+
     # Landing and payload tables.
     @cached_property
     def landing_artist(self) -> DataFrame:
-        return self.table("landing_artist")
+        return self._landed("landing_artist")
 
     @cached_property
     def landing_album(self) -> DataFrame:
-        return self.table("landing_album")
+        return self._landed("landing_album")
 
     @cached_property
     def landing_track(self) -> DataFrame:
-        return self.table("landing_track")
+        return self._landed("landing_track")
 
     @cached_property
     def landing_track_feature(self) -> DataFrame:
-        return self.table("landing_track_feature")
+        return self._landed("landing_track_feature")
 
     # Bronze history: every landed row with an ISO run date, typed.
     @cached_property

@@ -90,12 +90,21 @@ def min_max_scaled(df: DataFrame, columns: Sequence[str] = MODEL_FEATURES) -> Da
     return out
 
 
-def z_scored(df: DataFrame, columns: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Add `_z_<c>`: (x - mean) / sample deviation, 0 when the deviation is 0 or undefined."""
+def means_and_deviations(df: DataFrame, columns: Sequence[str] = MODEL_FEATURES) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and sample deviation of each column."""
     stats = _stat_values(df, columns, {"mean": F.avg, "sd": F.stddev_samp})
+    return {c: (stats.get(f"mean_{c}"), stats.get(f"sd_{c}")) for c in columns}
+
+
+def z_scored(df: DataFrame, columns: Sequence[str] = MODEL_FEATURES, stats: dict[str, tuple[float | None, float | None]] | None = None) -> DataFrame:
+    """Add `_z_<c>`: (x - mean) / sample deviation, 0 when the deviation is 0 or undefined.
+
+    `stats` may pass means and deviations taken from other rows.
+    """
+    stats = stats or means_and_deviations(df, columns)
     out = df
     for c in columns:
-        mean, sd = stats.get(f"mean_{c}"), stats.get(f"sd_{c}")
+        mean, sd = stats[c]
         x = F.col(c).cast("double")
         if mean is None or sd is None or sd == 0 or math.isnan(sd):
             z = F.when(x.isNotNull(), F.lit(0.0))

@@ -81,6 +81,18 @@ class Lakehouse:
     def has(self, layer: str, name: str) -> bool:
         return storage.exists(self.spark, self.path(layer, name))
 
+    # Landing.
+    def seeded(self) -> bool:
+        """Whether a landing store exists, seeded or crawled."""
+        return any(self.has("landing", collection) for collection in SEED_FILES)
+
+    def replace_landing(self, seeds: dict[str, DataFrame], run_date: str) -> None:
+        """Make the seed collections the whole landing store; crawled rows go."""
+        for collection, df in seeds.items():
+            tagged = df.withColumn("origin", F.lit("seed"))
+            tagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("execution_date", "origin").parquet(self.path("landing", collection))
+        storage.overwrite(self.spark.createDataFrame([(run_date,)], "run_date string"), self.path("landing", "_seeded"))
+
     # Bronze.
     def load_bronze(self, landing: dict[str, DataFrame], run_date: str) -> DataFrame:
         """Type one run date's landed rows into the four bronze tables; report rows written."""
@@ -249,10 +261,31 @@ def seed_frames(landing: dict[str, DataFrame], run_date: str) -> dict[str, DataF
     return out
 
 
+SEED_FILES = ("artist_name", *COLLECTION_NAMES.values())
+
+
 def read_seed_csv(spark: SparkSession, path: str, run_date: str, **options) -> DataFrame:
-    """A seed CSV file read as text with a header, stamped with the run date."""
-    df = spark.read.options(header="true", **options).csv(path)
-    return df.withColumn("execution_date", F.lit(run_date))
+    """A seed CSV file, or a folder of them, as text with a header, stamped with the run date.
+
+    Fields may hold commas, line breaks, backslashes and outer spaces, and
+    quotes written twice; an empty field is null. Lines end in a line feed
+    unless `options`, which are Spark's own, say otherwise. A file is read by
+    one task, so a large seed belongs in several files.
+    """
+    lossless = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+    df = spark.read.options(**(lossless | options)).csv(path)
+    filled = [F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in df.columns]
+    return df.select(*filled, F.lit(run_date).alias("execution_date"))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """(column_name, rows, filled, distinct_values) of each text column; a value is counted once before columns are summed."""
+    values = df.unpivot([], df.columns, "column_name", "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return values.groupBy("column_name").agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"),
+    )
 
 
 # What the publishing jobs report, stated in SQL over the landing tables (DuckDB dialect),

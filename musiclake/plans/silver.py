@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musiclake.operators.cleaning import CleanSpec, Dedup, clean_table
+from musiclake.operators.dedup import latest_per_key
 from musiclake.plans.layers_sql import layered
 from musiclake.plans.bronze import FEATURE_COLUMNS
 
@@ -70,8 +71,9 @@ def silver_artist(bronze_artist: DataFrame) -> DataFrame:
     return clean_table(renamed, spec)
 
 
-def silver_album(bronze_album: DataFrame) -> DataFrame:
-    renamed = bronze_album.select(
+def album_records(bronze_album: DataFrame) -> DataFrame:
+    """Typed album documents under their silver names, missing counts 0, with their run date."""
+    return bronze_album.select(
         "artist",
         "artist_id",
         F.col("album_id").alias("id"),
@@ -86,13 +88,11 @@ def silver_album(bronze_album: DataFrame) -> DataFrame:
         F.col("external_url").alias("url"),
         F.col("image").alias("link_image"),
         "execution_date",
-    )
-    spec = CleanSpec(
-        drop_null_columns=["id"],
-        fill_nulls={"popularity": 0, "total_tracks": 0},
-        dedup=Dedup("id", "execution_date", SILVER_ALBUM_COLUMNS),
-    )
-    return clean_table(renamed, spec)
+    ).fillna({"popularity": 0, "total_tracks": 0})
+
+
+def silver_album(bronze_album: DataFrame) -> DataFrame:
+    return latest_per_key(album_records(bronze_album), "id", "execution_date", SILVER_ALBUM_COLUMNS)
 
 
 def silver_track(bronze_track: DataFrame) -> DataFrame:

@@ -75,11 +75,6 @@ def read(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.load(path)
 
 
-def complete(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written to its end; an overwrite that stopped leaves no such mark."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists, checked through the cluster's file system client."""
     jvm = spark.sparkContext._jvm

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import csv
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from musiclake import jobs, storage
 from musiclake.operators.cleaning import CleanSpec, Dedup, clean_table
+from musiclake.plans import refresh
 from musiclake.plans.refresh import read_seed_csv
 from musiclake.sources import collections
 
@@ -66,6 +69,23 @@ def test_seed_csv_reads_text_and_stamps_date(spark, folder):
     assert all(t == "string" for _, t in df.dtypes)
 
 
+def test_seed_files_replace_the_landing_store_without_loss(spark, folder):
+    # Made-up texts with everything that CSV files quote.
+    odd = ['a, "b"', "back\\slash", "tail\\", "line\nbreak", "\r\n", " outer ", '"', "'", "#x", "Ü🙂", "", None, "NULL"]
+    for name in refresh.SEED_FILES:
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, lineterminator="\n")
+            writer.writerow([f"{name}_id", "text"])
+            writer.writerows([number, text] for number, text in enumerate(odd))
+    root = f"{folder}/lake"
+    storage.replace_partition(spark.createDataFrame([("old",)], "text string"), f"{root}/landing/artist", {"execution_date": "2024-10-02", "origin": "crawl"})
+    report = {(row["collection"], row["column_name"]): tuple(row)[2:] for row in jobs.seed_csv_load(spark, folder, root).collect()}
+    assert report == {(name, column): counts for name in refresh.SEED_FILES for column, counts in ((f"{name}_id", (13, 13, 13)), ("text", (13, 11, 11)))}
+    held = spark.read.parquet(f"{root}/landing/artist").orderBy(F.col("artist_id").cast("int")).collect()
+    assert [row["text"] for row in held] == [text or None for text in odd]
+    assert {(str(row["execution_date"]), row["origin"]) for row in held} == {("2024-10-01", "seed")}
+
+
 def test_clean_table_order_and_type_checks(spark):
     df = spark.createDataFrame(
         [("k1", "old", 1, ["a", " b"], "2024-01-01"), ("k1", "new", None, [" c"], "2024-01-02"),
