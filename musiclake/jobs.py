@@ -716,7 +716,7 @@ def _publish_silver(spark: SparkSession, source_dir: str) -> DataFrame:
         table: house.bronze_history(table, landing[landing_name])
         for landing_name, table in refresh.BRONZE_OF_LANDING.items()
     }
-    return house.publish("silver", house.silver_frames(bronze_frames))
+    return house.publish_silver(house.silver_frames(bronze_frames), refresh.last_date_before(landing, None))
 
 
 def silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -740,21 +740,30 @@ def warehouse_load(spark: SparkSession, source_dir: str, database: str | None =
 
 
 def silver_upsert(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
-    """Merge one run date's (default: latest) bronze rows into silver built from the earlier dates."""
-    lake = MusicLake(spark, source_dir)
-    landing = _landing(lake)
+    """Merge one run date's (default: latest) bronze rows into the published silver tables by id.
+
+    Silver is built from the earlier dates first only where it doesn't hold
+    exactly those, or those and this date.
+    """
+    landing = _landing(MusicLake(spark, source_dir))
     run_date = run_date or refresh.latest_run_date(landing)
+    before = refresh.last_date_before(landing, run_date)
     house = _lakehouse(spark, source_dir)
-    house.backfill_bronze(landing)
-    history = {
+    history = lambda: {
         table: house.bronze_history(table, landing[landing_name])
         for landing_name, table in refresh.BRONZE_OF_LANDING.items()
     }
     day = F.lit(run_date).cast("date")
-    earlier = {t: df.where(F.col("execution_date") < day) for t, df in history.items()}
-    todays = {t: df.where(F.col("execution_date") == day) for t, df in history.items()}
-    house.publish("silver", house.silver_frames(earlier)).collect()
-    return merge.merge_silver(house, house.silver_frames(todays))
+    if house.silver_until() in {run_date, before} - {None}:
+        house.load_bronze(landing, run_date)
+    else:
+        house.backfill_bronze(landing)
+        earlier = {t: df.where(F.col("execution_date") < day) for t, df in history().items()}
+        house.publish_silver(house.silver_frames(earlier), before)
+    todays = {t: df.where(F.col("execution_date") == day) for t, df in history().items()}
+    report = merge.merge_silver(house, house.silver_frames(todays))
+    house.note_silver(run_date)
+    return report
 
 
 def refresh_catch_up(
@@ -763,9 +772,10 @@ def refresh_catch_up(
     """Load every missed bronze day after `last_completed` up to `until` in order, then silver and gold once.
 
     Defaults: `until` is the latest landed run date and `last_completed` three
-    days before it. Each completed day is recorded, so a stopped run resumes
-    after it. Landed days before the range that bronze lacks are typed too:
-    silver and gold never come from part of the history.
+    days before it. Each completed day is recorded with its number of landed
+    rows, so a stopped run resumes after it and a day with late rows is loaded
+    again. Landed days before the range that bronze lacks are typed too: silver
+    and gold never come from part of the history.
     """
     lake = MusicLake(spark, source_dir)
     landing = _landing(lake)
@@ -773,18 +783,18 @@ def refresh_catch_up(
     last_completed = last_completed or (dt.date.fromisoformat(until) - dt.timedelta(days=3)).isoformat()
     house = _lakehouse(spark, source_dir)
     days = refresh.date_range(last_completed, until)
-    done = house.completed_days()
+    done, landed = house.completed_days(), refresh.landed_rows(landing, days)
     for day in days:
-        if day not in done:
-            house.load_bronze(landing, day).collect()
-            house.record_completed(day)
+        if done.get(day) != landed[day]:
+            house.load_bronze(landing, day)
+            house.record_completed(day, landed[day])
     house.fill_bronze(landing, last_completed)
     bronze_frames = {
         table: house.bronze_history(table, landing[landing_name])
         for landing_name, table in refresh.BRONZE_OF_LANDING.items()
     }
-    house.publish("silver", house.silver_frames(bronze_frames)).collect()
-    house.publish_gold().collect()
+    house.publish_silver(house.silver_frames(bronze_frames), None)
+    house.publish_gold()
     reports = [
         house.bronze_rows(table, house.bronze_history(table, landing[landing_name]).schema, days)
         for landing_name, table in refresh.BRONZE_OF_LANDING.items()

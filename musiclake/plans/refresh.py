@@ -220,17 +220,39 @@ class Lakehouse:
             )
         return _union(reports)
 
-    # Progress of a catch-up.
-    def record_completed(self, run_date: str) -> None:
-        done = self.spark.createDataFrame([(True,)], "completed boolean")
-        storage.replace_partition(done, self.path("state", "bronze_days"), {"run_date": run_date})
+    # Progress of loads.
+    def record_completed(self, run_date: str, rows: int) -> None:
+        """Note that a run date is in bronze, with the landed rows that it had."""
+        storage.replace_partition(self.spark.createDataFrame([(rows,)], "rows long"), self.path("state", "bronze_days"), {"run_date": run_date})
 
-    def completed_days(self) -> set[str]:
-        """Run dates that a catch-up has loaded into bronze."""
+    def completed_days(self) -> dict[str, int]:
+        """Run dates that a catch-up has loaded into bronze, each with the rows landed by then."""
         if not self.has("state", "bronze_days"):
-            return set()
-        days = self.read("state", "bronze_days", "completed boolean, run_date string")
-        return {row["run_date"] for row in days.where("completed").collect()}
+            return {}
+        days = self.read("state", "bronze_days", "rows long, run_date string").where("rows IS NOT NULL")
+        return {row["run_date"]: row["rows"] for row in days.collect()}
+
+    def publish_silver(self, frames: dict[str, DataFrame], until: str | None) -> DataFrame:
+        """Overwrite the silver tables and note the last run date they hold."""
+        self.note_silver(None)
+        report = self.publish("silver", frames)
+        self.note_silver(until)
+        return report
+
+    def note_silver(self, until: str | None) -> None:
+        """The last run date in silver; None while its tables are being replaced."""
+        storage.overwrite(self.spark.createDataFrame([(until,)], "until string"), self.path("state", "silver"))
+
+    def silver_until(self) -> str | None:
+        row = self.read("state", "silver", "until string").first() if self.has("state", "silver") else None
+        return row["until"] if row else None
+
+
+def landed_rows(landing: dict[str, DataFrame], days: list[str]) -> dict[str, int]:
+    """Rows of all collections with each run date."""
+    dates = _union([df.select("execution_date") for df in landing.values()]).where(F.col("execution_date").isin(days))
+    found = {row["execution_date"]: row["count"] for row in dates.groupBy("execution_date").count().collect()}
+    return {day: found.get(day, 0) for day in days}
 
 
 def date_range(after: str, until: str) -> list[str]:
@@ -242,11 +264,19 @@ def date_range(after: str, until: str) -> list[str]:
 
 def latest_run_date(landing: dict[str, DataFrame]) -> str:
     """The latest ISO run date present in any landing collection."""
-    parts = [df.select(iso_date("execution_date").alias("d")) for df in landing.values()]
-    row = _union(parts).agg(F.max("d").alias("d")).first()
-    if row is None or row["d"] is None:
+    found = last_date_before(landing, None)
+    if found is None:
         raise ValueError("no landed rows with an ISO run date")
-    return row["d"].isoformat()
+    return found
+
+
+def last_date_before(landing: dict[str, DataFrame], run_date: str | None) -> str | None:
+    """The latest ISO run date in any landing collection, or the latest before a given one."""
+    dates = _union([df.select(iso_date("execution_date").alias("d")) for df in landing.values()])
+    if run_date is not None:
+        dates = dates.where(F.col("d") < F.lit(run_date).cast("date"))
+    found = dates.agg(F.max("d").alias("d")).first()["d"]
+    return None if found is None else found.isoformat()
 
 
 def seed_frames(landing: dict[str, DataFrame], run_date: str) -> dict[str, DataFrame]:

@@ -6,10 +6,10 @@ arrival, named after the collection (`landing_artist.parquet`, `landing_artist-<
 files are processed, and keeps its progress in a checkpoint folder: a
 restart resumes after the last committed micro-batch.
 
-* `stream_landing_to_bronze` types landed documents into bronze, each into
-  its run date's partition, whenever they arrive (late documents simply land
-  in their older date's partition). The file sink commits through its
-  metadata log, so a replayed batch is never written twice.
+* `stream_landing_to_bronze` keeps the bronze tables that daily loads write
+  and silver reads: the run dates that new documents carry, late ones included,
+  are typed again from the landing folder and replaced. A replayed batch
+  replaces the same days with the same rows.
 * `stream_new_artist_names` keeps every chart page seen so far, keyed by
   micro-batch, and after each batch recomputes the day-by-day new names from
   that state. History is judged by run date, not arrival, so a page that
@@ -18,10 +18,13 @@ restart resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musiclake import storage
+from musiclake.functions.scalars import iso_date
 from musiclake.plans import bronze
 from musiclake.plans.ingest import new_artist_names
 from musiclake.plans.layers_sql import iso_date_sql
@@ -33,39 +36,51 @@ def collection_glob(name: str) -> str:
     return f"{{{name}.parquet,{name}-*.parquet}}"
 
 
-def read_collection_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/{collection_glob(name)}")
+def read_collection_stream(spark: SparkSession, folder: str, name: str, schema, files: int = 1000) -> DataFrame:
+    """New files of a collection, at most `files` at a time."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(f"{folder}/{collection_glob(name)}")
 
 
 def stream_landing_to_bronze(
-    spark: SparkSession, landing_folder: str, root: str, schemas: dict[str, object]
+    spark: SparkSession, landing_folder: str, root: str, schemas: dict[str, object], files: int = 1000
 ) -> DataFrame:
-    """Process every landed file not yet seen into bronze; report rows held per table and run date."""
+    """Bring bronze up to date with every landed file not yet seen; report rows held per table and run date.
+
+    The four collections are followed at the same time, each in order of
+    arrival. Fewer `files` at a time write more often and repeat more work.
+    """
+
+    def keep(landing_name: str, table: str):
+        _, build = bronze.BRONZE_BUILDERS[table]
+
+        def on_batch(batch: DataFrame, _: int) -> None:
+            # At most one value per day of the catalogue's history.
+            days = [row[0] for row in batch.where(iso_date("execution_date").isNotNull()).select("execution_date").distinct().collect()]
+            if days:
+                landed = spark.read.schema(schemas[landing_name]).parquet(f"{landing_folder}/{collection_glob(landing_name)}")
+                frame = build(landed.where(F.col("execution_date").isin(days)))
+                storage.replace_partitions(frame, storage.table_path(root, "bronze", table), "execution_date")
+
+        return on_batch
+
+    queries = [
+        read_collection_stream(spark, landing_folder, landing_name, schemas[landing_name], files)
+        .writeStream.foreachBatch(keep(landing_name, table))
+        .option("checkpointLocation", storage.table_path(root, "checkpoints", f"bronze_{table}"))
+        .trigger(availableNow=True)
+        .start()
+        for landing_name, table in BRONZE_OF_LANDING.items()
+    ]
+    for query in queries:
+        query.awaitTermination()
     reports = []
     for landing_name, table in BRONZE_OF_LANDING.items():
         _, build = bronze.BRONZE_BUILDERS[table]
-        stream = read_collection_stream(spark, landing_folder, landing_name, schemas[landing_name])
-        out = storage.table_path(root, "bronze_stream", table)
-        query = (
-            build(stream)
-            .writeStream.format("parquet")
-            .partitionBy("execution_date")
-            .option("path", out)
-            .option("checkpointLocation", storage.table_path(root, "checkpoints", f"bronze_{table}"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        held = spark.read.schema(build(spark.createDataFrame([], schemas[landing_name])).schema).parquet(out)
-        reports.append(
-            held.groupBy("execution_date")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(table).alias("table"), "execution_date", "rows")
-        )
-    result = reports[0]
-    for r in reports[1:]:
-        result = result.unionByName(r)
-    return result
+        schema = build(spark.createDataFrame([], schemas[landing_name])).schema
+        path = storage.table_path(root, "bronze", table)
+        held = storage.read(spark, path, schema) if storage.exists(spark, path) else spark.createDataFrame([], schema)
+        reports.append(held.groupBy("execution_date").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "execution_date", "rows"))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def stream_new_artist_names(

@@ -80,14 +80,14 @@ def test_catch_up_resumes_after_a_stop(spark, sf001, lake_dir):
     clean = sorted(map(tuple, jobs.refresh_catch_up(spark, sf001, "2024-12-20", "2024-12-24").collect()))
     house = refresh.Lakehouse(spark, lake_dir)
     days = {f"2024-12-{day}" for day in range(21, 25)}
-    assert house.completed_days() == days
+    assert set(house.completed_days()) == days
     silver = {t: _rows(house.read("silver", t)) for t in SILVER_TABLES}
     # A run that stopped after the second day has recorded two days only.
     stopped = refresh.Lakehouse(spark, f"{lake_dir}/stopped")
     landing = jobs._landing(jobs.MusicLake(spark, sf001))
     for day in sorted(days)[:2]:
         stopped.load_bronze(landing, day).collect()
-        stopped.record_completed(day)
+        stopped.record_completed(day, refresh.landed_rows(landing, [day])[day])
     spark.conf.set(storage.LAKE_DIR_SETTING, stopped.root)
     resumed = sorted(map(tuple, jobs.refresh_catch_up(spark, sf001, "2024-12-20", "2024-12-24").collect()))
     assert resumed == clean
@@ -109,6 +109,33 @@ def test_catch_up_of_an_earlier_range_reports_all_landed_rows(spark, sf001, lake
     assert {t: _rows(house.read("silver", t)) for t in SILVER_TABLES} == caught_up
 
 
+def test_a_day_with_late_rows_is_loaded_again(spark, sf001, lake_dir, monkeypatch):
+    whole = jobs._landing
+    early = lambda lake: {name: df.where("execution_date <> '2024-12-23' OR landed_at < '2024-12-23 12:00:00'") for name, df in whole(lake).items()}
+    monkeypatch.setattr(jobs, "_landing", early)
+    first = jobs.refresh_catch_up(spark, sf001, "2024-12-22", "2024-12-24").collect()
+    monkeypatch.setattr(jobs, "_landing", whole)
+    loads = []
+    load = refresh.Lakehouse.load_bronze
+    monkeypatch.setattr(refresh.Lakehouse, "load_bronze", lambda house, landing, day: loads.append(day) or load(house, landing, day))
+    second = jobs.refresh_catch_up(spark, sf001, "2024-12-22", "2024-12-24").collect()
+    assert loads == ["2024-12-23"] and sum(row["rows"] for row in second) > sum(row["rows"] for row in first)
+
+
+def test_the_next_day_is_merged_without_a_rebuild(spark, sf001, lake_dir, monkeypatch):
+    landing = jobs._landing(jobs.MusicLake(spark, sf001))
+    last = refresh.latest_run_date(landing)
+    jobs.silver_upsert(spark, sf001, refresh.last_date_before(landing, last)).collect()
+    monkeypatch.setattr(refresh.Lakehouse, "publish_silver", lambda *_: pytest.fail("silver was rebuilt"))
+    jobs.silver_upsert(spark, sf001, last).collect()
+    house = refresh.Lakehouse(spark, lake_dir)
+    merged = {t: _rows(house.read("silver", t)) for t in SILVER_TABLES}
+    jobs.silver_upsert(spark, sf001, last).collect()
+    assert {t: _rows(house.read("silver", t)) for t in SILVER_TABLES} == merged
+    fresh = jobs.MusicLake(spark, sf001)
+    assert {t: _rows(getattr(fresh, t)) for t in SILVER_TABLES} == merged
+
+
 def test_a_day_that_lost_its_rows_becomes_empty(spark, sf001, lake_dir):
     landing = jobs._landing(jobs.MusicLake(spark, sf001))
     house = refresh.Lakehouse(spark, lake_dir)

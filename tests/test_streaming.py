@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from musiclake import storage
 from musiclake.lake import MusicLake
-from musiclake.plans import ingest
+from musiclake.plans import ingest, refresh
 from musiclake.sources.landing import LANDING_TABLES
 from musiclake.streaming import landing as landing_stream
 from tests.oracle import duck
@@ -53,6 +53,13 @@ def test_landing_stream_matches_daily_loads_across_restart(spark, sf001):
         for d, n in rows:
             expected[("bronze_" + t[len("landing_"):], d)] = n
     assert got == expected
+    # Silver reads the same store as after daily loads.
+    house = refresh.Lakehouse(spark, root)
+    landing = {t: MusicLake(spark, sf001).table(t) for t in LANDING_TABLES}
+    frames = house.silver_frames({table: house.bronze_history(table, landing[name]) for name, table in refresh.BRONZE_OF_LANDING.items()})
+    fresh = MusicLake(spark, sf001)
+    for name, frame in frames.items():
+        assert frame.exceptAll(getattr(fresh, name)).count() == 0 and frame.count() == getattr(fresh, name).count()
 
 
 def test_ranking_stream_judges_history_by_run_date(spark, data_root):
