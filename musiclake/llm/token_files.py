@@ -17,10 +17,12 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +33,13 @@ from musiclake.llm.text import slices
 
 MARK = b"TOKS"
 END = 2
-#: Encoded words that a worker remembers, at most.
-KNOWN_WORDS = 1 << 19
+#: Encoded words that a worker remembers before it drops those not seen lately; twice as many are held at most.
+KNOWN_WORDS = 1 << 18
 #: Bytes of text that a block holds, about; a longer text makes one block.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 22
+#: A space beside white space or at an end of the text: not simply between two words.
+_BLANK = r"[\x00-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+UNEVEN = f"{_BLANK} | {_BLANK}|^ | $"
 
 _TAIL = np.dtype("<i8")
 
@@ -64,14 +69,17 @@ class WordEncoder:
     """Encodes texts word by word and remembers words; the ids are those of whole texts.
 
     The tokenizer never joins letters across a single space between two words,
-    so texts are cut there. Ids are kept as little-endian 4-byte integers.
+    so texts are cut there. Words are looked up once a batch: Arrow numbers them
+    and lays their ids out again.
     """
 
     shared: dict[str, "WordEncoder"] = {}
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        # Words go from recent to older when recent is full, and back when they return.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> "WordEncoder":
@@ -82,36 +90,59 @@ class WordEncoder:
             cls.shared[definition] = cls(definition)
         return cls.shared[definition]
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        rows = [cut(text) for text in texts]
-        missing = list({word for row in rows for word in row[1:]}.difference(self.known))
-        if len(self.known) + len(missing) > KNOWN_WORDS:
-            self.known.clear()
-            missing = list({word for row in rows for word in row[1:]})
-        found = self.tokenizer.encode_batch_fast([" " + word for word in missing], add_special_tokens=False)
-        self.known.update((word, np.array(each.ids, "<u4").tobytes()) for word, each in zip(missing, found, strict=True))
-        return [self.whole(row[0]) + b"".join(map(self.known.__getitem__, row[1:])) if row else b"" for row in rows]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text; null counts as empty."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        uneven = pc.match_substring_regex(texts, UNEVEN)
+        if not pc.any(uneven).as_py():
+            return self._encode(pc.split_pattern(texts, " "))
+        plain, rest = pc.indices_nonzero(pc.invert(uneven)), pc.indices_nonzero(uneven)
+        found = [self._encode(pc.split_pattern(texts.take(plain), " ")), self._encode(pa.array(map(cut, texts.take(rest).to_pylist()), pa.large_list(pa.large_string())))]
+        return pa.concat_arrays(found).take(pa.array(np.argsort(np.concatenate([plain, rest]))))
+
+    def _encode(self, rows: pa.Array) -> pa.ListArray:
+        """Ids of texts that are cut into words; all but a text's first word follow a space."""
+        numbered = rows.flatten().dictionary_encode()
+        place = numbered.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        words = [" " + word for word in numbered.dictionary.to_pylist()]
+        bounds = np.concatenate([[0], np.cumsum(rows.value_lengths().to_numpy(zero_copy_only=False))])
+        first = bounds[:-1][np.diff(bounds) > 0]
+        opening, place[first] = np.unique(place[first], return_inverse=True)
+        place[first] += len(words)
+        ids = self._ids(words + [words[number][1:] for number in opening])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        table = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), np.frombuffer(b"".join(ids), "<u4"))
+        ends = np.concatenate([[0], np.cumsum(sizes[place])])[bounds]
+        return pa.ListArray.from_arrays(ends.astype(np.int32), table.take(pa.array(place)).flatten())
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of different words, as little-endian 4-byte integers."""
+        recent, older = self.recent.get, self.older.get
+        found = [recent(word) or older(word) for word in words]
+        missing = [place for place, ids in enumerate(found) if not ids and words[place]]
+        for place, each in zip(missing, self.tokenizer.encode_batch_fast([words[place] for place in missing], add_special_tokens=False), strict=True):
+            found[place] = np.array(each.ids, "<u4").tobytes()
+        self.recent.update(zip(words, found, strict=True))
+        if len(self.recent) > KNOWN_WORDS:
+            self.recent, self.older = {}, self.recent
+        return [ids or b"" for ids in found]
 
 
 def cut(text: str) -> list[str]:
     """The text cut at single spaces between words; the space itself is left out."""
-    parts = text.split(" ")
-    if all(parts) and not any(map(_edged, parts)):
-        return parts
-    joined = parts[:1]
-    for part in parts[1:]:
-        if part and joined[-1] and not part[0].isspace() and not joined[-1][-1].isspace():
+    joined: list[str] = []
+    for part in text.split(" "):
+        if joined and part and joined[-1] and not _blank(part[0]) and not _blank(joined[-1][-1]):
             joined.append(part)
-        else:
+        elif joined:
             joined[-1] += " " + part
+        else:
+            joined.append(part)
     return joined
 
 
-def _edged(part: str) -> bool:
-    return part[0] <= " " or part[-1] <= " " or part[0].isspace() or part[-1].isspace()
+def _blank(letter: str) -> bool:
+    return letter <= " " or letter.isspace()
 
 
 def write_files(docs: DataFrame, definition: str, folder: str) -> DataFrame:
@@ -123,7 +154,6 @@ def write_files(docs: DataFrame, definition: str, folder: str) -> DataFrame:
     files that the result doesn't name are left-overs.
     """
     bits = max(1, (max(Tokenizer.from_str(definition).get_vocab_size(), END + 1) - 1).bit_length())
-    end = np.array([END], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.of(definition)
@@ -134,12 +164,16 @@ def write_files(docs: DataFrame, definition: str, folder: str) -> DataFrame:
         with target.open_output_stream(name) as file:
             file.write(MARK)
             for batch in slices(batches, limit=BLOCK_BYTES):
-                texts = [ids + end for ids in encoder.encode([text or "" for text in batch.column("text").to_pylist()])]
-                sizes = np.array([len(ids) // 4 for ids in texts])
+                texts = encoder.encode(batch.column("text"))
+                sizes = texts.value_lengths().to_numpy() + 1
+                ids = np.full(sizes.sum(), END, "<u4")
+                own = np.ones(len(ids), bool)
+                own[np.cumsum(sizes) - 1] = False
+                ids[own] = texts.flatten()
                 blocks.append((sum(map(len, rows)), tokens, place))
                 firsts = tokens + np.cumsum(sizes) - sizes
                 rows.append(np.column_stack([batch.column("id").fill_null(np.iinfo(np.int64).min).to_numpy(), firsts, sizes]))
-                place += file.write(pack(np.frombuffer(b"".join(texts), "<u4"), bits))
+                place += file.write(pack(ids, bits))
                 tokens += int(sizes.sum())
             if rows:
                 index = np.concatenate([np.concatenate(rows).ravel(), np.array(blocks).ravel(), [sum(map(len, rows)), len(blocks), bits]])
@@ -171,14 +205,15 @@ def read_document(file, place: int) -> np.ndarray:
     return unpack(file.read(-(-(begin % 8 + count * bits) // 8)), bits, count, begin % 8)
 
 
-def read_files(files: DataFrame, folder: str) -> DataFrame:
-    """(id, start, ids) of all documents in files (path, first_id, tokens); start counts the tokens before it."""
+def _read(files: DataFrame, folder: str, schema: str, rows: Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], dict]) -> DataFrame:
+    """What `rows` makes of each block of files: document ids, tokens before each, offsets of each in the block, token ids."""
     listed = sorted(files.select("first_id", "path", "tokens").collect())
     starts = np.cumsum([0, *(row.tokens for row in listed)]).tolist()
     spark = files.sparkSession
     places = spark.createDataFrame([(row.path, start) for row, start in zip(listed, starts, strict=False)], "path string, start long")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        WordEncoder.shared.clear()
         source, _ = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist(), strict=True):
@@ -186,26 +221,27 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
                     documents, blocks, bits = read_index(file)
                     until = [*blocks[1:, 0].tolist(), len(documents)]
                     for (first, _, offset), last in zip(blocks.tolist(), until, strict=True):
-                        rows = documents[first:last]
-                        count = int(rows[:, 2].sum())
+                        held = documents[first:last]
+                        count = int(held[:, 2].sum())
                         file.seek(offset)
                         ids = unpack(file.read(-(-count * bits // 8)), bits, count)
-                        offsets = np.concatenate([[0], np.cumsum(rows[:, 2])]).astype(np.int32)
-                        own = pa.array(rows[:, 0], mask=rows[:, 0] == np.iinfo(np.int64).min)
-                        yield pa.record_batch({"id": own, "start": start + rows[:, 1], "ids": pa.ListArray.from_arrays(offsets, ids.view(np.int32))})
+                        own = pa.array(held[:, 0], mask=held[:, 0] == np.iinfo(np.int64).min)
+                        yield pa.record_batch(rows(own, start + held[:, 1], np.concatenate([[0], np.cumsum(held[:, 2])]), ids))
 
-    return places.repartition(max(1, len(listed)), "path").mapInArrow(read, "id long, start long, ids array<int>")
+    return places.repartition(max(1, len(listed)), "path").mapInArrow(read, schema)
 
 
-def digests(documents: DataFrame) -> DataFrame:
-    """(id, start, n_tokens, crc) of documents (id, start, ids): crc is taken over little-endian 4-byte ids."""
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """(id, start, ids) of all documents in files (path, first_id, tokens); start counts the tokens before it."""
+    rows = lambda own, start, offsets, ids: {"id": own, "start": start, "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))}
+    return _read(files, folder, "id long, start long, ids array<int>", rows)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [np.asarray(row.values, "<i4") for row in batch.column("ids")]
-            yield pa.record_batch([batch.column("id"), batch.column("start"), pa.array(map(len, rows), pa.int64()), pa.array([zlib.crc32(row.tobytes()) for row in rows], pa.int64())], ["id", "start", "n_tokens", "crc"])
 
-    return documents.mapInArrow(digest, "id long, start long, n_tokens long, crc long")
+def read_digests(files: DataFrame, folder: str) -> DataFrame:
+    """(id, start, n_tokens, crc) of all documents in files; crc is taken over their ids as little-endian 4-byte integers."""
+    sums = lambda offsets, ids: [zlib.crc32(ids[start:end].astype("<u4", copy=False).data) for start, end in pairwise(offsets.tolist())]
+    rows = lambda own, start, offsets, ids: {"id": own, "start": start, "n_tokens": np.diff(offsets), "crc": pa.array(sums(offsets, ids), pa.int64())}
+    return _read(files, folder, "id long, start long, n_tokens long, crc long", rows)
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,4 +253,4 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
         definition = file.read()
     target = f"{shared}/tokens-{uuid.uuid4().hex}"
     files = write_files(read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"), definition, target)
-    return digests(read_files(files, target)).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.col("crc").alias("ids_crc32"))
+    return read_digests(files, target).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.col("crc").alias("ids_crc32"))

@@ -136,6 +136,19 @@ def test_token_files_restore_every_document(spark, odd_docs, tmp_path):
     assert all(row in expected for row in singles)
 
 
+def test_words_encode_as_whole_texts_do(monkeypatch):
+    with open(token_files.tokenizer_path(), encoding="utf-8") as file:
+        definition = file.read()
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 20)
+    plain, encoder = Tokenizer.from_str(definition), token_files.WordEncoder(definition)
+    chance = random.Random(8)
+    parts = ["a", "It's", "x\u00a0", "\u3000y", "\n", "\t", "", "  ", "é🙂", "12", "...", "\x00", "\x1f", "\u200b", "\x85", "end"]
+    texts = [None, "", " ", "a", " a", "a ", "a  b", *[chance.choice([" ", ""]).join(chance.choices(parts, k=chance.randint(1, 9))) for _ in range(800)], *[" ".join(words(50, seed)) for seed in range(20)]]
+    for start in range(0, len(texts), 100):
+        part = texts[start : start + 100]
+        assert encoder.encode(pa.array(part, pa.string())).to_pylist() == [plain.encode(text or "", add_special_tokens=False).ids for text in part]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 20, 32])
 def test_packed_ids_come_back(bits):
     ids = token_files.np.random.default_rng(bits).integers(0, 1 << bits, 41).astype("<u4")
