@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musiclake.llm.frames import keep_rows, read_table, saved
+from musiclake.llm.frames import keyed, read_table, saved, without
 from musiclake.llm.text import PUNCTUATION, hash_words, shingle_rows, slices
 
 RADIUS = 3
@@ -173,7 +173,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item; each row is judged by its own text, whatever its doc_id."""
     items = read_table(spark, folder, "benchmark").select(F.col("item_id").alias("item"), "text")
-    found = benchmark_matches(docs.select(F.col("doc_id").alias("id"), "text"), items)
-    return keep_rows(docs, saved(found.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_anti")
+    rows, key = keyed(docs)
+    return without(rows, benchmark_matches(rows.select(F.col(key).alias("id"), "text"), items), key)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musiclake.llm.frames import keep_rows, read_table, saved, sized
+from musiclake.llm.frames import STRAY_KEYS, keep_rows, keyed, read_table, saved, sized
 from musiclake.llm.graph import components
 from musiclake.llm.text import hash_words, mix, shingle_rows, slices
 
@@ -200,7 +200,16 @@ def ngram_jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without those near-equal to one of a smaller id (five-word shingles, similarity 0.8)."""
-    groups = similar_groups(docs.select(F.col("doc_id").alias("id"), "text"))
-    extra = saved(groups.filter("component < id").select(F.col("id").alias("doc_id")).distinct())
-    return keep_rows(docs, extra, "doc_id", "left_anti")
+    """Documents without those near-equal to one of a smaller id (five-word shingles, similarity 0.8).
+
+    Rows without a doc_id of their own come after all others. A repeated row
+    stays once.
+    """
+    rows, key = keyed(docs)
+    groups = similar_groups(rows.select(F.col(key).alias("id"), "text"))
+    extra = saved(groups.filter("component < id").select(F.col("id").alias(key)).distinct())
+    kept = keep_rows(rows, extra, key, "left_anti")
+    stray = F.col(key) >= STRAY_KEYS
+    if rows.filter(stray).limit(1).count():
+        kept = kept.filter(~stray).union(kept.filter(stray).dropDuplicates([key]))
+    return kept.drop(key)

@@ -297,20 +297,22 @@ def train(docs: DataFrame, vocabulary: Vocabulary, shares: np.ndarray) -> Networ
                 if len(part) > len(inner) + 1:
                     network.step(part, leaves[start : start + _STEP_WORDS], np.concatenate([[0], inner, [len(part)]]), chance)
             seen += len(units)
-        for name, rows in network.tables().items() if seen else ():
+        for number, (name, rows) in enumerate(network.tables().items() if seen else ()):
             times = network.moved[name][:, 1] if name in network.moved else np.full(len(rows), seen)
             place = np.flatnonzero(times)
             values = [pa.array(column) for column in rows[place].T.astype(np.float32)]
             values += [pa.array(np.zeros(len(place), np.float32))] * (len(columns) - len(values))
-            yield pa.record_batch([pa.array([name] * len(place), pa.string()), pa.array(place), pa.array(times[place].astype(np.float64)), *values], ["name", "place", "times", *columns])
+            yield pa.record_batch([pa.array(np.full(len(place), number)), pa.array(place), pa.array(times[place].astype(np.float64)), *values], ["kind", "place", "times", *columns])
 
-    schema = "name string, place long, times double, " + ", ".join(f"{column} float" for column in columns)
+    schema = "kind long, place long, times double, " + ", ".join(f"{column} float" for column in columns)
     means = [(F.sum(F.col(column) * F.col("times")) / F.sum("times")).cast("float").alias(column) for column in columns]
-    found = docs.select("text").mapInArrow(learn, schema).groupBy("name", "place").agg(*means).toPandas()
+    found = docs.select("text").mapInArrow(learn, schema).groupBy("kind", "place").agg(*means).toArrow()
     network = Network(shares, vocabulary.forest)
-    for name, rows in network.tables().items():
-        learned = found[found["name"] == name]
-        rows[learned["place"].to_numpy()] = learned[columns[: rows.shape[1]]].to_numpy()
+    kinds, places = found["kind"].to_numpy(), found["place"].to_numpy()
+    for number, rows in enumerate(network.tables().values()):
+        own = kinds == number
+        for column in range(rows.shape[1]):
+            rows[places[own], column] = found[columns[column]].to_numpy()[own]
     return network
 
 
@@ -326,8 +328,8 @@ def likelihoods(docs: DataFrame, known: DataFrame) -> DataFrame:
     trained, kinds = counts.agg(F.sum("times"), F.count("*")).first()
     trained = trained or 0
     listed = SINGLE_WORDS + int(WORDS_A_ROOT * kinds**0.5)
-    head = counts.orderBy(F.desc("times"), "word").limit(max(TABLE_WORDS, listed)).toPandas()
-    words, endings, times = head["word"].to_numpy().view(np.uint64), head["ending"].to_numpy(np.int64), head["times"].to_numpy(np.int64)
+    head = counts.orderBy(F.desc("times"), "word").limit(max(TABLE_WORDS, listed)).toArrow()
+    words, endings, times = head["word"].to_numpy().view(np.uint64), head["ending"].to_numpy(), head["times"].to_numpy()
     mass, others = np.zeros(UNITS - SINGLE_WORDS), np.full(UNITS - SINGLE_WORDS, 0.5)
     for ending, total, different in counts.groupBy("ending").agg(F.sum("times"), F.count("*")).collect():
         mass[ending] = total - times[:SINGLE_WORDS][endings[:SINGLE_WORDS] == ending].sum()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -99,13 +99,12 @@ def whole_words(paths: DataFrame) -> dict[str, bytes]:
     return {word: data[start:end] for word, start, end in zip(whole.column("word").to_pylist(), bounds[:-1], bounds[1:], strict=True)}
 
 
-def encode(docs: DataFrame, model: bytes, table_words: int = TABLE_WORDS) -> DataFrame:
-    """(id, ids) per row of docs (id, text): the ids that the model's own encoder gives.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    Null and empty texts have no ids. Ids may repeat or be null.
-    """
+
+def encoder(docs: DataFrame, model: bytes, table_words: int = TABLE_WORDS) -> Step:
+    """What turns batches (id, text) of docs into (id, ids)."""
     spark = docs.sparkSession
-    docs = docs.select(F.col("id").cast("long").alias("id"), "text")
     paths = encode_words(frequent_words(docs, table_words), piece_table(spark, model))
     table = spark.sparkContext.broadcast(whole_words(paths))
 
@@ -132,12 +131,35 @@ def encode(docs: DataFrame, model: bytes, table_words: int = TABLE_WORDS) -> Dat
             ids = np.frombuffer(b"".join(parts), np.int32)
             yield pa.record_batch({"id": batch.column("id"), "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids)})
 
-    return docs.mapInArrow(apply, "id long, ids array<int>")
+    return apply
+
+
+def encode(docs: DataFrame, model: bytes, table_words: int = TABLE_WORDS) -> DataFrame:
+    """(id, ids) per row of docs (id, text): the ids that the model's own encoder gives.
+
+    Null and empty texts have no ids. Ids may repeat or be null.
+    """
+    return docs.select(F.col("id").cast("long").alias("id"), "text").mapInArrow(encoder(docs, model, table_words), "id long, ids array<int>")
+
+
+def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
+    """(id, ids, text) per row of docs (id, text), text as its ids spell it, in one step of each task."""
+    encode_batches, decode_batches = encoder(docs, model), decoder(model)
+    both = lambda batches: decode_batches(encode_batches(batches))
+    return docs.select(F.col("id").cast("long").alias("id"), "text").mapInArrow(both, "id long, ids array<int>, text string")
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
-    """encoded with a column `text`, the text that its column `ids` spells; null ids give null."""
-    schema = StructType([*encoded.schema, StructField("text", StringType())])
+    """encoded with a column `text`, the text that its column `ids` spells; null ids give null.
+
+    A column `text` that encoded has is replaced.
+    """
+    encoded = encoded.drop("text")
+    return encoded.mapInArrow(decoder(model), StructType([*encoded.schema, StructField("text", StringType())]))
+
+
+def decoder(model: bytes) -> Step:
+    """What adds the column `text` to batches with a column `ids`."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
@@ -150,7 +172,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
             texts = [None if ids is None else b"".join(map(spelled.__getitem__, ids))[1:].decode(errors="replace") for ids in (row.as_py() for row in batch.column("ids"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return encoded.mapInArrow(spell, schema)
+    return spell
 
 
 def read_model(path: str) -> bytes:
@@ -161,8 +183,7 @@ def read_model(path: str) -> bytes:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and the number of characters they spell when decoded."""
     model = read_model(model_path())
-    found = encode(read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"), model)
-    spelled = decode(found, model)
+    spelled = encode_and_decode(read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"), model)
     return spelled.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_pieces"), "ids", F.length("text").alias("n_chars"), F.sha2("text", 256).alias("text_sha256"))
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musiclake.llm.frames import keep_rows, read_table, saved, sized
+from musiclake.llm.frames import keyed, read_table, saved, sized, without
 from musiclake.llm.text import WHITE_SPACE, flat, hash_words, mix, slices, word_bounds
 
 #: Labelled documents that the text model is fitted on, at most.
@@ -123,6 +123,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are more likely good than poor."""
-    poor = _judged(spark, docs, folder).filter("score < 0.5").select(F.col("id").alias("doc_id")).distinct()
-    return keep_rows(docs, saved(poor), "doc_id", "left_anti")
+    """Documents that are more likely good than poor.
+
+    Rows without a doc_id of their own are judged by text and site like all
+    others; labels are not taken for them.
+    """
+    rows, key = keyed(docs)
+    poor = _judged(spark, rows.withColumn("doc_id", F.col(key)), folder).filter("score < 0.5")
+    return without(rows, poor, key)

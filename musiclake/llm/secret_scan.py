@@ -17,7 +17,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musiclake.llm.frames import keep_rows, read_table, saved, sized
+from musiclake.llm.frames import keyed, read_table, saved, sized, without
 
 
 @dataclass(frozen=True)
@@ -144,6 +144,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without secrets."""
-    found = secret_spans(docs.select(F.col("doc_id").alias("id"), "text")).filter(F.size("spans") > 0)
-    return keep_rows(docs, saved(found.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_anti")
+    """Documents without secrets; each row is judged by its own text, whatever its doc_id."""
+    rows, key = keyed(docs)
+    return without(rows, secret_spans(rows.select(F.col(key).alias("id"), "text")).filter(F.size("spans") > 0), key)

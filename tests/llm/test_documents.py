@@ -116,6 +116,9 @@ def test_pieces_are_the_encoders_own_and_decode_exactly(spark, odd_docs, no_docs
         found = pieces.decode(pieces.encode(odd_docs.withColumnRenamed("extra", "n"), model, table_words), model).collect()
         assert sorted((row.text, row.ids) for row in found) == sorted((text or "", own.encode(text or "")) for _, text, _ in ODD)
     assert pieces.encode(no_docs, model).count() == 0
+    both = pieces.encode_and_decode(odd_docs, model).collect()
+    assert sorted((row.text, row.ids) for row in both) == sorted((text or "", own.encode(text or "")) for _, text, _ in ODD)
+    assert pieces.decode(pieces.encode(odd_docs, model).withColumn("text", pieces.F.lit(1)), model).columns == ["id", "ids", "text"]
 
 
 def test_token_files_restore_every_document(spark, odd_docs, tmp_path):
@@ -233,6 +236,26 @@ def test_forest_shares_add_up_to_one():
     assert np.allclose(shares, [9 / 18, 7 / 7.5, 5 / 18, 1 / 18, 2 / 4, 3 / 18, 0.5 / 7.5, 2 / 4, 1])
 
 
+def test_stages_judge_rows_whatever_their_ids(spark, data_root):
+    # The key in the text is made up for the test.
+    clean, secret = [" ".join(words(60, seed)) + "." for seed in range(3)], "token = abcdefgh12 " + " ".join(words(60, 9))
+    leak = spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet").first()["text"]
+    long = " ".join(words(200_000, 11))
+    rows = [(None, clean[0]), (None, secret), (None, leak), (1, clean[1]), (1, secret), (1, leak), (2, clean[2]), (2, clean[2]), (3, None), (3, ""), (4, long), (5, long), (None, long)]
+    docs = spark.createDataFrame([(key, text, "en", "site", 0, "x", "y") for key, text in rows], "doc_id long, text string, lang string, source string, row_key int, _listed string, _shared string")
+    folder = f"{data_root}/sf0.001"
+    held = lambda frame: sorted(((row.doc_id, row.text) for row in frame.collect()), key=repr)
+    expect = lambda *gone: sorted((row for row in rows if row[1] not in gone), key=repr)
+    assert held(secret_scan.drop_secrets(spark, docs, folder)) == expect(secret)
+    assert held(decontamination.drop_leaks(spark, docs, folder)) == expect(leak)
+    once = [(None, clean[0]), (None, secret), (None, leak), (1, clean[1]), (2, clean[2]), (3, None), (3, ""), (4, long)]
+    found = held(jaccard.drop_near_copies(spark, docs, folder))
+    assert sorted(text or "" for _, text in found) == sorted(text or "" for _, text in once) and (4, long) in found
+    assert quality.drop_poor(spark, docs, folder).columns == docs.columns
+    for stage in (quality.drop_poor, jaccard.drop_near_copies, decontamination.drop_leaks, secret_scan.drop_secrets, pieces.encode_documents):
+        assert stage(spark, docs.limit(0), folder).count() == 0
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     import corpus_pipeline
 
