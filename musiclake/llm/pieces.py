@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,9 +169,18 @@ def decoder(model: bytes) -> Step:
             bytes([int(pieces.id_to_piece(i)[3:-1], 16)]) if pieces.is_byte(i) else b"" if pieces.is_control(i) else pieces.id_to_piece(i).encode().replace(space, b" ")
             for i in range(pieces.get_piece_size())
         ]
+        spelled = pa.array(spelled, pa.large_binary())
+        nothing = pa.scalar(b"", pa.large_binary())
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(spelled.__getitem__, ids))[1:].decode(errors="replace") for ids in (row.as_py() for row in batch.column("ids"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            ids = batch.column("ids")
+            rows = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])), spelled.take(ids.flatten()))
+            texts = pc.if_else(ids.is_valid(), pc.binary_slice(pc.binary_join(rows, nothing), 1), None)
+            try:
+                texts = texts.cast(pa.large_string()).cast(pa.string())
+            except pa.ArrowInvalid:
+                # Ids that no text was encoded to may spell half a character.
+                texts = pa.array([None if text is None else text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
     return spell
 

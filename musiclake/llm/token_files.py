@@ -36,11 +36,15 @@ END = 2
 #: Encoded words that a worker remembers before it drops those not seen lately; twice as many are held at most.
 KNOWN_WORDS = 1 << 18
 #: Bytes of text that a block holds, about; a longer text makes one block.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
 #: A space beside white space or at an end of the text: not simply between two words.
 _BLANK = r"[\x00-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 UNEVEN = f"{_BLANK} | {_BLANK}|^ | $"
 
+#: The tokenizer's letters for bytes: printable Latin-1 characters stand for themselves, the others from U+0100 on in order.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_LETTERS = dict(zip([*_PRINTABLE, *(byte for byte in range(256) if byte not in _PRINTABLE)], [*_PRINTABLE, *range(0x100, 0x200)], strict=False))
+
 _TAIL = np.dtype("<i8")
 
 
@@ -119,8 +123,16 @@ class WordEncoder:
         """Ids of different words, as little-endian 4-byte integers."""
         recent, older = self.recent.get, self.older.get
         found = [recent(word) or older(word) for word in words]
-        missing = [place for place, ids in enumerate(found) if not ids and words[place]]
-        for place, each in zip(missing, self.tokenizer.encode_batch_fast([words[place] for place in missing], add_special_tokens=False), strict=True):
+        merge, rest = self.tokenizer.model.tokenize, []
+        for place, word in enumerate(words):
+            if found[place] or not word:
+                continue
+            if word[0] == " " and word[1:].isalpha() and max(word) < "\u0250":
+                # A space and Latin letters: the tokenizer would not cut them further, so its merges are all that is left.
+                found[place] = np.array([token.id for token in merge(word.encode().decode("latin-1").translate(_LETTERS))], "<u4").tobytes()
+            else:
+                rest.append(place)
+        for place, each in zip(rest, self.tokenizer.encode_batch_fast([words[place] for place in rest], add_special_tokens=False), strict=True):
             found[place] = np.array(each.ids, "<u4").tobytes()
         self.recent.update(zip(words, found, strict=True))
         if len(self.recent) > KNOWN_WORDS:

@@ -116,6 +116,9 @@ def test_pieces_are_the_encoders_own_and_decode_exactly(spark, odd_docs, no_docs
         found = pieces.decode(pieces.encode(odd_docs.withColumnRenamed("extra", "n"), model, table_words), model).collect()
         assert sorted((row.text, row.ids) for row in found) == sorted((text or "", own.encode(text or "")) for _, text, _ in ODD)
     assert pieces.encode(no_docs, model).count() == 0
+    halves = own.encode("𓀀")[:3]
+    spelled = pieces.decode(spark.createDataFrame([(1, halves), (2, None), (3, [])], "id long, ids array<int>"), model).collect()
+    assert {row.id: row.text for row in spelled} == {1: "\ufffd", 2: None, 3: ""}
     both = pieces.encode_and_decode(odd_docs, model).collect()
     assert sorted((row.text, row.ids) for row in both) == sorted((text or "", own.encode(text or "")) for _, text, _ in ODD)
     assert pieces.decode(pieces.encode(odd_docs, model).withColumn("text", pieces.F.lit(1)), model).columns == ["id", "ids", "text"]
