@@ -174,12 +174,14 @@ def decoder(model: bytes) -> Step:
         for batch in batches:
             ids = batch.column("ids")
             rows = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])), spelled.take(ids.flatten()))
-            texts = pc.if_else(ids.is_valid(), pc.binary_slice(pc.binary_join(rows, nothing), 1), None)
+            texts = pc.binary_join(rows, nothing)
             try:
-                texts = texts.cast(pa.large_string()).cast(pa.string())
+                texts = texts.cast(pa.large_string())
             except pa.ArrowInvalid:
                 # Ids that no text was encoded to may spell half a character.
-                texts = pa.array([None if text is None else text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+                texts = pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.large_string())
+            # The encoder put a space before the text.
+            texts = pc.if_else(ids.is_valid(), pc.utf8_slice_codeunits(texts, 1), None).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
     return spell
