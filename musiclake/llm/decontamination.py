@@ -25,7 +25,7 @@ from musiclake.llm.text import PUNCTUATION, hash_words, shingle_rows, slices
 RADIUS = 3
 #: Items that one pass over the documents looks for; more items take more passes.
 ITEMS_A_PASS = 20_000
-#: Items with fewer words are ordinary phrases and are not looked for.
+#: Items with fewer words are ordinary phrases: they are found, but cost no document its place.
 LEAST_WORDS = 5
 
 #: Words of the longest window; its bit counts fit in one byte.
@@ -80,12 +80,12 @@ def intact_words(count: int, length: int, least: float) -> int:
 class ItemIndex:
     """Block tables of the windows of benchmark items, one set for each length class."""
 
-    def __init__(self, ids: list[int], texts: list[str], length: int, least: float) -> None:
+    def __init__(self, ids: list[int], texts: list[str], length: int, least: float, fewest: int = 1) -> None:
         first, words = hash_words(pa.array(texts, pa.string()), PUNCTUATION)
         self.length = length
-        self.items = [(item, words[a:b]) for item, a, b in zip(ids, first[:-1], first[1:], strict=True) if b - a >= LEAST_WORDS]
+        self.items = [(item, words[a:b]) for item, a, b in zip(ids, first[:-1], first[1:], strict=True) if b - a >= fewest]
         self.classes = []
-        shortest = LEAST_WORDS
+        shortest = fewest
         longest = max((len(row) for _, row in self.items), default=0)
         while shortest <= longest:
             limit = max(shortest + 1, shortest * 5 // 4)
@@ -134,13 +134,15 @@ class ItemIndex:
         return best
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, length: int = 5, least: float = 0.8) -> DataFrame:
+def benchmark_matches(docs: DataFrame, items: DataFrame, length: int = 5, least: float = 0.8, fewest: int = 1) -> DataFrame:
     """(id, item, similarity, word) for each item that a text of docs (id, text) contains.
 
     items has (item, text). Case of A-Z, white space and ASCII punctuation
     don't count. similarity compares shingles of `length` words; word is where
-    the best copy starts. Null and empty texts match nothing; repeated items
-    are reported once for each item id, repeated rows of docs once each.
+    the best copy starts. Shorter items are one shingle, so only exact copies
+    count. Items of fewer than `fewest` words, null and empty texts match
+    nothing; repeated items are reported once for each item id, repeated rows of
+    docs once each.
     """
     items = saved(items.select(F.col("item").cast("long").alias("item"), "text").dropna().distinct())
     passes = -(-items.count() // ITEMS_A_PASS)
@@ -148,7 +150,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, length: int = 5, least:
     schema = "id long, item long, similarity double, word long"
 
     def search(part: pd.DataFrame) -> DataFrame:
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(part["item"].tolist(), part["text"].tolist(), length, least))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(part["item"].tolist(), part["text"].tolist(), length, least, fewest))
 
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
@@ -173,7 +175,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item; each row is judged by its own text, whatever its doc_id."""
+    """Documents that contain no benchmark item of LEAST_WORDS or more; each row is judged by its own text, whatever its doc_id."""
     items = read_table(spark, folder, "benchmark").select(F.col("item_id").alias("item"), "text")
     rows, key = keyed(docs)
-    return without(rows, benchmark_matches(rows.select(F.col(key).alias("id"), "text"), items), key)
+    return without(rows, benchmark_matches(rows.select(F.col(key).alias("id"), "text"), items, fewest=LEAST_WORDS), key)

@@ -94,6 +94,20 @@ def test_benchmark_items_are_found_with_an_edit_at_any_place(length):
     assert {text for text, _ in found} == set(range(len(copies)))
 
 
+def test_short_benchmark_items_are_found_where_their_exact_words_stand():
+    pool = words(12, 5)
+    chance = random.Random(6)
+    items = [chance.choices(pool, k=length) for length in (1, 2, 3, 4) for _ in range(5)]
+    texts = [chance.choices(pool, k=count) for count in (0, 1, 2, 3, 5, 40, 200)]
+    holds = lambda text, item: any(text[at : at + len(item)] == item for at in range(len(text) - len(item) + 1))
+    expected = {(number, item) for number, text in enumerate(texts) for item, own in enumerate(items) if holds(text, own)}
+    hashed = hash_words(pa.array([" ".join(text) for text in texts]), PUNCTUATION)
+    joined = [" ".join(item) for item in items]
+    index = decontamination.ItemIndex(list(range(len(items))), joined, 5, 0.8)
+    assert set(index.matches(*hashed, 0.8)) == expected
+    assert not decontamination.ItemIndex(list(range(len(items))), joined, 5, 0.8, fewest=5).matches(*hashed, 0.8)
+
+
 def test_secret_spans(spark, odd_docs, no_docs):
     # All credentials here are made up for the test.
     text = 'é🙂 Token = "abcdefgh12" token=token: abcdefghij ' + "AKIA" + "Q7" * 8 + " " + "0f" * 16 + " ghp_" + "Zk" * 18
