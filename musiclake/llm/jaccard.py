@@ -84,10 +84,12 @@ def signatures(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
 
 def _bitmaps(rows: list[np.ndarray], bits: int) -> np.ndarray:
-    marks = np.zeros((len(rows), bits), bool)
-    for place, row in enumerate(rows):
-        marks[place, row & np.uint64(bits - 1)] = True
-    return np.packbits(marks, axis=1).view(np.uint64)
+    maps = np.empty((len(rows), bits // 64), np.uint64)
+    for row, packed in zip(rows, maps, strict=True):
+        marks = np.zeros(bits, bool)
+        marks[row & np.uint64(bits - 1)] = True
+        packed[:] = np.packbits(marks).view(np.uint64)
+    return maps
 
 
 def link_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:

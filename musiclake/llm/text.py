@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -34,15 +34,19 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _LETTER = mix(LOWER.astype(np.uint64) + np.uint64(1))
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_powers: dict[np.uint64, np.ndarray] = {}
 
 
-def _power(name: str, base: np.uint64, length: int) -> np.ndarray:
-    if len(_powers[name]) < length:
-        steps = np.full(max(length, SLICE_BYTES + 1), base)
-        steps[0] = 1
-        _powers[name] = np.multiply.accumulate(steps)
-    return _powers[name][:length]
+def _power(base: np.uint64, length: int) -> np.ndarray:
+    """Powers 0 to length - 1 of base; those that a slice needs are kept, those of a longer text are not."""
+    if base in _powers and length <= len(_powers[base]):
+        return _powers[base][:length]
+    steps = np.full(max(length, SLICE_BYTES + 1), base)
+    steps[0] = 1
+    powers = np.multiply.accumulate(steps)
+    if len(powers) == SLICE_BYTES + 1:
+        _powers[base] = powers
+    return powers[:length]
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +89,8 @@ def hash_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[n
     offsets, data = flat(texts)
     first, starts, ends = word_bounds(offsets, data, separators)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[data] * _power("up", _FACTOR, len(data)), out=sums[1:])
-    return first, mix((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(data) + 1)[starts])
+    np.cumsum(_LETTER[data] * _power(_FACTOR, len(data)), out=sums[1:])
+    return first, mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
 
 
 def shingle_rows(first: np.ndarray, words: np.ndarray, length: int) -> Iterator[np.ndarray]:
