@@ -914,10 +914,10 @@ def landing_stream_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 def ranking_stream_new_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream chart pages as they arrive; every day's new artist names so far."""
     lake = MusicLake(spark, source_dir)
-    root = storage.lake_root(spark, source_dir)
-    return landing_stream.stream_new_artist_names(
-        spark, source_dir, lake.landing_artist, root, lake.table("ranking_pages").schema
+    pages, artists = (
+        landing_stream.read_collection_stream(spark, source_dir, name, lake.table(name).schema) for name in ("ranking_pages", "landing_artist")
     )
+    return landing_stream.stream_new_artist_names(spark, pages, artists, storage.lake_root(spark, source_dir))
 
 
 # Similar tracks for the whole catalogue.

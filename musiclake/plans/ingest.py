@@ -67,24 +67,31 @@ def new_artist_names(
     of an anti join per day, each name's first-seen date is one aggregate over
     all history; a row is new when that date is not before its own day. This
     serves one day (`run_date`) or every day at once, as one job. Repeats
-    within a day stay. The per-day limit is the crawler's daily budget and is
-    applied by a grouped top-k that Spark pre-limits before its shuffle.
+    within a day stay. The per-day limit is the crawler's daily budget.
     """
     extracted = ranking_extract(pages).withColumn("_day", iso_date("execution_date"))
     landed = landing_artist.select(F.col("artist_name").alias("artist"), iso_date("execution_date").alias("_day"))
-    history = extracted.select("artist", "_day").unionByName(landed).where(
-        F.col("artist").isNotNull() & F.col("_day").isNotNull()
-    )
-    first_seen = history.groupBy("artist").agg(F.min("_day").alias("_first"))
+    first_seen = extracted.select("artist", "_day").unionByName(landed).dropna().groupBy("artist").agg(F.min("_day").alias("_first"))
     candidates = extracted.where(F.col("_day").isNotNull())
     if run_date is not None:
         candidates = candidates.where(F.col("execution_date") == F.lit(run_date))
+    return first_new_rows(candidates, first_seen, limit)
+
+
+def first_new_rows(candidates: DataFrame, first_seen: DataFrame, limit: int = 3000) -> DataFrame:
+    """Each day's first `limit` chart rows (with `_day`) whose name wasn't seen (artist, _first) before that day.
+
+    A day is ranked in hashed parts first, so the task that ranks the whole day
+    gets at most `limit` rows from each part.
+    """
     fresh = candidates.join(first_seen, "artist", "left").where(
         F.col("_first").isNull() | (F.col("_first") >= F.col("_day"))
     )
     order = [F.col("page_id").asc(), F.col("pos").try_cast("int").asc_nulls_last(), F.col("row").asc()]
-    ranked = fresh.withColumn("_n", F.row_number().over(Window.partitionBy("execution_date").orderBy(*order)))
-    return ranked.where(F.col("_n") <= limit).select(*RANKING_COLUMNS)
+    fresh = fresh.withColumn("_part", F.pmod(F.xxhash64("page_id", "row"), F.lit(64)))
+    for keys in (["execution_date", "_part"], ["execution_date"]):
+        fresh = fresh.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("_n") <= limit)
+    return fresh.select(*RANKING_COLUMNS)
 
 
 # API response schemas: only the fields the landing records use.

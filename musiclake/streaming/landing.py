@@ -10,10 +10,11 @@ restart resumes after the last committed micro-batch.
   and silver reads: the run dates that new documents carry, late ones included,
   are typed again from the landing folder and replaced. A replayed batch
   replaces the same days with the same rows.
-* `stream_new_artist_names` keeps every chart page seen so far, keyed by
-  micro-batch, and after each batch recomputes the day-by-day new names from
-  that state. History is judged by run date, not arrival, so a page that
-  arrives late still counts as history for later days.
+* `stream_new_artist_names` keeps the chart rows of each day and the first date
+  of each name. A batch changes only its own days and those on which its names
+  were first seen until now, and only these are ranked again. History is judged
+  by run date, not arrival, so a page that arrives late still counts as history
+  for later days.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from musiclake import storage
 from musiclake.functions.scalars import iso_date
 from musiclake.plans import bronze
-from musiclake.plans.ingest import new_artist_names
+from musiclake.plans.ingest import RANKING_COLUMNS, first_new_rows, ranking_extract
 from musiclake.plans.layers_sql import iso_date_sql
 from musiclake.plans.refresh import BRONZE_OF_LANDING
 
@@ -83,30 +84,57 @@ def stream_landing_to_bronze(
     return reduce(DataFrame.unionByName, reports)
 
 
-def stream_new_artist_names(
-    spark: SparkSession, landing_folder: str, landing_artist: DataFrame, root: str, page_schema
-) -> DataFrame:
-    """Process chart pages as they arrive; return every day's new names after the last batch."""
-    seen_path = storage.table_path(root, "stream_state", "ranking_pages")
-    names_path = storage.table_path(root, "stream", "new_artist_names")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.select("page_id", "run_date", "html").withColumn("batch", F.lit(batch_id))
-        storage.replace_partitions(pages, seen_path, "batch")
-        seen = storage.read(spark, seen_path).select("page_id", "run_date", "html")
-        storage.overwrite(new_artist_names(seen, landing_artist), names_path)
+def stream_new_artist_names(spark: SparkSession, pages: DataFrame, artists: DataFrame, root: str) -> DataFrame:
+    """Follow streams of chart pages and landed artists; return every day's new names after the last batch.
 
+    What a batch writes carries its number, and it reads only what earlier
+    batches wrote, so a repeated batch leaves the same state.
+    """
+    rows_path, seen_path = (storage.table_path(root, "stream_state", name) for name in ("chart_rows", "first_seen"))
+    names_path = storage.table_path(root, "stream", "chart_new_names")
+    names_schema = "page_id bigint, pos string, artist string, batch bigint, execution_date string"
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        own = F.col("batch") == number
+        rows = ranking_extract(batch.where("charted")).where(iso_date("execution_date").isNotNull())
+        storage.replace_partitions(rows.withColumn("batch", F.lit(number)), rows_path, ["execution_date", "batch"])
+        rows = storage.read(spark, rows_path, "page_id bigint, pos string, artist string, row int, execution_date string, batch bigint")
+        rows = rows.withColumn("_day", iso_date("execution_date"))
+
+        landed = batch.where("NOT charted").select("artist", iso_date("run_date").alias("_day"))
+        dates = rows.where(own).select("artist", "_day").unionByName(landed).dropna().groupBy("artist").agg(F.min("_day").alias("day"))
+        seen_schema = "artist string, day date, until_now date, batch bigint"
+        seen = storage.read(spark, seen_path, seen_schema) if storage.exists(spark, seen_path) else spark.createDataFrame([], seen_schema)
+        known = seen.where(F.col("batch") < number).groupBy("artist").agg(F.min("day").alias("until_now"))
+        earlier = dates.join(known, "artist", "left").where("until_now IS NULL OR day < until_now")
+        storage.replace_partitions(earlier.withColumn("batch", F.lit(number)), seen_path, "batch")
+        seen = storage.read(spark, seen_path, seen_schema)
+
+        # At most one value per day of the charts' history.
+        changed = rows.where(own).select("_day").union(seen.where(own).select("until_now")).dropna().distinct()
+        days = F.col("execution_date").isin([row[0].isoformat() for row in changed.collect()])
+        names = first_new_rows(rows.where(days), seen.groupBy("artist").agg(F.min("day").alias("_first")))
+        storage.replace_partitions(names.withColumn("batch", F.lit(number)), names_path, "execution_date")
+        # Days whose last new name turned out to be known keep their old rows until they are emptied.
+        held = storage.read(spark, names_path, names_schema)
+        for row in held.where(days & ~own).select("execution_date").distinct().collect():
+            storage.replace_partition(spark.createDataFrame([], names_schema), names_path, {"execution_date": row[0]})
+
+    charts = pages.select("page_id", "run_date", "html", F.lit(None).cast("string").alias("artist"), F.lit(True).alias("charted"))
+    landed = artists.select(
+        F.lit(None).cast("bigint").alias("page_id"), F.col("execution_date").alias("run_date"),
+        F.lit(None).cast("string").alias("html"), F.col("artist_name").alias("artist"), F.lit(False).alias("charted"),
+    )
     query = (
-        read_collection_stream(spark, landing_folder, "ranking_pages", page_schema)
+        charts.union(landed)
         .writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", storage.table_path(root, "checkpoints", "ranking_pages"))
+        .option("checkpointLocation", storage.table_path(root, "checkpoints", "chart_new_names"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not storage.exists(spark, names_path):
-        return spark.createDataFrame([], "page_id bigint, pos string, artist string, execution_date string")
-    return storage.read(spark, names_path)
+    held = storage.read(spark, names_path, names_schema) if storage.exists(spark, names_path) else spark.createDataFrame([], names_schema)
+    return held.select(*RANKING_COLUMNS)
 
 
 # What the bronze stream holds after the whole input, stated in SQL (DuckDB dialect).

@@ -70,12 +70,31 @@ def test_ranking_stream_judges_history_by_run_date(spark, data_root):
     # Made-up arrival order for the test: the newest chart day arrives first.
     order = sorted(range(table.num_rows), key=lambda i: table["run_date"][i].as_py(), reverse=True)
     lake = MusicLake(spark, source)
-    schema = lake.table("ranking_pages").schema
+    stream = lambda folder, name: landing_stream.read_collection_stream(spark, folder, name, lake.table(name).schema, 40)
+    follow = lambda: landing_stream.stream_new_artist_names(spark, stream(incoming, "ranking_pages"), stream(source, "landing_artist"), root)
     for n, i in enumerate(order):
         pq.write_table(table.slice(i, 1), os.path.join(incoming, f"ranking_pages-{n:04d}.parquet"))
         if n == 1:
-            landing_stream.stream_new_artist_names(spark, incoming, lake.landing_artist, root, schema).collect()
-    got = landing_stream.stream_new_artist_names(spark, incoming, lake.landing_artist, root, schema)
+            follow().collect()
     expected = ingest.new_artist_names(lake.table("ranking_pages"), lake.landing_artist)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-    assert storage.exists(spark, f"{root}/checkpoints/ranking_pages")
+    assert sorted(map(tuple, follow().collect())) == sorted(map(tuple, expected.collect()))
+    assert storage.exists(spark, f"{root}/checkpoints/chart_new_names")
+
+
+def test_a_late_page_takes_names_from_the_day_they_were_new_on(spark):
+    # Made-up chart pages for the test.
+    incoming, root = (tempfile.mkdtemp(prefix=name, dir="/tmp") for name in ("pages-", "lake-"))
+    page = lambda *names: "<table><tr><th>Pos</th><th>Artist</th></tr>" + "".join(f"<tr><td>{n}</td><td>{x}</td></tr>" for n, x in enumerate(names, 1)) + "</table>"
+    arrivals = [("pages", 1, "2024-01-03", page("A", "B")), ("pages", 2, "2024-01-04", page("A", "C")), ("pages", 3, "2024-01-02", page("B", "A")),
+                ("artists", "C", "2024-01-01"), ("pages", 4, "never", page("D"))]
+    schemas = {"pages": "page_id bigint, run_date string, html string", "artists": "artist_name string, execution_date string"}
+    stream = lambda name: landing_stream.read_collection_stream(spark, incoming, name, schemas[name])
+    held = []
+    for name in schemas:
+        spark.createDataFrame([], schemas[name]).write.parquet(f"{incoming}/{name}-none.parquet")
+    for number, (name, *row) in enumerate(arrivals):
+        spark.createDataFrame([tuple(row)], schemas[name]).write.parquet(f"{incoming}/{name}-{number}.parquet")
+        found = landing_stream.stream_new_artist_names(spark, stream("pages"), stream("artists"), root)
+        held.append(sorted((row.execution_date[-2:], row.artist) for row in found.collect()))
+    late = [("02", "A"), ("02", "B")]
+    assert held == [[("03", "A"), ("03", "B")], [("03", "A"), ("03", "B"), ("04", "C")], [*late, ("04", "C")], late, late]
