@@ -135,11 +135,16 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", F.get(names, span.kind), span.start, span.end)), ",")
 
 
+def _count(number: int) -> Column:
+    # A second parameter of the lambda would receive the element's index.
+    return F.size(F.filter("spans", lambda span: span.kind == number))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts and a digest of the basic kinds, and all spans."""
     found = secret_spans(read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"))
     basic = F.filter("spans", lambda span: span.kind < len(BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda span, n=n: span.kind == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(BASE_KINDS)]
+    counts = [_count(number).cast("long").alias(f"n_{kind}") for number, kind in enumerate(BASE_KINDS)]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(_listed(basic), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 

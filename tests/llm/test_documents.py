@@ -118,6 +118,15 @@ def test_secret_spans(spark, odd_docs, no_docs):
     assert secret_scan.secret_spans(no_docs).count() == 0
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # All credentials here are made up for the test.
+    access, digits, assign = "AKIA" + "Q7" * 8, "0f" * 16, "token=abcdefgh12"
+    rows = [(1, f"{access} {digits} {assign}"), (2, f"{digits} {digits}"), (3, f"{assign} {assign} {access}"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_scan.document_secrets(spark, str(tmp_path)).collect()
+    assert {row.doc_id: (row.n_assign, row.n_access, row.n_hex) for row in found} == {1: (1, 1, 1), 2: (0, 0, 2), 3: (2, 1, 0), 4: (0, 0, 0)}
+
+
 def test_trigram_queries_hold_for_every_match():
     assert secret_scan.trigram_query(r"abc(def|xy)?gh+") == [["abc", "bcd", "cde", "def", "efg", "fgh"], ["abc", "bcg", "cgh"], ["abc", "bcx", "cxy", "xyg", "ygh"]]
     assert secret_scan.trigram_query(r"[0-9a-f]+") == []
