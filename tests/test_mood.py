@@ -162,3 +162,14 @@ def test_mood_mix_brute_force(frozen_moods):
     assert set(got) == set(expected)
     for key, (n, share) in expected.items():
         assert got[key][0] == n and abs(got[key][1] - share) < 1e-12
+
+
+def test_labels_reuse_the_rows_that_the_model_was_fitted_to(spark, sf001, tmp_path):
+    spark.conf.set("musiclake.lake.dir", str(tmp_path))
+    try:
+        first = jobs.mood_labels(spark, sf001)
+        again = jobs.mood_labels(spark, sf001)
+        assert first.inputFiles() == [] and again.inputFiles()
+        assert sorted(first.collect(), key=repr) == sorted(again.collect(), key=repr)
+    finally:
+        spark.conf.unset("musiclake.lake.dir")
