@@ -111,6 +111,19 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 16, batch: int = 6
     return vectors @ weights, constant
 
 
+def fit_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic) of the labelled documents that `toxicity_scores` fits its model to.
+
+    They are chosen by the hashes of their texts, so only hashes are joined
+    with the labels, and few texts move.
+    """
+    hashed = docs.select("id", F.xxhash64("text").alias("hash"), "text").filter("text IS NOT NULL")
+    keys = hashed.select("id", "hash").join(labels, "id")
+    chosen = [keys.filter(F.col("toxic") == label).orderBy("hash").limit(FIT_ROWS).select("id", "hash") for label in (0, 1)]
+    few = hashed.join(F.broadcast(chosen[0].union(chosen[1]).distinct()), ["id", "hash"], "left_semi")
+    return labels.join(F.broadcast(few), "id").select("text", "toxic")
+
+
 def toxicity_scores(docs: DataFrame, known: DataFrame) -> DataFrame:
     """(id, score) per row of docs (id, text), after known (text, toxic 0 or 1).
 
@@ -140,5 +153,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
     held_out = F.crc32(F.col("id").cast("string")) % 3 == 1
     labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), "toxic").filter(~held_out).dropna()
-    found = toxicity_scores(docs, docs.join(labels, "id").select("text", "toxic"))
+    found = toxicity_scores(docs, fit_rows(docs, labels))
     return found.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from musiclake.llm import decontamination, fingerprints, jaccard, language_id, language_model, pieces, quality, secret_scan, token_files, toxicity
@@ -208,6 +209,24 @@ def test_languages_are_told_apart_on_held_out_texts(spark, odd_docs, no_docs):
     assert language_id.identify(no_docs, known).count() == 0
 
 
+def test_texts_to_fit_toxicity_to_are_chosen_without_moving_all_texts(spark, monkeypatch, capsys):
+    # Texts and labels are made up for the test; some ids and texts occur twice.
+    monkeypatch.setattr(toxicity, "FIT_ROWS", 5)
+    docs = spark.createDataFrame([(n % 50, f"text {n % 40}" if n % 9 else None) for n in range(60)], "id long, text string")
+    labels = spark.createDataFrame([(n % 45, int(n % 4 == 0)) for n in range(55)], "id long, toxic int")
+    chosen = toxicity.fit_rows(docs, labels)
+    first = lambda rows, label: [row.text for row in rows.dropna().filter(f"toxic = {label}").orderBy(F.xxhash64("text"), "text").limit(5).collect()]
+    for label in (0, 1):
+        assert first(chosen, label) == first(docs.join(labels, "id"), label)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        chosen.select("*").explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    dealt = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert dealt and not any("text" in columns for columns in dealt)
+
+
 def test_toxic_words_are_caught_in_unseen_forms(spark, odd_docs):
     # Insults are invented words with a common stem.
     mean = lambda seed, end: " ".join([*words(60, seed), "zuqqov" + end, *words(60, seed + 1), "zuqqov" + end])
