@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from musiclake import jobs
 from musiclake.lake import MusicLake
@@ -173,3 +174,16 @@ def test_labels_reuse_the_rows_that_the_model_was_fitted_to(spark, sf001, tmp_pa
         assert sorted(first.collect(), key=repr) == sorted(again.collect(), key=repr)
     finally:
         spark.conf.unset("musiclake.lake.dir")
+
+
+def test_the_fit_deals_out_its_rows_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(value: float) -> float:
+        made.add(1)
+        return value
+
+    rows = [(str(i), "pop", *[float((i * step) % 17) for step in (1, 2, 3, 5, 7)]) for i in range(200)]
+    points = spark.createDataFrame(rows, ["track_id", "genres", *mood.MOOD_FEATURES])
+    mood.fit_mood_kmeans(points.withColumn("tempo", F.udf(counted, "double")("tempo")))
+    assert made.value == 200
