@@ -10,8 +10,8 @@ Layout under a lake root:
 Bronze writes replace only the run date's partition, so rerunning a day never
 duplicates it, a day without rows becomes empty and other days stay as they
 are. Silver and gold are rebuilt from the layer below and overwritten.
-A silver merge cuts its lineage with a reliable checkpoint in the cluster's
-checkpoint folder before it overwrites the table it read.
+A silver merge saves its rows in the cluster's shared folder before it
+overwrites the table it read.
 """
 
 from __future__ import annotations

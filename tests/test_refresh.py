@@ -5,9 +5,11 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from musiclake import jobs, storage
-from musiclake.plans import refresh
+from musiclake.operators.dedup import latest_per_key
+from musiclake.plans import merge, refresh
 from musiclake.plans.silver import SILVER_TABLES
 from tests.oracle import assert_same, duck, norm
 
@@ -189,3 +191,19 @@ def test_queries_read_published_layers(spark, sf001, lake_dir):
         map(tuple, search.top_tracks(fresh.artist_tracks).collect())
     )
     assert published.silver_track.count() == fresh.silver_track.count()
+
+
+def test_a_small_day_is_merged_without_shuffling_the_table(spark):
+    table = spark.range(3_000_000).select(F.col("id").cast("string").alias("id"), F.lit("old").alias("name"))
+    day = spark.range(3_000_000).where("id % 1000000 = 7").select(F.col("id").cast("string").alias("id"), F.lit("new").alias("name"))
+    merged = merge.merge_by_id(table, day)
+    assert "BroadcastHashJoin" in merged._jdf.queryExecution().sparkPlan().toString()
+    assert {(r["name"], r["count"]) for r in merged.groupBy("name").count().collect()} == {("old", 2_999_997), ("new", 3)}
+
+
+def test_latest_rows_of_two_tables_join_by_id_without_another_shuffle(spark):
+    rows = spark.createDataFrame([("a", "2024-10-01", 1), ("a", "2024-10-02", 2), ("b", "2024-10-01", None)], "id string, day string, value int")
+    latest = lambda name: latest_per_key(rows.withColumn("day", F.to_date("day")).withColumnRenamed("value", name), "id", "day", ["id", name])
+    joined = latest("x").hint("merge").join(latest("y"), "id", "left")
+    assert str(joined._jdf.queryExecution().executedPlan()).count("Exchange hashpartitioning") == 2
+    assert sorted(map(tuple, joined.collect())) == [("a", 2, 2), ("b", None, None)]
