@@ -281,6 +281,43 @@ def test_forest_shares_add_up_to_one():
     assert np.allclose(shares, [9 / 18, 7 / 7.5, 5 / 18, 1 / 18, 2 / 4, 3 / 18, 0.5 / 7.5, 2 / 4, 1])
 
 
+def test_model_learns_and_scores_as_word_by_word():
+    chance, single, kinds = np.random.default_rng(4), language_model.SINGLE_WORDS, language_model.UNITS - language_model.SINGLE_WORDS
+    endings = chance.integers(0, 5, single + 40)
+    vocabulary = language_model.Vocabulary(chance.integers(1, 1 << 63, single + 60).astype(np.uint64), np.append(endings, [0] * 20), np.arange(single + 60, 0, -1), np.full(kinds, 0.5), single + 40)
+    network = language_model.Network(np.full(language_model.UNITS, 1 / language_model.UNITS), vocabulary.forest)
+    network.words[:-1] = chance.normal(0, 0.3, network.words[:-1].shape)
+    ranks = chance.integers(single - 20, single + 40, 90)
+    units = np.where(ranks < single, ranks, single + endings[ranks])
+    leaves, begin = np.where(ranks < single, vocabulary.forest.leaves, ranks - single), np.array([0, 1, 3, 40, 90])
+    slopes, expected = np.zeros(network.forks.shape), []
+    before, after, bias, places = network.weights.values()
+    for low, high in zip(begin[:-1], begin[1:], strict=True):
+        rows = before[units[low:high]] + network.words[leaves[low:high]]
+        for at in range(1, high - low):
+            hidden = rows[at - 1] * places[0] + rows[max(at - 2, 0)] * places[1] + rows[max(at - language_model.REACH, 0) : at].mean(axis=0) * places[2]
+            logits = after @ hidden + bias
+            share = logits[units[low + at]] - np.log(np.exp(logits).sum())
+            for _, fork, way in zip(*vocabulary.forest.paths(leaves[low + at : low + at + 1]), strict=True):
+                right = 1 / (1 + np.exp(-network.forks[fork] @ np.append(hidden, 1)))
+                share += np.log(right if way else 1 - right)
+                slopes[fork] += (right - way) * np.append(hidden, 1)
+            expected.append(share / np.log(10))
+    assert np.allclose(network.log_shares(units, leaves, begin), expected, atol=1e-5)
+    moved = network.forks - language_model._ROW_RATE * slopes / np.sqrt(language_model._FIRST_SLOPE + (slopes**2).mean(axis=1, keepdims=True))
+    network.step(units, leaves, begin, chance)
+    assert np.abs(slopes).max() > 0.1 and np.allclose(network.forks, moved, atol=1e-5)
+
+
+def test_vocabulary_finds_each_word_and_no_other():
+    for size in (0, 1, 2, 5000):
+        hashes = np.random.default_rng(size).permutation(np.unique(np.random.default_rng(size).integers(0, 1 << 63, 2 * size).astype(np.uint64) * np.uint64(2)))
+        words, others = hashes[:size], np.append(hashes[size:], ~np.uint64(0))
+        vocabulary = language_model.Vocabulary(words, np.zeros(size, np.int64), np.ones(size), np.full(language_model.UNITS - language_model.SINGLE_WORDS, 0.5), 300)
+        assert vocabulary.places(words, np.zeros(size, np.int64))[2].tolist() == list(range(size))
+        assert set(vocabulary.places(others, np.zeros(len(others), np.int64))[2].tolist()) == {-1}
+
+
 def test_stages_judge_rows_whatever_their_ids(spark, data_root):
     # The key in the text is made up for the test.
     clean, secret = [" ".join(words(60, seed)) + "." for seed in range(3)], "token = abcdefgh12 " + " ".join(words(60, 9))
